@@ -52,7 +52,7 @@ def _pick_first(df: DataFrame, keys: list[str], rank: list[Column], out_cols: li
 
 
 def build_production(staging: DataFrame, monthly_rate: Decimal = MONTHLY_RATE, months: int = LOAN_MONTHS,
-                     factor_scale: int | None = FACTOR_SCALE) -> DataFrame:
+                     factor_scale: int | None = FACTOR_SCALE, keep_raw_installment: bool = False) -> DataFrame:
     """The production price history from staging rows.
 
     Repeated observations are dropped on the raw (listing_id, price,
@@ -73,8 +73,10 @@ def build_production(staging: DataFrame, monthly_rate: Decimal = MONTHLY_RATE, m
         "dim_processing_date": F.to_date("processing_date"),
     })
     cols = [f.name for f in PRODUCTION_HISTORY.fields]
-    out = _pick_first(rows, ["listing_id", "__k_price", "__k_model"], [-micros("processing_date")], cols)
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in PRODUCTION_HISTORY.fields])
+    extra = ["raw_installment"] if keep_raw_installment else []
+    rows = rows.withColumn("raw_installment", F.col("installment"))
+    out = _pick_first(rows, ["listing_id", "__k_price", "__k_model"], [-micros("processing_date")], cols + extra)
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in PRODUCTION_HISTORY.fields], *extra)
 
 
 def current_listings(staged: DataFrame, run_ts: dt.datetime, fallback: Column | None = None,

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotwise.operators import dashboard, production, staging
+from lotwise.operators import audit, dashboard, maintenance, market, pricing, production, quality, staging
 from lotwise.operators.ordered import number_rows
 from lotwise.sources.tables import read_table
 
@@ -147,3 +147,218 @@ def model_menu(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def year_domain(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.year_domain(snapshot(spark, base_dir))
+
+
+# Maintenance, images and registry -----------------------------------------
+
+
+
+def _staged(spark: SparkSession, base_dir: str) -> DataFrame:
+    return staging.staged_rows(raw(spark, base_dir))
+
+
+def _images(spark: SparkSession, base_dir: str) -> DataFrame:
+    return maintenance.listing_images(_staged(spark, base_dir))
+
+
+def build_listing_images(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _images(spark, base_dir)
+
+
+def orphan_images(spark: SparkSession, base_dir: str) -> DataFrame:
+    return maintenance.orphan_images(_images(spark, base_dir).drop("too_long"), read_table(spark, base_dir, "prod_listings"))
+
+
+def image_count_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return maintenance.image_count_stats(_staged(spark, base_dir), _images(spark, base_dir))
+
+
+def relisted_vehicle_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return maintenance.relisted_groups(_images(spark, base_dir))
+
+
+def registry_status(spark: SparkSession, base_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    return maintenance.registry_status(read_table(spark, base_dir, "recent_listings"), run_date)
+
+
+def refresh_recent_registry(spark: SparkSession, base_dir: str, run_date: dt.date | None = None,
+                            run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    run_date = run_date or latest_run_date(spark, base_dir)
+    sink = daily_sink(spark, base_dir, run_date, run_ts)
+    return maintenance.refresh_registry(read_table(spark, base_dir, "recent_listings"), sink, run_date)
+
+
+def recent_dedup_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    return maintenance.recent_dedup_backfill(market.sightings(_staged(spark, base_dir)))
+
+
+def stale_production_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    end_day = latest_run_date(spark, base_dir)
+    return maintenance.stale_listings(read_table(spark, base_dir, "prod_listings"),
+                                      market.sightings(_staged(spark, base_dir)), end_day)
+
+
+# Quality and audit ----------------------------------------------------------
+
+def _staged_for_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _staged(spark, base_dir).withColumn("car_model", F.col("model"))
+
+
+def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.quality_report(_staged_for_rules(spark, base_dir), read_table(spark, base_dir, "batch_audit"))
+
+
+def quarantine_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, rejects = quality.split_rejects(_staged_for_rules(spark, base_dir))
+    return rejects.select("listing_id", "car_model", "title", "price", "state", "url", "extracted_date", "reasons")
+
+
+def column_profile(spark: SparkSession, base_dir: str, table: str = "raw_listings") -> DataFrame:
+    return quality.column_profile(read_table(spark, base_dir, table))
+
+
+def layer_row_counts(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    rows = raw(spark, base_dir)
+    layers = {
+        "raw": rows,
+        "staged": staging.staged_rows(rows),
+        "rejected_state": staging.rejected_state_rows(rows),
+        "production": build_production(spark, base_dir, run_ts),
+        "current": current_listings(spark, base_dir, run_ts),
+        "images": _images(spark, base_dir),
+    }
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("layer"), "n") for name, df in layers.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def batch_audit_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audit.latest_state(read_table(spark, base_dir, "batch_audit"))
+
+
+def batch_run_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audit.run_health(batch_audit_latest(spark, base_dir))
+
+
+def record_batch_audit(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Audit rows a load of every landed run date appends: one ``load`` row per batch with its staged count."""
+    rows = raw(spark, base_dir)
+    per = rows.groupBy("run_date").agg(
+        F.count_if(F.col("state").isNotNull()).alias("__n"), F.count(F.lit(1)).alias("__all"))
+    bid = F.concat(F.lit("B"), F.date_format("run_date", "yyyyMMdd"), F.lit("-000-0000"))
+    return per.select(
+        bid.alias("batch_id"), F.lit("load").alias("job_name"), F.lit(run_ts).cast("timestamp_ntz").alias("processed_time"),
+        F.when(F.col("__n") > 0, F.lit("Success")).otherwise(F.lit("Failed")).alias("status"),
+        F.col("__n").cast("decimal(18,0)").alias("row_count"),
+    )
+
+
+# Market analytics -------------------------------------------------------------
+
+def _sightings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.sightings(_staged(spark, base_dir))
+
+
+def late_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.late_rows_report(raw(spark, base_dir))
+
+
+def repeated_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.repeated_rows_report(raw(spark, base_dir))
+
+
+def url_model_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.url_model_mismatch(raw(spark, base_dir))
+
+
+def title_year_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.title_year_mismatch(raw(spark, base_dir))
+
+
+def state_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.state_variants(_staged(spark, base_dir))
+
+
+def listing_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.listing_lifecycle(_sightings(spark, base_dir))
+
+
+def price_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.price_change_history(_sightings(spark, base_dir))
+
+
+def daily_new_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.daily_new_listings(_sightings(spark, base_dir))
+
+
+def days_on_market(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    return market.days_on_market(listing_lifecycle(spark, base_dir), current_listings(spark, base_dir, run_ts),
+                                 latest_run_date(spark, base_dir))
+
+
+def monthly_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.monthly_price_index(_sightings(spark, base_dir))
+
+
+def weekly_state_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.weekly_state_counts(_sightings(spark, base_dir))
+
+
+def seller_mix_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.seller_mix_by_state(_staged(spark, base_dir))
+
+
+def installment_imputation_share(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    rows = staged_with_fallback(spark, base_dir, run_ts)
+    prod = production.build_production(rows, keep_raw_installment=True)
+    return market.installment_imputation_share(prod)
+
+
+def model_year_price_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.model_year_price_curve(current_listings(spark, base_dir))
+
+
+def variant_price_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.variant_price_stats(current_listings(spark, base_dir))
+
+
+def mileage_band_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.mileage_band_prices(current_listings(spark, base_dir))
+
+
+def state_model_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.state_model_share(current_listings(spark, base_dir))
+
+
+def price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.price_outliers(current_listings(spark, base_dir))
+
+
+def price_drop_leaderboard(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
+    return market.price_drop_leaderboard(listing_lifecycle(spark, base_dir), k)
+
+
+def median_price_by_model_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.median_price(current_listings(spark, base_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.approx_price_quantiles(current_listings(spark, base_dir))
+
+
+def approx_distinct_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.approx_distinct_listings(_staged(spark, base_dir))
+
+
+def stratified_review_sample(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return market.stratified_review_sample(_staged(spark, base_dir), fraction, seed)
+
+
+def fair_price_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pricing.fair_price_model(current_listings(spark, base_dir))
+
+
+def underpriced_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pricing.underpriced_listings(fair_price_model(spark, base_dir))
