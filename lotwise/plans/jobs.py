@@ -13,7 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotwise.operators import audit, dashboard, maintenance, market, pricing, production, quality, staging
+from lotwise.operators import audit, dashboard, extract, maintenance, market, pricing, production, quality, staging
+from lotwise.schemas import STAGING
+from lotwise.session import work_dir
+from lotwise.sources import files
 from lotwise.operators.ordered import number_rows
 from lotwise.sources.tables import read_table
 
@@ -362,3 +365,70 @@ def fair_price_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def underpriced_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return pricing.underpriced_listings(fair_price_model(spark, base_dir))
+
+
+# Extraction from stored pages -----------------------------------------------
+
+
+
+def _pages(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, base_dir, "index_pages"), read_table(spark, base_dir, "detail_pages")
+
+
+def latest_crawl_date(spark: SparkSession, base_dir: str) -> dt.date:
+    """The newest day with a successful index-page fetch (one aggregated row)."""
+    index = read_table(spark, base_dir, "index_pages")
+    return index.filter(F.col("status") == 200).agg(F.max(F.to_date("fetched_at"))).first()[0]
+
+
+def extract_daily_listings(spark: SparkSession, base_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    index, detail = _pages(spark, base_dir)
+    run_date = run_date or latest_crawl_date(spark, base_dir)
+    return extract.detail_listings(index, detail, run_date)
+
+
+def extraction_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    index, detail = _pages(spark, base_dir)
+    return extract.extraction_reject_summary(extract.detail_listings(index, detail))
+
+
+def card_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    index, detail = _pages(spark, base_dir)
+    return extract.card_listings(index, detail)
+
+
+def extract_cards_csv(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                      out_dir: str | None = None) -> DataFrame:
+    """Land the card rows as CSV and return them as read back from the files."""
+    cards = card_rows(spark, base_dir).drop("offer_price")
+    path = files.write_cards_csv(cards, out_dir or work_dir(spark, "cards"), run_ts)
+    return files.read_cards_csv(spark, path, cards.schema)
+
+
+def card_detail_price_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return extract.card_detail_price_mismatch(card_rows(spark, base_dir))
+
+
+def top_repeated_cards(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    return extract.top_repeated_cards(card_rows(spark, base_dir), k)
+
+
+def page_yield(spark: SparkSession, base_dir: str) -> DataFrame:
+    return extract.page_yield(read_table(spark, base_dir, "index_pages"))
+
+
+def crawl_coverage(spark: SparkSession, base_dir: str, model_keys=extract.DEFAULT_MODEL_KEYS, start: int = 1,
+                   end: int = 133) -> DataFrame:
+    return extract.crawl_coverage(read_table(spark, base_dir, "index_pages"), model_keys, start, end)
+
+
+def detail_refetch_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return extract.refetch_changes(extract.detail_documents(read_table(spark, base_dir, "detail_pages")))
+
+
+def export_listings_json(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                         out_dir: str | None = None) -> DataFrame:
+    """Write the staging rows as JSON records and return them as read back."""
+    path = (out_dir or work_dir(spark, "export")) + "/listings_json"
+    files.write_json_records(load_staging(spark, base_dir, run_ts), path)
+    return files.read_json_records(spark, path, STAGING)
