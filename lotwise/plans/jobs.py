@@ -17,6 +17,7 @@ from lotwise.operators import audit, dashboard, extract, maintenance, market, pr
 from lotwise.schemas import STAGING
 from lotwise.session import work_dir
 from lotwise.sources import files
+from lotwise.streaming import streams
 from lotwise.operators.ordered import number_rows
 from lotwise.sources.tables import read_table
 
@@ -432,3 +433,92 @@ def export_listings_json(spark: SparkSession, base_dir: str, run_ts: dt.datetime
     path = (out_dir or work_dir(spark, "export")) + "/listings_json"
     files.write_json_records(load_staging(spark, base_dir, run_ts), path)
     return files.read_json_records(spark, path, STAGING)
+
+
+# Streaming ------------------------------------------------------------------
+
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = work_dir(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_ingest_staging(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-ingest")
+    streams.ingest_staging(spark, base_dir, out, ckpt, name_glob="raw_listings.parquet")
+    return streams.read_sink(spark, out, STAGING)
+
+
+def stream_recent_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-dedup")
+    streams.recent_dedup(spark, base_dir, out, ckpt, name_glob="raw_listings.parquet")
+    schema = "listing_id string, model string, price string, state string, run_date date, event_time timestamp_ntz"
+    return spark.read.schema(schema).parquet(out)
+
+
+def stream_extract_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-details")
+    streams.extract_details(spark, base_dir, out, ckpt, name_glob="detail_pages.parquet")
+    return streams.read_sink(spark, out, streams.DETAIL_ROWS)
+
+
+def stream_daily_state_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-state-counts")
+    streams.daily_state_counts(spark, base_dir, out, ckpt, name_glob="raw_listings.parquet")
+    return streams.state_counts_result(spark, out)
+
+
+def stream_upsert_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-upsert")
+    streams.upsert_current(spark, base_dir, out, ckpt, name_glob="raw_listings.parquet")
+    return streams.current_result(spark, out)
+
+
+def stream_batch_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-audit")
+    audit_root = out + "_audit"
+    streams.audited_ingest(spark, base_dir, out, audit_root, ckpt, name_glob="raw_listings.parquet")
+    return streams.read_audit(spark, audit_root)
+
+
+# Whole-day runs and warehouse tables -------------------------------------------
+
+
+def daily_run(spark: SparkSession, base_dir: str, run_date: dt.date | None = None,
+              run_ts: dt.datetime = DEFAULT_RUN_TS, warehouse_dir: str | None = None) -> DataFrame:
+    """Run one day end to end into a warehouse folder; returns production after the run."""
+    from lotwise.plans.daily import run_day
+    from lotwise.sources.warehouse import Warehouse
+
+    index, detail = _pages(spark, base_dir)
+    run_date = run_date or latest_crawl_date(spark, base_dir)
+    wh = Warehouse(spark, warehouse_dir or work_dir(spark, "daily-run"))
+    return run_day(spark, wh, index, detail, read_table(spark, base_dir, "recent_listings"),
+                   read_table(spark, base_dir, "prod_listings"), run_date, run_ts)
+
+
+def create_warehouse_tables(spark: SparkSession, base_dir: str, warehouse_dir: str | None = None,
+                            drop: bool = False, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Create the layer tables when absent, load raw and staging rows into them, report their rows.
+
+    With ``drop`` the tables are dropped from the catalog afterwards (their
+    files stay).
+    """
+    import uuid
+
+    from lotwise.sources.warehouse import LAYERS, Warehouse
+
+    wh = Warehouse(spark, warehouse_dir or work_dir(spark, "warehouse"), database=f"lotwise_{uuid.uuid4().hex[:8]}")
+    names = wh.create_tables()
+    wh.append_by_name("raw_listings", raw(spark, base_dir))
+    wh.append_by_name("staging", load_staging(spark, base_dir, run_ts))
+    parts = [wh.table(n).agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit(n).alias("table_name"), F.lit(len(LAYERS[n].fields)).alias("n_columns"), "n_rows") for n in names]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    result = spark.createDataFrame(out.collect(), out.schema)
+    if drop:
+        wh.drop_tables(names)
+    return result
