@@ -73,6 +73,12 @@ def daily_sink(spark: SparkSession, base_dir: str, run_date: dt.date | None = No
     return staging.daily_sink_rows(rows, run_date, run_ts)
 
 
+def load_daily_sink(spark: SparkSession, base_dir: str, run_date: dt.date | None = None,
+                    run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The daily-sink rows of one run date (the newest by default); raises when none landed."""
+    return daily_sink(spark, base_dir, run_date, run_ts)
+
+
 def stage_new_listings(spark: SparkSession, base_dir: str, run_date: dt.date | None = None,
                        run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     run_date = run_date or latest_run_date(spark, base_dir)

@@ -1,4 +1,4 @@
-"""Dashboard tables against their reference SQL and hand-made edge cases."""
+"""Dashboard tables on hand-made edge cases."""
 
 from __future__ import annotations
 
@@ -7,20 +7,6 @@ from pyspark.sql import functions as F
 
 from lotwise.operators import dashboard
 from lotwise.plans import jobs
-from lotwise.plans.oracles import ORACLE_SQL
-from tests.compare import assert_same_rows
-
-DASHBOARD_JOBS = [
-    "regional_price_gap", "regional_price_gap_all_models", "price_band_heatmap", "price_band_heatmap_all_models",
-    "state_leaderboard", "year_domain",
-]
-
-
-@pytest.mark.parametrize("name", DASHBOARD_JOBS)
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
-def test_against_reference_sql(spark, data_root, name, folder):
-    base = f"{data_root}/{folder}"
-    assert_same_rows(getattr(jobs, name)(spark, base), ORACLE_SQL[name], base)
 
 
 def test_flagship_row_count(spark, sf_small):

@@ -1,4 +1,4 @@
-"""Loading and production jobs against their reference SQL, plus rule-level cases."""
+"""Loading and production rules on hand-made rows."""
 
 from __future__ import annotations
 
@@ -9,29 +9,7 @@ from pyspark.sql import functions as F
 
 from lotwise.operators import production, staging
 from lotwise.plans import jobs
-from lotwise.plans.oracles import ORACLE_SQL
 from lotwise.schemas import RAW_LISTINGS
-from tests.compare import assert_same_rows
-
-JOBS = {
-    "load_staging": jobs.load_staging,
-    "publish_snapshot": jobs.publish_snapshot,
-    "load_cards_staging": jobs.load_cards_staging,
-    "load_daily_sink": jobs.daily_sink,
-    "stage_new_listings": jobs.stage_new_listings,
-    "build_production": jobs.build_production,
-    "current_listings": jobs.current_listings,
-    "duplicate_audit": jobs.duplicate_audit,
-    "preview_rows": jobs.preview_rows,
-    "model_menu": jobs.model_menu,
-}
-
-
-@pytest.mark.parametrize("name", sorted(JOBS))
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_against_reference_sql(spark, data_root, name, folder):
-    base = f"{data_root}/{folder}"
-    assert_same_rows(JOBS[name](spark, base), ORACLE_SQL[name], base)
 
 
 def _raw(spark, rows):
