@@ -39,6 +39,19 @@ def canonical_model(col: Column | str, aliases: dict[str, str] | None = None) ->
     return out
 
 
+def raw_spellings(model: str, aliases: dict[str, str] | None = None) -> list[str]:
+    """Raw model texts that ``canonical_model`` turns into ``model``.
+
+    Filtering raw rows on these values is equivalent to filtering canonical
+    models, and unlike the ``CASE`` expression it reaches the Parquet scan.
+    """
+    aliases = aliases or MODEL_ALIASES
+    out = [src for src, dst in aliases.items() if dst == model]
+    if model not in aliases:
+        out.append(model)
+    return sorted(set(out))
+
+
 def blank_to_null(col: Column | str) -> Column:
     """Exactly ``''`` becomes NULL; white space is kept."""
     return F.nullif(_c(col), F.lit(""))

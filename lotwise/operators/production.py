@@ -19,9 +19,15 @@ from lotwise.functions.parsing import FACTOR_SCALE, LOAN_MONTHS, MONTHLY_RATE
 from lotwise.schemas import PROD_LISTINGS, PRODUCTION_HISTORY
 
 def micros(ts: Column | str) -> Column:
-    """Microseconds since 1970 of a zone-less timestamp (no time-zone shifts)."""
+    """Microseconds since 1970 of a zone-less timestamp, as an ordering key.
+
+    Built from the calendar fields, so no session time zone is involved.
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), c)
+    days = F.datediff(F.to_date(c), F.lit(dt.date(1970, 1, 1))).cast("long")
+    seconds = F.extract(F.lit("SECOND"), c)
+    return (days * F.lit(86_400_000_000) + F.hour(c).cast("long") * F.lit(3_600_000_000)
+            + F.minute(c).cast("long") * F.lit(60_000_000) + (seconds * F.lit(1_000_000)).cast("long"))
 
 
 def typed_measures(monthly_rate: Decimal = MONTHLY_RATE, months: int = LOAN_MONTHS,

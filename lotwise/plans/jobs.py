@@ -19,6 +19,7 @@ from lotwise.session import work_dir
 from lotwise.sources import files
 from lotwise.streaming import streams
 from lotwise.operators.ordered import number_rows
+from lotwise.functions.parsing import raw_spellings
 from lotwise.sources.tables import read_table
 
 # Batch time used when a job is not given one: the morning after the data span.
@@ -41,8 +42,12 @@ def staged_with_fallback(spark: SparkSession, base_dir: str, run_ts: dt.datetime
     })
 
 
-def snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dashboard.publish_snapshot(staging.staged_rows(raw(spark, base_dir)).withColumnRenamed("model", "car_model"))
+def snapshot(spark: SparkSession, base_dir: str, model: str | None = None) -> DataFrame:
+    """Snapshot rows; with ``model``, only rows of that model are read (pushed to the scan)."""
+    rows = staging.staged_rows(raw(spark, base_dir))
+    if model is not None:
+        rows = rows.filter(F.col("model").isin(*raw_spellings(model)))
+    return dashboard.publish_snapshot(rows.withColumnRenamed("model", "car_model"))
 
 
 # Loading -----------------------------------------------------------------
@@ -126,7 +131,7 @@ def preview_rows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
 
 def regional_price_gap(spark: SparkSession, base_dir: str, model: str = "Myvi", min_year: float | None = None,
                        max_year: float | None = None, min_sample: int = 5) -> DataFrame:
-    return dashboard.regional_price_gap(snapshot(spark, base_dir), model, min_year, max_year, min_sample)
+    return dashboard.regional_price_gap(snapshot(spark, base_dir, model), model, min_year, max_year, min_sample)
 
 
 def regional_price_gap_all_models(spark: SparkSession, base_dir: str, min_sample: int = 5) -> DataFrame:
@@ -135,7 +140,7 @@ def regional_price_gap_all_models(spark: SparkSession, base_dir: str, min_sample
 
 def price_band_heatmap(spark: SparkSession, base_dir: str, model: str = "Myvi", y: str = "state",
                        min_year: float | None = None, max_year: float | None = None) -> DataFrame:
-    return dashboard.price_band_heatmap(snapshot(spark, base_dir), model, y, min_year, max_year)
+    return dashboard.price_band_heatmap(snapshot(spark, base_dir, model), model, y, min_year, max_year)
 
 
 def price_band_heatmap_all_models(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,7 +149,7 @@ def price_band_heatmap_all_models(spark: SparkSession, base_dir: str) -> DataFra
 
 def state_leaderboard(spark: SparkSession, base_dir: str, model: str = "Myvi", min_year: float | None = None,
                       max_year: float | None = None) -> DataFrame:
-    return dashboard.state_leaderboard(snapshot(spark, base_dir), model, min_year, max_year)
+    return dashboard.state_leaderboard(snapshot(spark, base_dir, model), model, min_year, max_year)
 
 
 def model_menu(spark: SparkSession, base_dir: str) -> DataFrame:
