@@ -15,6 +15,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.session import ensure_checkpoint_dir
+
 CATEGORICAL = ("dim_car_model", "dim_variant", "transmission", "dim_state")
 NUMERIC = ("fct_year", "fct_mileage")
 
@@ -44,21 +46,27 @@ def _features(rows: DataFrame) -> DataFrame:
 
 def fit_price_model(train: DataFrame, reg: float = 0.01):
     """Fit the log-price pipeline on training rows; returns the fitted pipeline model."""
-    indexers = [StringIndexer(inputCol=f"__cat_{c}", outputCol=f"__idx_{c}", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=[f"__cat_{c}" for c in CATEGORICAL],
+                            outputCols=[f"__idx_{c}" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"__idx_{c}" for c in CATEGORICAL],
                             outputCols=[f"__oh_{c}" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"__oh_{c}" for c in CATEGORICAL] + ["__age", "__km", "__km_raw"],
                                 outputCol="__x")
     lr = LinearRegression(featuresCol="__x", labelCol="__label", predictionCol="__pred", regParam=reg,
                           elasticNetParam=0.0, solver="normal")
-    return Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(_features(train))
+    return Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
 
 
 def fair_price_model(current: DataFrame) -> DataFrame:
-    """Predicted fair price of every usable current listing, trained on the non-held-out rows."""
-    rows = model_rows(current)
+    """Predicted fair price of every usable current listing, trained on the non-held-out rows.
+
+    The feature rows are checkpointed once (to the shared checkpoint folder)
+    because fitting reads them several times.
+    """
+    ensure_checkpoint_dir(current.sparkSession)
+    rows = _features(model_rows(current)).checkpoint()
     fitted = fit_price_model(rows.filter(~F.col("in_holdout")))
-    scored = fitted.transform(_features(rows))
+    scored = fitted.transform(rows)
     return scored.select("listing_id", "fct_price", F.exp("__pred").alias("predicted_price"), "in_holdout")
 
 
