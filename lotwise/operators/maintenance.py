@@ -145,3 +145,10 @@ def stale_listings(prod: DataFrame, sightings: DataFrame, end_day: dt.date,
     unseen = F.datediff(end, F.coalesce("last_seen", F.to_date("dim_extracted_date")))
     stale = joined.filter(F.col("last_seen").isNull() | (F.datediff(end, "last_seen") > days))
     return stale.select("listing_id", "last_seen", unseen.alias("days_unseen"))
+
+
+def split_orphans(images: DataFrame, prod: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(surviving image rows, orphan rows whose listing left production)."""
+    flagged = orphan_images(images, prod)
+    return (flagged.filter("has_listing").select("listing_id", "image_url"),
+            flagged.filter(~F.col("has_listing")).select("listing_id", "image_url"))

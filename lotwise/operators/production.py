@@ -140,3 +140,8 @@ def upsert_current(existing: DataFrame, incoming: DataFrame) -> DataFrame:
         .otherwise(F.lit("kept_newer"))
     )
     return merged.select(*[F.col(f"__best.{c}").alias(c) for c in cols], action.alias("merge_action"))
+
+
+def merge_counts(merged: DataFrame) -> DataFrame:
+    """Listings per merge action (``inserted``, ``updated``, ``kept_newer``, ``unchanged``)."""
+    return merged.groupBy("merge_action").agg(F.count(F.lit(1)).alias("listings"))

@@ -99,3 +99,23 @@ def stage_new_listings(sink: DataFrame, registry: DataFrame, run_date: dt.date,
     fresh = sink.join(live, "listing_id", "left_anti")
     out = fresh.withColumn("processing_date", _ts(run_ts))
     return out.select(*[F.col(f.name).cast(f.dataType) for f in STAGED_SINK.fields])
+
+
+def staging_report(raw: DataFrame) -> DataFrame:
+    """One row: raw rows, staged rows and rows dropped for a missing state."""
+    return raw.agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(F.col("state").isNotNull()).alias("staged_rows"),
+        F.count_if(F.col("state").isNull()).alias("dropped_null_state"),
+    )
+
+
+def suppression_report(sink: DataFrame, registry: DataFrame, run_date: dt.date, days: int = 7) -> DataFrame:
+    """One row: daily-sink rows, rows staged and rows the live registry suppressed."""
+    live = live_registry(registry, run_date, days).select("listing_id").distinct().withColumn("__live", F.lit(True))
+    flagged = sink.join(live, "listing_id", "left")
+    return flagged.agg(
+        F.count(F.lit(1)).alias("sink_rows"),
+        F.count_if(F.col("__live").isNull()).alias("staged_rows"),
+        F.count_if(F.col("__live").isNotNull()).alias("suppressed_rows"),
+    )

@@ -257,17 +257,26 @@ def batch_run_health(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.run_health(batch_audit_latest(spark, base_dir))
 
 
-def record_batch_audit(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Audit rows a load of every landed run date appends: one ``load`` row per batch with its staged count."""
+def record_batch_audit(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                       log_dir: str | None = None) -> DataFrame:
+    """Append one ``load`` audit row per landed run date (its staged row count) to a copy of the log.
+
+    Returns the log after the append: the existing attempts plus the new rows.
+    """
+    from lotwise.plans.publish import append_audit
+
     rows = raw(spark, base_dir)
-    per = rows.groupBy("run_date").agg(
-        F.count_if(F.col("state").isNotNull()).alias("__n"), F.count(F.lit(1)).alias("__all"))
+    per = rows.groupBy("run_date").agg(F.count_if(F.col("state").isNotNull()).alias("__n"))
     bid = F.concat(F.lit("B"), F.date_format("run_date", "yyyyMMdd"), F.lit("-000-0000"))
-    return per.select(
+    new = per.select(
         bid.alias("batch_id"), F.lit("load").alias("job_name"), F.lit(run_ts).cast("timestamp_ntz").alias("processed_time"),
         F.when(F.col("__n") > 0, F.lit("Success")).otherwise(F.lit("Failed")).alias("status"),
         F.col("__n").cast("decimal(18,0)").alias("row_count"),
     )
+    path = (log_dir or work_dir(spark, "audit")) + "/batch_audit"
+    append_audit(read_table(spark, base_dir, "batch_audit"), path)
+    append_audit(new, path)
+    return spark.read.schema(read_table(spark, base_dir, "batch_audit").schema).parquet(path)
 
 
 # Market analytics -------------------------------------------------------------
