@@ -61,7 +61,14 @@ def ordered_scan(
     n = partitions or shuffle_partitions(df.sparkSession)
     key_sort = [F.col(k).asc_nulls_first() for k in keys]
     ensure_checkpoint_dir(df.sparkSession)
-    base = df.repartitionByRange(n, *key_sort, *order).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
+    # Range partitioning samples its input in a job of its own; keeping the
+    # input while the eager checkpoint runs computes it once, not twice.
+    source = df.persist()
+    try:
+        base = source.repartitionByRange(n, *key_sort, *order).withColumn(_PID, F.spark_partition_id()).checkpoint(
+            eager=True)
+    finally:
+        source.unpersist()
 
     w = Window.partitionBy(_PID, *keys).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
