@@ -278,12 +278,18 @@ def approx_price_quantiles(current: DataFrame, accuracy: int = 10000) -> DataFra
                       F.col("__q")[1].cast("decimal(18,0)").alias("p90"))
 
 
-def approx_distinct_listings(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct listings per run date and state (HyperLogLog++), exact row counts."""
+def approx_distinct_listings(staged: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct listings per run date and state, exact row counts.
+
+    Mergeable HLL sketches (Apache DataSketches, ``2 ** lg_config_k``
+    buckets): small groups are counted exactly in the sketch's list mode,
+    large ones within about ``1.04 / sqrt(2 ** lg_config_k)`` (0.8% at 14)
+    relative standard error, with at most a few kilobytes per group.
+    """
     rows = staged.filter(F.col("listing_id").isNotNull())
-    return rows.groupBy("run_date", "state").agg(
-        F.approx_count_distinct("listing_id", rsd).cast("double").alias("n_approx"),
-        F.count(F.lit(1)).alias("n_rows"))
+    out = rows.groupBy("run_date", "state").agg(
+        F.hll_sketch_agg("listing_id", lg_config_k).alias("__sketch"), F.count(F.lit(1)).alias("n_rows"))
+    return out.select("run_date", "state", F.hll_sketch_estimate("__sketch").cast("double").alias("n_approx"), "n_rows")
 
 
 def stratified_review_sample(staged: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
