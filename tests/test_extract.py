@@ -72,10 +72,13 @@ def _frames(spark, pages, details):
     return index, det
 
 
+def u(lid):
+    return f"{HOST}/myvi-1-5-av/{lid}"
+
+
 def test_detail_listings_reject_reasons(spark):
     page = "".join([card("1"), card("2"), card("3"), card("4"), card("5"), card("6"), card("7", url=False),
                     card("8"), card("9"), card("10"), card("11", **{"data-variant": None})])
-    u = lambda lid: f"{HOST}/myvi-1-5-av/{lid}"
     details = [
         (u("1"), 200, detail_html(json.dumps([vehicle("1")]))),
         (u("2"), 200, detail_html(json.dumps(vehicle("2")))),  # a bare object
