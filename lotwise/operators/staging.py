@@ -119,3 +119,15 @@ def suppression_report(sink: DataFrame, registry: DataFrame, run_date: dt.date,
         F.count_if(F.col("__live").isNull()).alias("staged_rows"),
         F.count_if(F.col("__live").isNotNull()).alias("suppressed_rows"),
     )
+
+
+def stringify_columns(rows: DataFrame) -> DataFrame:
+    """Every column as text for text-only sinks; NULLs stay NULL, arrays become JSON text."""
+    out = []
+    for f in rows.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if f.dataType.typeName() in ("array", "map", "struct"):
+            out.append(F.to_json(c).alias(f.name))
+        else:
+            out.append(c.cast("string").alias(f.name))
+    return rows.select(*out)

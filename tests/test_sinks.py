@@ -118,3 +118,14 @@ def test_record_batch_audit_appends(spark, scratch, sf_small):
     before = read_table(spark, sf_small, "batch_audit").count()
     days = jobs.raw(spark, sf_small).select("run_date").distinct().count()
     assert log.count() == before + days
+
+
+def test_stringify_and_union(spark):
+    from lotwise.operators.staging import stringify_columns
+
+    a = spark.createDataFrame([(1, ["x"], None)], "n int, image array<string>, s string")
+    b = spark.createDataFrame([("y",)], "s string")
+    text = stringify_columns(a).first()
+    assert (text.n, text.image, text.s) == ("1", '["x"]', None)
+    both = files.union_batches([a, b])
+    assert both.count() == 2 and both.filter(F.col("n").isNull()).count() == 1
