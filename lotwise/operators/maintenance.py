@@ -110,25 +110,28 @@ def relisted_groups(images: DataFrame, max_rounds: int = 10000) -> DataFrame:
     """
     spark = images.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = images.select("listing_id", "image_url").distinct()
+    # Only URLs shared by two or more listings can link anything.
+    pairs = images.select("listing_id", "image_url").distinct()
+    shared = pairs.groupBy("image_url").agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1)
+    edges = pairs.join(shared.select("image_url"), "image_url", "left_semi").checkpoint()
     labels = edges.select("listing_id").distinct().withColumn("label", F.col("listing_id")).checkpoint()
     for _ in range(max_rounds):
         per_image = edges.join(labels, "listing_id").groupBy("image_url").agg(F.min("label").alias("__m"))
         proposed = edges.join(per_image, "image_url").groupBy("listing_id").agg(F.min("__m").alias("__m"))
         stepped = labels.join(proposed, "listing_id", "left").select(
-            "listing_id", F.least("label", F.coalesce("__m", "label")).alias("label"))
+            "listing_id", F.col("label").alias("__old"), F.least("label", F.coalesce("__m", "label")).alias("label"))
         jump = stepped.select(F.col("listing_id").alias("__l"), F.col("label").alias("__ll"))
         jumped = stepped.join(jump, stepped["label"] == jump["__l"], "left").select(
-            "listing_id", F.least("label", F.coalesce("__ll", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "__old"), "listing_id").filter(
-            F.col("label") != F.col("__old")).limit(1).count()
-        labels = jumped
+            "listing_id", "__old", F.least("label", F.coalesce("__ll", "label")).alias("label")).checkpoint()
+        # Labels only decrease, so the rounds stop once no label moved.
+        changed = jumped.filter(F.col("label") != F.col("__old")).limit(1).count()
+        labels = jumped.drop("__old")
         if changed == 0:
             break
     else:
         raise RuntimeError("image groups did not converge")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    out = labels.join(sizes, "label").filter(F.col("group_size") > 1)
+    out = labels.join(sizes, "label")
     return out.select("listing_id", F.col("label").alias("group_id"), "group_size")
 
 
