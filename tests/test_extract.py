@@ -155,3 +155,14 @@ def test_extraction_on_stored_pages(spark, sf_mid):
     assert listings.count() == yields
     bad = listings.filter(F.col("reject_reason").isNotNull() & F.col("model").isNotNull()).count()
     assert bad == 0
+
+
+def test_details_as_of_run_date_ignore_later_fetches(spark):
+    page = card("1")
+    later = DAY + dt.timedelta(days=2)
+    index, det = _frames(spark, [(200, page)], [(u("1"), 200, detail_html(json.dumps([vehicle("1")])))])
+    det = det.unionByName(spark.createDataFrame(
+        [(2000, u("1"), later, 200, detail_html(json.dumps([vehicle("1", color=1)])))], DETAIL_PAGES))
+    latest = extract.detail_listings(index, det, DAY.date()).first()
+    as_of = extract.detail_listings(index, det, DAY.date(), details_as_of_run_date=True).first()
+    assert latest.color is None and as_of.color == "Red"
