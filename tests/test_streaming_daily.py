@@ -88,3 +88,40 @@ def test_daily_run_rerun_is_idempotent(spark, scratch, sf_small):
     expected = production.upsert_current(prod, production.current_listings(
         staging.staged_rows(jobs.extract.as_raw_rows(jobs.extract.detail_listings(index, detail, run_date))), ts)).drop("merge_action")
     assert again.exceptAll(expected).count() == 0 and expected.count() == again.count()
+
+
+def test_stream_details_equal_batch_and_restart(spark, scratch, odd_dir):
+    from lotwise.operators import extract
+
+    src = f"{scratch}/details"
+    read_table(spark, odd_dir, "detail_pages").repartition(5).write.parquet(src)
+    out, ckpt = f"{scratch}/docs", f"{scratch}/ck-docs"
+    streams.extract_details(spark, src, out, ckpt, max_files_per_trigger=2)
+    first = streams.read_sink(spark, out, streams.DETAIL_ROWS).count()
+    streams.extract_details(spark, src, out, ckpt, max_files_per_trigger=2)
+    got = streams.read_sink(spark, out, streams.DETAIL_ROWS)
+    assert got.count() == first
+    ref = extract.detail_documents(read_table(spark, odd_dir, "detail_pages")).select(
+        "page_id", "url", "fetched_at", F.col("doc_problem").isNull().alias("usable"), *streams.DETAIL_ROW_FIELDS)
+    assert got.exceptAll(ref).count() == 0 and ref.exceptAll(got).count() == 0
+
+
+def test_stream_audit_one_row_per_batch_and_restart(spark, scratch, odd_dir):
+    src = _landed_files(spark, odd_dir, scratch)
+    out, audit_root, ckpt = f"{scratch}/st", f"{scratch}/audit", f"{scratch}/ck-audit"
+    streams.audited_ingest(spark, src, out, audit_root, ckpt, max_files_per_trigger=60)
+    log = streams.read_audit(spark, audit_root)
+    n_batches = log.count()
+    assert n_batches > 1 and log.select("batch_id").distinct().count() == n_batches
+    assert log.agg(F.sum("row_count")).first()[0] == staging.staged_rows(jobs.raw(spark, odd_dir)).count()
+    streams.audited_ingest(spark, src, out, audit_root, ckpt, max_files_per_trigger=60)
+    assert streams.read_audit(spark, audit_root).count() == n_batches
+
+
+def test_stream_dedup_restart_adds_nothing(spark, scratch, odd_dir):
+    src = _landed_files(spark, odd_dir, scratch)
+    out, ckpt = f"{scratch}/dd", f"{scratch}/ck-dd"
+    streams.recent_dedup(spark, src, out, ckpt, max_files_per_trigger=50)
+    first = spark.read.parquet(out).count()
+    streams.recent_dedup(spark, src, out, ckpt, max_files_per_trigger=50)
+    assert spark.read.parquet(out).count() == first
