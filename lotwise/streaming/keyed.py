@@ -1,0 +1,67 @@
+"""A keyed table merged in place, bucket by bucket.
+
+Rows live in ``<root>/__bucket=<b>`` folders, ``b`` being a hash of the
+key. A merge reads only the buckets its updates touch (partition pruning),
+combines them with the updates, materialises the result in the shared
+checkpoint folder and overwrites just those buckets (dynamic partition
+overwrite). The cost of a micro-batch follows the size of the batch and the
+buckets it touches, not the whole table. Merges must be idempotent (the
+same updates applied twice give the same rows), so a batch replayed after a
+failure leaves the table as one application would.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lotwise.session import ensure_checkpoint_dir
+
+BUCKET = "__bucket"
+
+
+class KeyedBucketTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+    def _stored(self) -> DataFrame:
+        full = T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
+        return self.spark.read.schema(full).option("basePath", self.root).parquet(self.root)
+
+    def merge(self, updates: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> int:
+        """Merge ``updates`` with ``combine(existing_rows_of_touched_buckets, updates)``; returns buckets written."""
+        ensure_checkpoint_dir(self.spark)
+        tagged = updates.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket())
+        # At most ``buckets`` values come back to the driver.
+        touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
+        if not touched:
+            return 0
+        existing = None
+        if self._exists():
+            existing = self._stored().filter(F.col(BUCKET).isin(*touched)).drop(BUCKET)
+        merged = combine(existing, tagged.drop(BUCKET)).select(*self.schema.fieldNames())
+        # Materialised first: the buckets being replaced are also being read.
+        result = merged.withColumn(BUCKET, self._bucket()).checkpoint(eager=True)
+        (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
+         .parquet(self.root))
+        return len(touched)
+
+    def read(self) -> DataFrame:
+        if not self._exists():
+            return self.spark.createDataFrame([], self.schema)
+        return self._stored().drop(BUCKET)

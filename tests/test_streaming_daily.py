@@ -125,3 +125,28 @@ def test_stream_dedup_restart_adds_nothing(spark, scratch, odd_dir):
     first = spark.read.parquet(out).count()
     streams.recent_dedup(spark, src, out, ckpt, max_files_per_trigger=50)
     assert spark.read.parquet(out).count() == first
+
+
+def test_keyed_bucket_table_replay_and_untouched_buckets(spark, scratch):
+    import os
+
+    from lotwise.streaming.keyed import KeyedBucketTable
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = KeyedBucketTable(spark, f"{scratch}/kv", schema, ["k"], buckets=8)
+
+    def replace(prev, updates):
+        if prev is None:
+            return updates
+        return prev.join(updates.select("k"), "k", "left_anti").unionByName(updates)
+
+    table.merge(spark.createDataFrame([(f"k{i}", i) for i in range(40)], schema), replace)
+    folders = {name: os.path.getmtime(f"{scratch}/kv/{name}") for name in os.listdir(f"{scratch}/kv") if name.startswith("__bucket")}
+    update = spark.createDataFrame([("k3", 300), ("new", 1)], schema)
+    touched = table.merge(update, replace)
+    table.merge(update, replace)
+    rows = {r.k: r.v for r in table.read().collect()}
+    assert len(rows) == 41 and rows["k3"] == 300 and rows["new"] == 1 and rows["k4"] == 4
+    changed = [n for n, t in folders.items() if os.path.getmtime(f"{scratch}/kv/{n}") != t]
+    assert 1 <= touched <= 2 and len(changed) <= touched
