@@ -538,7 +538,8 @@ def create_warehouse_tables(spark: SparkSession, base_dir: str, warehouse_dir: s
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    result = spark.createDataFrame(out.collect(), out.schema)
+    # Materialised before the tables may be dropped.
+    result = out.checkpoint(eager=True)
     if drop:
         wh.drop_tables(names)
     return result
