@@ -133,3 +133,13 @@ def coerce_finite_double(col: Column | str) -> Column:
 def processing_day(col: Column | str) -> Column:
     """Date of a timestamp."""
     return F.to_date(_c(col))
+
+
+def day_stamp(col: Column | str) -> Column:
+    """``yyyyMMdd`` of a date or timestamp, as used in batch file names."""
+    return F.date_format(_c(col), "yyyyMMdd")
+
+
+def second_stamp(col: Column | str) -> Column:
+    """``yyyyMMdd_HHmmss`` of a timestamp, as used in landed CSV names."""
+    return F.date_format(_c(col), "yyyyMMdd_HHmmss")

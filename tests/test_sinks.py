@@ -129,3 +129,23 @@ def test_stringify_and_union(spark):
     assert (text.n, text.image, text.s) == ("1", '["x"]', None)
     both = files.union_batches([a, b])
     assert both.count() == 2 and both.filter(F.col("n").isNull()).count() == 1
+
+
+def test_scan_batch_files_by_day(spark, scratch, sf_small):
+    from lotwise.functions.parsing import day_stamp, second_stamp
+
+    raw = jobs.raw(spark, sf_small).limit(6)
+    days = [dt.date(2025, 1, 6), dt.date(2025, 1, 7)]
+    for i, d in enumerate(days):
+        raw.coalesce(1).write.parquet(f"{scratch}/land/{i}")
+        for name in os.listdir(f"{scratch}/land/{i}"):
+            if name.endswith(".parquet"):
+                os.rename(f"{scratch}/land/{i}/{name}", f"{scratch}/land/{i}/myvi_{d:%Y%m%d}.parquet")
+    got = files.scan_batch_files(spark, f"{scratch}/land", RAW_LISTINGS, days[1])
+    assert got.count() == 6 and {r.source_name for r in got.collect()} == {"myvi_20250107.parquet"}
+    import pytest
+    with pytest.raises(FileNotFoundError):
+        files.scan_batch_files(spark, f"{scratch}/land", RAW_LISTINGS, dt.date(2025, 1, 8))
+    stamp = spark.createDataFrame([(dt.datetime(2025, 3, 1, 1, 2, 3),)], "t timestamp_ntz").select(
+        day_stamp("t").alias("d"), second_stamp("t").alias("s")).first()
+    assert (stamp.d, stamp.s) == ("20250301", "20250301_010203")
