@@ -13,14 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lotwise.functions.parsing import raw_spellings
 from lotwise.operators import audit, dashboard, extract, maintenance, market, pricing, production, quality, staging
+from lotwise.operators.ordered import number_rows
 from lotwise.schemas import STAGING
 from lotwise.session import work_dir
 from lotwise.sources import files
-from lotwise.streaming import streams
-from lotwise.operators.ordered import number_rows
-from lotwise.functions.parsing import raw_spellings
 from lotwise.sources.tables import read_table
+from lotwise.streaming import streams
 
 # Batch time used when a job is not given one: the morning after the data span.
 DEFAULT_RUN_TS = dt.datetime(2025, 7, 1, 1, 0, 0)
@@ -53,15 +53,18 @@ def snapshot(spark: SparkSession, base_dir: str, model: str | None = None) -> Da
 # Loading -----------------------------------------------------------------
 
 def load_staging(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Landed raw rows in the staging shape."""
     return staging.load_staging(raw(spark, base_dir), run_ts)
 
 
 def publish_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dashboard's typed serving snapshot."""
     return snapshot(spark, base_dir)
 
 
 def load_cards_staging(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
                        model: str = "myvi") -> DataFrame:
+    """Card-form rows in the staging shape."""
     return staging.load_cards_staging(read_table(spark, base_dir, "raw_cards"), run_ts, model)
 
 
@@ -72,6 +75,7 @@ def latest_run_date(spark: SparkSession, base_dir: str) -> dt.date:
 
 def daily_sink(spark: SparkSession, base_dir: str, run_date: dt.date | None = None,
                run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Daily-sink rows of one run date (the newest by default); raises when that batch never landed."""
     rows = raw(spark, base_dir)
     run_date = run_date or latest_run_date(spark, base_dir)
     staging.require_batch(rows, run_date)
@@ -86,6 +90,7 @@ def load_daily_sink(spark: SparkSession, base_dir: str, run_date: dt.date | None
 
 def stage_new_listings(spark: SparkSession, base_dir: str, run_date: dt.date | None = None,
                        run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Daily-sink rows whose listing is not live in the 7-day registry."""
     run_date = run_date or latest_run_date(spark, base_dir)
     sink = daily_sink(spark, base_dir, run_date, run_ts)
     return staging.stage_new_listings(sink, read_table(spark, base_dir, "recent_listings"), run_date, run_ts)
@@ -94,15 +99,18 @@ def stage_new_listings(spark: SparkSession, base_dir: str, run_date: dt.date | N
 # Production --------------------------------------------------------------
 
 def build_production(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Production price history with dedup, parsing and installment imputation."""
     return production.build_production(staged_with_fallback(spark, base_dir, run_ts))
 
 
 def current_listings(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """One keyed production row per listing, its newest observation."""
     return production.current_listings(staging.staged_rows(raw(spark, base_dir)), run_ts)
 
 
 def upsert_current_listings(spark: SparkSession, base_dir: str, run_date: dt.date | None = None,
                             run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Merge one run date's newest observations into production."""
     run_date = run_date or latest_run_date(spark, base_dir)
     day = staging.staged_rows(raw(spark, base_dir).filter(F.col("run_date") == F.lit(run_date)))
     incoming = production.current_listings(day, run_ts)
@@ -111,6 +119,7 @@ def upsert_current_listings(spark: SparkSession, base_dir: str, run_date: dt.dat
 
 
 def duplicate_audit(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Number every staged row within its listing and raw model, newest first, to inspect repeats."""
     rows = staged_with_fallback(spark, base_dir, run_ts).select(
         "listing_id", "car_model", "price", "url", "title", F.col("extracted_date").alias("extracted"))
     order = [F.col("extracted").desc(), F.col("price").asc_nulls_first(), F.col("url").asc_nulls_first(),
@@ -119,6 +128,7 @@ def duplicate_audit(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DE
 
 
 def preview_rows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """First few staged rows in a stable order after a load."""
     rows = staging.staged_rows(raw(spark, base_dir)).select(
         "listing_id", "model", "price", "state", "url", "extracted_date")
     order = [F.col(c).asc_nulls_first() for c in ("listing_id", "extracted_date", "price", "url", "model", "state")]
@@ -131,28 +141,34 @@ def preview_rows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
 
 def regional_price_gap(spark: SparkSession, base_dir: str, model: str = "Myvi", min_year: float | None = None,
                        max_year: float | None = None, min_sample: int = 5) -> DataFrame:
+    """One model's state-versus-national mean price per manufacturing year."""
     return dashboard.regional_price_gap(snapshot(spark, base_dir, model), model, min_year, max_year, min_sample)
 
 
 def regional_price_gap_all_models(spark: SparkSession, base_dir: str, min_sample: int = 5) -> DataFrame:
+    """The state-versus-national price gap of every model in one pass."""
     return dashboard.regional_price_gap_all_models(snapshot(spark, base_dir), min_sample)
 
 
 def price_band_heatmap(spark: SparkSession, base_dir: str, model: str = "Myvi", y: str = "state",
                        min_year: float | None = None, max_year: float | None = None) -> DataFrame:
+    """One model's dense state or variant by price-band counts."""
     return dashboard.price_band_heatmap(snapshot(spark, base_dir, model), model, y, min_year, max_year)
 
 
 def price_band_heatmap_all_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dense state-by-band matrix of every model with its own bands."""
     return dashboard.price_band_heatmap_all_models(snapshot(spark, base_dir))
 
 
 def state_leaderboard(spark: SparkSession, base_dir: str, model: str = "Myvi", min_year: float | None = None,
                       max_year: float | None = None) -> DataFrame:
+    """States ranked by listing rows with the largest count."""
     return dashboard.state_leaderboard(snapshot(spark, base_dir, model), model, min_year, max_year)
 
 
 def model_menu(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Models in reverse order of first appearance with the default."""
     rows = staging.staged_rows(raw(spark, base_dir)).select(
         dashboard.canonical_model("model").alias("car_model"),
         F.coalesce(F.col("extracted_date"), F.col("run_date").cast("timestamp_ntz")).alias("seen"),
@@ -161,6 +177,7 @@ def model_menu(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def year_domain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every year from newest to oldest in the snapshot, gaps included."""
     return dashboard.year_domain(snapshot(spark, base_dir))
 
 
@@ -177,37 +194,46 @@ def _images(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_listing_images(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unique (listing, image URL) rows with an over-length flag."""
     return _images(spark, base_dir)
 
 
 def orphan_images(spark: SparkSession, base_dir: str) -> DataFrame:
-    return maintenance.orphan_images(_images(spark, base_dir).drop("too_long"), read_table(spark, base_dir, "prod_listings"))
+    """Image rows flagged by whether production holds their listing."""
+    images = _images(spark, base_dir).drop("too_long")
+    return maintenance.orphan_images(images, read_table(spark, base_dir, "prod_listings"))
 
 
 def image_count_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distribution of distinct images per staged listing, zero included."""
     return maintenance.image_count_stats(_staged(spark, base_dir), _images(spark, base_dir))
 
 
 def relisted_vehicle_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected components of listings sharing image URLs (re-posted vehicles)."""
     return maintenance.relisted_groups(_images(spark, base_dir))
 
 
 def registry_status(spark: SparkSession, base_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Age and liveness of each recent-listings entry on a run date."""
     return maintenance.registry_status(read_table(spark, base_dir, "recent_listings"), run_date)
 
 
 def refresh_recent_registry(spark: SparkSession, base_dir: str, run_date: dt.date | None = None,
                             run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The registry as of a run date from the previous one and the day's sightings."""
     run_date = run_date or latest_run_date(spark, base_dir)
     sink = daily_sink(spark, base_dir, run_date, run_ts)
     return maintenance.refresh_registry(read_table(spark, base_dir, "recent_listings"), sink, run_date)
 
 
 def recent_dedup_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listing-days the 7-day rule admits over the whole history."""
     return maintenance.recent_dedup_backfill(market.sightings(_staged(spark, base_dir)))
 
 
 def stale_production_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Production listings not sighted for more than 7 days."""
     end_day = latest_run_date(spark, base_dir)
     return maintenance.stale_listings(read_table(spark, base_dir, "prod_listings"),
                                       market.sightings(_staged(spark, base_dir)), end_day)
@@ -220,19 +246,23 @@ def _staged_for_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violation counts of every declared warehouse rule."""
     return quality.quality_report(_staged_for_rules(spark, base_dir), read_table(spark, base_dir, "batch_audit"))
 
 
 def quarantine_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged rows breaking row rules, with sorted reasons."""
     _, rejects = quality.split_rejects(_staged_for_rules(spark, base_dir))
     return rejects.select("listing_id", "car_model", "title", "price", "state", "url", "extracted_date", "reasons")
 
 
 def column_profile(spark: SparkSession, base_dir: str, table: str = "raw_listings") -> DataFrame:
+    """Type, non-null count and row count of every column of a table."""
     return quality.column_profile(read_table(spark, base_dir, table))
 
 
 def layer_row_counts(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Row counts of raw, staged, rejected, production, current and image layers for reconciliation."""
     rows = raw(spark, base_dir)
     layers = {
         "raw": rows,
@@ -242,7 +272,8 @@ def layer_row_counts(spark: SparkSession, base_dir: str, run_ts: dt.datetime = D
         "current": current_listings(spark, base_dir, run_ts),
         "images": _images(spark, base_dir),
     }
-    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("layer"), "n") for name, df in layers.items()]
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("layer"), "n")
+             for name, df in layers.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -250,10 +281,12 @@ def layer_row_counts(spark: SparkSession, base_dir: str, run_ts: dt.datetime = D
 
 
 def batch_audit_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current state of every (batch, job) from the append-only log."""
     return audit.latest_state(read_table(spark, base_dir, "batch_audit"))
 
 
 def batch_run_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per batch, whether all four load jobs succeeded and which job stopped it."""
     return audit.run_health(batch_audit_latest(spark, base_dir))
 
 
@@ -269,7 +302,8 @@ def record_batch_audit(spark: SparkSession, base_dir: str, run_ts: dt.datetime =
     per = rows.groupBy("run_date").agg(F.count_if(F.col("state").isNotNull()).alias("__n"))
     bid = F.concat(F.lit("B"), F.date_format("run_date", "yyyyMMdd"), F.lit("-000-0000"))
     new = per.select(
-        bid.alias("batch_id"), F.lit("load").alias("job_name"), F.lit(run_ts).cast("timestamp_ntz").alias("processed_time"),
+        bid.alias("batch_id"), F.lit("load").alias("job_name"),
+        F.lit(run_ts).cast("timestamp_ntz").alias("processed_time"),
         F.when(F.col("__n") > 0, F.lit("Success")).otherwise(F.lit("Failed")).alias("status"),
         F.col("__n").cast("decimal(18,0)").alias("row_count"),
     )
@@ -286,105 +320,130 @@ def _sightings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed file, rows scraped before the file's run date and how late."""
     return market.late_rows_report(raw(spark, base_dir))
 
 
 def repeated_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed file, exact repeated rows left by double landings."""
     return market.repeated_rows_report(raw(spark, base_dir))
 
 
 def url_model_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows whose model disagrees with the model named in the URL."""
     return market.url_model_mismatch(raw(spark, base_dir))
 
 
 def title_year_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows whose title year differs from the stated year."""
     return market.title_year_mismatch(raw(spark, base_dir))
 
 
 def state_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spellings of each state name and the main one."""
     return market.state_variants(_staged(spark, base_dir))
 
 
 def listing_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last sighting, sightings, days and first/last/lowest price per listing."""
     return market.listing_lifecycle(_sightings(spark, base_dir))
 
 
 def price_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every asking-price change of a listing with old and new price."""
     return market.price_change_history(_sightings(spark, base_dir))
 
 
 def daily_new_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings first seen per day and model."""
     return market.daily_new_listings(_sightings(spark, base_dir))
 
 
 def days_on_market(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Per model and state, listings gone and how long they were listed."""
     return market.days_on_market(listing_lifecycle(spark, base_dir), current_listings(spark, base_dir, run_ts),
                                  latest_run_date(spark, base_dir))
 
 
 def monthly_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model and month, mean of each listing's last price that month."""
     return market.monthly_price_index(_sightings(spark, base_dir))
 
 
 def weekly_state_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct listings and rows per state and Monday-started week."""
     return market.weekly_state_counts(_sightings(spark, base_dir))
 
 
 def seller_mix_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dealer, private and other sellers per state from newest observations."""
     return market.seller_mix_by_state(_staged(spark, base_dir))
 
 
 def installment_imputation_share(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Per model, advertised, imputed and missing installments in production."""
     rows = staged_with_fallback(spark, base_dir, run_ts)
     prod = production.build_production(rows, keep_raw_installment=True)
     return market.installment_imputation_share(prod)
 
 
 def model_year_price_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model and year, count and mean/min/max price of current listings."""
     return market.model_year_price_curve(current_listings(spark, base_dir))
 
 
 def variant_price_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model and variant, count, mean price and mean mileage."""
     return market.variant_price_stats(current_listings(spark, base_dir))
 
 
 def mileage_band_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model and 20,000 km band, count and mean price."""
     return market.mileage_band_prices(current_listings(spark, base_dir))
 
 
 def state_model_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each state's model mix and each model's regional spread."""
     return market.state_model_share(current_listings(spark, base_dir))
 
 
 def price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current listings more than 3 standard deviations from their model-year mean."""
     return market.price_outliers(current_listings(spark, base_dir))
 
 
 def price_drop_leaderboard(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
+    """Listings with the largest fall from first to lowest price, top k."""
     return market.price_drop_leaderboard(listing_lifecycle(spark, base_dir), k)
 
 
 def median_price_by_model_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact median price per model, year and state."""
     return market.median_price(current_listings(spark, base_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch-based median and 90th percentile per model and year."""
     return market.approx_price_quantiles(current_listings(spark, base_dir))
 
 
 def approx_distinct_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct listings per run date and state."""
     return market.approx_distinct_listings(_staged(spark, base_dir))
 
 
 def stratified_review_sample(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Repeatable Bernoulli sample of staged rows for review."""
     return market.stratified_review_sample(_staged(spark, base_dir), fraction, seed)
 
 
 def fair_price_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-price regression of current listings with a held-out check."""
     return pricing.fair_price_model(current_listings(spark, base_dir))
 
 
 def underpriced_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current listings at least 20% below their learned fair price."""
     return pricing.underpriced_listings(fair_price_model(spark, base_dir))
 
 
@@ -403,12 +462,14 @@ def latest_crawl_date(spark: SparkSession, base_dir: str) -> dt.date:
 
 
 def extract_daily_listings(spark: SparkSession, base_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """One run date's stored pages to detail-form listings with reject reasons."""
     index, detail = _pages(spark, base_dir)
     run_date = run_date or latest_crawl_date(spark, base_dir)
     return extract.detail_listings(index, detail, run_date)
 
 
 def extraction_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cards per run date, model and reject reason, with shares."""
     index, detail = _pages(spark, base_dir)
     return extract.extraction_reject_summary(extract.detail_listings(index, detail))
 
@@ -427,23 +488,28 @@ def extract_cards_csv(spark: SparkSession, base_dir: str, run_ts: dt.datetime =
 
 
 def card_detail_price_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cards whose card-text price differs from the detail document's offer price."""
     return extract.card_detail_price_mismatch(card_rows(spark, base_dir))
 
 
 def top_repeated_cards(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """Listings on the most index cards (featured ads), top k."""
     return extract.top_repeated_cards(card_rows(spark, base_dir), k)
 
 
 def page_yield(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cards per stored index page, failed and empty pages included."""
     return extract.page_yield(read_table(spark, base_dir, "index_pages"))
 
 
 def crawl_coverage(spark: SparkSession, base_dir: str, model_keys=extract.DEFAULT_MODEL_KEYS, start: int = 1,
                    end: int = 133) -> DataFrame:
+    """Expected index pages per crawl day and model, fetched and successful."""
     return extract.crawl_coverage(read_table(spark, base_dir, "index_pages"), model_keys, start, end)
 
 
 def detail_refetch_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Detail re-fetches whose extracted fields changed since the previous fetch of the URL."""
     return extract.refetch_changes(extract.detail_documents(read_table(spark, base_dir, "detail_pages")))
 
 
@@ -465,12 +531,14 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_ingest_staging(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed raw files streamed into staging exactly once."""
     out, ckpt = _stream_dirs(spark, "stream-ingest")
     streams.ingest_staging(spark, base_dir, out, ckpt, name_glob="raw_listings.parquet")
     return streams.read_sink(spark, out, STAGING)
 
 
 def stream_recent_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeats of a listing within 7 days of event time suppressed in a stream."""
     out, ckpt = _stream_dirs(spark, "stream-dedup")
     streams.recent_dedup(spark, base_dir, out, ckpt, name_glob="raw_listings.parquet")
     schema = "listing_id string, model string, price string, state string, run_date date, event_time timestamp_ntz"
@@ -478,24 +546,28 @@ def stream_recent_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_extract_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Detail pages parsed into detail rows as a stream."""
     out, ckpt = _stream_dirs(spark, "stream-details")
     streams.extract_details(spark, base_dir, out, ckpt, name_glob="detail_pages.parquet")
     return streams.read_sink(spark, out, streams.DETAIL_ROWS)
 
 
 def stream_daily_state_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running rows and distinct listings per run date and state in a stream."""
     out, ckpt = _stream_dirs(spark, "stream-state-counts")
     streams.daily_state_counts(spark, base_dir, out, ckpt, name_glob="raw_listings.parquet")
     return streams.state_counts_result(spark, out)
 
 
 def stream_upsert_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current-listings table merged per micro-batch in a stream."""
     out, ckpt = _stream_dirs(spark, "stream-upsert")
     streams.upsert_current(spark, base_dir, out, ckpt, name_glob="raw_listings.parquet")
     return streams.current_result(spark, out)
 
 
 def stream_batch_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An audit row per streaming micro-batch."""
     out, ckpt = _stream_dirs(spark, "stream-audit")
     audit_root = out + "_audit"
     streams.audited_ingest(spark, base_dir, out, audit_root, ckpt, name_glob="raw_listings.parquet")
