@@ -149,3 +149,24 @@ def test_scan_batch_files_by_day(spark, scratch, sf_small):
     stamp = spark.createDataFrame([(dt.datetime(2025, 3, 1, 1, 2, 3),)], "t timestamp_ntz").select(
         day_stamp("t").alias("d"), second_stamp("t").alias("s")).first()
     assert (stamp.d, stamp.s) == ("20250301", "20250301_010203")
+
+
+def test_warehouse_loads(spark, scratch, sf_small):
+    from lotwise.plans import loads
+
+    wh = Warehouse(spark, f"{scratch}/wh2", database="lotwise_test_loads")
+    raw = jobs.raw(spark, sf_small)
+    files.land_raw_partitions(raw.withColumn("model_key", F.lit("myvi")), f"{scratch}/landed")
+    landed = loads.read_landed_raw(spark, f"{scratch}/landed")
+    assert landed.exceptAll(raw.select(*landed.columns)).count() == 0 and landed.count() == raw.count()
+    report = loads.load_staging_table(spark, wh, landed, dt.datetime(2025, 7, 1, 1)).first()
+    assert wh.table("staging").count() == report.staged_rows
+    cards = jobs.card_rows(spark, sf_small).drop("offer_price")
+    path = files.write_cards_csv(cards, f"{scratch}/csv", dt.datetime(2025, 7, 1, 1))
+    got = loads.load_cards_table(spark, wh, path, dt.datetime(2025, 7, 1, 1)).first()
+    assert wh.table("staging").count() == report.staged_rows + got.rows_loaded
+    staged = jobs.staged_with_fallback(spark, sf_small)
+    first = loads.publish_production_history(spark, wh, staged).first().production_rows
+    again = loads.publish_production_history(spark, wh, staged).first().production_rows
+    assert first == again == jobs.build_production(spark, sf_small).count()
+    wh.drop_tables()
