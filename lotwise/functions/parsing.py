@@ -39,6 +39,13 @@ def canonical_model(col: Column | str, aliases: dict[str, str] | None = None) ->
     return out
 
 
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal for a naive ``datetime`` (no time-zone conversion)."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def raw_spellings(model: str, aliases: dict[str, str] | None = None) -> list[str]:
     """Raw model texts that ``canonical_model`` turns into ``model``.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lotwise.operators.production import micros
 from lotwise.operators.quality import ALLOWED_STATUSES
 from lotwise.schemas import BATCH_AUDIT
+from lotwise.functions.parsing import ntz_literal
 
 # Load jobs of a batch, in the order they run.
 JOB_ORDER = ("extract", "load", "transform", "publish")
@@ -36,7 +37,7 @@ def counted_audit(batch: str, job: str, rows: DataFrame, processed_time: dt.date
     counted = rows.agg(F.count(F.lit(1)).alias("row_count"))
     out = counted.select(
         F.lit(batch).alias("batch_id"), F.lit(job).alias("job_name"),
-        F.lit(processed_time).cast("timestamp_ntz").alias("processed_time"), F.lit(status).alias("status"),
+        ntz_literal(processed_time).alias("processed_time"), F.lit(status).alias("status"),
         F.col("row_count").cast("decimal(18,0)"),
     )
     return out

@@ -17,6 +17,7 @@ from lotwise.functions import (
 )
 from lotwise.functions.parsing import FACTOR_SCALE, LOAN_MONTHS, MONTHLY_RATE
 from lotwise.schemas import PROD_LISTINGS, PRODUCTION_HISTORY
+from lotwise.functions.parsing import ntz_literal
 
 def micros(ts: Column | str) -> Column:
     """Microseconds since 1970 of a zone-less timestamp, as an ordering key.
@@ -94,7 +95,7 @@ def current_listings(staged: DataFrame, run_ts: dt.datetime, fallback: Column |
     to the newest ``run_date``, then the smallest output row.
     ``dim_processing_date`` is ``processing`` (the run time by default).
     """
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = ntz_literal(run_ts)
     extracted = F.coalesce(F.col("extracted_date"), fallback if fallback is not None else ts)
     rows = staged.filter(F.col("listing_id").isNotNull()).withColumns({
         "dim_car_model": canonical_model("model"),

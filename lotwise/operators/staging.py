@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from lotwise.functions import first_image, images_from_json
 from lotwise.schemas import DAILY_SINK, STAGED_SINK, STAGING
+from lotwise.functions.parsing import ntz_literal
 
 
 def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 def staged_rows(raw: DataFrame) -> DataFrame:

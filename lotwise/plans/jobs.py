@@ -21,6 +21,7 @@ from lotwise.session import work_dir
 from lotwise.sources import files
 from lotwise.sources.tables import read_table
 from lotwise.streaming import streams
+from lotwise.functions.parsing import ntz_literal
 
 # Batch time used when a job is not given one: the morning after the data span.
 DEFAULT_RUN_TS = dt.datetime(2025, 7, 1, 1, 0, 0)
@@ -33,7 +34,7 @@ def raw(spark: SparkSession, base_dir: str) -> DataFrame:
 def staged_with_fallback(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Staged rows whose processing time is the scrape time, else the batch time."""
     rows = staging.staged_rows(raw(spark, base_dir))
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = ntz_literal(run_ts)
     return rows.withColumns({
         "car_model": F.col("model"),
         "listing_image": F.try_element_at("image", F.lit(1)),
@@ -303,7 +304,7 @@ def record_batch_audit(spark: SparkSession, base_dir: str, run_ts: dt.datetime =
     bid = F.concat(F.lit("B"), F.date_format("run_date", "yyyyMMdd"), F.lit("-000-0000"))
     new = per.select(
         bid.alias("batch_id"), F.lit("load").alias("job_name"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("processed_time"),
+        ntz_literal(run_ts).alias("processed_time"),
         F.when(F.col("__n") > 0, F.lit("Success")).otherwise(F.lit("Failed")).alias("status"),
         F.col("__n").cast("decimal(18,0)").alias("row_count"),
     )

@@ -16,6 +16,7 @@ from lotwise.operators import production, staging
 from lotwise.schemas import CARDS_CSV, RAW_CARDS, RAW_LISTINGS
 from lotwise.sources import files
 from lotwise.sources.warehouse import Warehouse
+from lotwise.functions.parsing import ntz_literal
 
 
 def read_landed_raw(spark: SparkSession, root: str, partitioned: bool = True) -> DataFrame:
@@ -47,7 +48,7 @@ def load_cards_table(spark: SparkSession, wh: Warehouse, csv_path: str, run_ts:
     cards = spark.read.schema(CARDS_CSV).option("header", "true").option("multiLine", "true").option(
         "escape", '"').csv(csv_path)
     rows = cards.withColumn("source_file", F.lit(None).cast("string")).withColumn(
-        "landed_at", F.lit(run_ts).cast("timestamp_ntz")).select(*RAW_CARDS.fieldNames())
+        "landed_at", ntz_literal(run_ts)).select(*RAW_CARDS.fieldNames())
     wh.create_tables(["staging"])
     wh.append_by_name("staging", staging.load_cards_staging(rows, run_ts, model))
     return rows.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("state").isNotNull()).alias("rows_loaded"))
