@@ -511,7 +511,7 @@ def crawl_coverage(spark: SparkSession, base_dir: str, model_keys=extract.DEFAUL
 
 def detail_refetch_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Detail re-fetches whose extracted fields changed since the previous fetch of the URL."""
-    return extract.refetch_changes(extract.detail_documents(read_table(spark, base_dir, "detail_pages")))
+    return extract.refetch_changes(extract.refetched_documents(read_table(spark, base_dir, "detail_pages")))
 
 
 def export_listings_json(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,

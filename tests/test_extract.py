@@ -166,3 +166,12 @@ def test_details_as_of_run_date_ignore_later_fetches(spark):
     latest = extract.detail_listings(index, det, DAY.date()).first()
     as_of = extract.detail_listings(index, det, DAY.date(), details_as_of_run_date=True).first()
     assert latest.color is None and as_of.color == "Red"
+
+
+def test_refetch_job_equals_scan_over_all_documents(spark, odd_dir):
+    from lotwise.plans import jobs
+    from lotwise.sources.tables import read_table
+
+    fast = jobs.detail_refetch_changes(spark, odd_dir)
+    full = extract.refetch_changes(extract.detail_documents(read_table(spark, odd_dir, "detail_pages")))
+    assert fast.exceptAll(full).count() == 0 and full.exceptAll(fast).count() == 0 and fast.count() > 0
