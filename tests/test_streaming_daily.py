@@ -150,3 +150,34 @@ def test_keyed_bucket_table_replay_and_untouched_buckets(spark, scratch):
     assert len(rows) == 41 and rows["k3"] == 300 and rows["new"] == 1 and rows["k4"] == 4
     changed = [n for n, t in folders.items() if os.path.getmtime(f"{scratch}/kv/{n}") != t]
     assert 1 <= touched <= 2 and len(changed) <= touched
+
+
+def test_daily_run_stop_mid_way_then_rerun(spark, scratch, sf_small, monkeypatch):
+    from lotwise.plans import daily
+
+    index, detail = read_table(spark, sf_small, "index_pages"), read_table(spark, sf_small, "detail_pages")
+    registry, prod = read_table(spark, sf_small, "recent_listings"), read_table(spark, sf_small, "prod_listings")
+    run_date = jobs.latest_crawl_date(spark, sf_small)
+    ts = dt.datetime(2025, 7, 1, 1)
+    clean = Warehouse(spark, f"{scratch}/clean")
+    expected = sorted(run_day(spark, clean, index, detail, registry, prod, run_date, ts).collect())
+
+    broken = Warehouse(spark, f"{scratch}/broken")
+    real = daily.maintenance.refresh_registry
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(daily.maintenance, "refresh_registry", fail)
+    try:
+        run_day(spark, broken, index, detail, registry, prod, run_date, ts)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(daily.maintenance, "refresh_registry", real)
+    got = sorted(run_day(spark, broken, index, detail, registry, prod, run_date, ts).collect())
+    assert got == expected
+    for table in ("raw_files", "daily_sink", "staging_table"):
+        assert spark.read.parquet(broken.path(table)).count() == spark.read.parquet(clean.path(table)).count()
+    for name in ("recent_listings", "listing_images"):
+        a, b = broken.read_version(name, run_date.isoformat()), clean.read_version(name, run_date.isoformat())
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
