@@ -15,9 +15,8 @@ from lotwise.functions import (
     parse_price,
     parse_whole_number,
 )
-from lotwise.functions.parsing import FACTOR_SCALE, LOAN_MONTHS, MONTHLY_RATE
+from lotwise.functions.parsing import FACTOR_SCALE, LOAN_MONTHS, MONTHLY_RATE, ntz_literal
 from lotwise.schemas import PROD_LISTINGS, PRODUCTION_HISTORY
-from lotwise.functions.parsing import ntz_literal
 
 def micros(ts: Column | str) -> Column:
     """Microseconds since 1970 of a zone-less timestamp, as an ordering key.

@@ -9,19 +9,23 @@ pass others as keyword arguments.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotwise.functions.parsing import raw_spellings
+from lotwise.functions import canonical_model
+from lotwise.functions.parsing import ntz_literal, raw_spellings
 from lotwise.operators import audit, dashboard, extract, maintenance, market, pricing, production, quality, staging
 from lotwise.operators.ordered import number_rows
+from lotwise.plans.daily import run_day
+from lotwise.plans.publish import append_audit
 from lotwise.schemas import STAGING
 from lotwise.session import work_dir
 from lotwise.sources import files
 from lotwise.sources.tables import read_table
+from lotwise.sources.warehouse import LAYERS, Warehouse
 from lotwise.streaming import streams
-from lotwise.functions.parsing import ntz_literal
 
 # Batch time used when a job is not given one: the morning after the data span.
 DEFAULT_RUN_TS = dt.datetime(2025, 7, 1, 1, 0, 0)
@@ -171,7 +175,7 @@ def state_leaderboard(spark: SparkSession, base_dir: str, model: str = "Myvi", m
 def model_menu(spark: SparkSession, base_dir: str) -> DataFrame:
     """Models in reverse order of first appearance with the default."""
     rows = staging.staged_rows(raw(spark, base_dir)).select(
-        dashboard.canonical_model("model").alias("car_model"),
+        canonical_model("model").alias("car_model"),
         F.coalesce(F.col("extracted_date"), F.col("run_date").cast("timestamp_ntz")).alias("seen"),
     )
     return dashboard.model_menu(rows)
@@ -297,8 +301,6 @@ def record_batch_audit(spark: SparkSession, base_dir: str, run_ts: dt.datetime =
 
     Returns the log after the append: the existing attempts plus the new rows.
     """
-    from lotwise.plans.publish import append_audit
-
     rows = raw(spark, base_dir)
     per = rows.groupBy("run_date").agg(F.count_if(F.col("state").isNotNull()).alias("__n"))
     bid = F.concat(F.lit("B"), F.date_format("run_date", "yyyyMMdd"), F.lit("-000-0000"))
@@ -581,9 +583,6 @@ def stream_batch_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_run(spark: SparkSession, base_dir: str, run_date: dt.date | None = None,
               run_ts: dt.datetime = DEFAULT_RUN_TS, warehouse_dir: str | None = None) -> DataFrame:
     """Run one day end to end into a warehouse folder; returns production after the run."""
-    from lotwise.plans.daily import run_day
-    from lotwise.sources.warehouse import Warehouse
-
     index, detail = _pages(spark, base_dir)
     run_date = run_date or latest_crawl_date(spark, base_dir)
     wh = Warehouse(spark, warehouse_dir or work_dir(spark, "daily-run"))
@@ -598,10 +597,6 @@ def create_warehouse_tables(spark: SparkSession, base_dir: str, warehouse_dir: s
     With ``drop`` the tables are dropped from the catalog afterwards (their
     files stay).
     """
-    import uuid
-
-    from lotwise.sources.warehouse import LAYERS, Warehouse
-
     wh = Warehouse(spark, warehouse_dir or work_dir(spark, "warehouse"), database=f"lotwise_{uuid.uuid4().hex[:8]}")
     names = wh.create_tables()
     wh.append_by_name("raw_listings", raw(spark, base_dir))
