@@ -34,3 +34,16 @@ def test_global_positions_match_window(spark):
     got = global_positions(df, [F.col("v").desc(), F.col("id").asc()], partitions=5)
     ref = df.withColumn("pos", F.row_number().over(Window.orderBy(F.col("v").desc(), "id")))
     assert got.exceptAll(ref).count() == 0 and got.count() == 4000
+
+
+def test_empty_null_and_single_key_inputs(spark):
+    empty = spark.createDataFrame([], "k string, v int, id int")
+    assert ordered_scan(empty, ["k"], [F.col("v").asc()], sums=[(F.lit(1), "rn")]).count() == 0
+    assert global_positions(empty, [F.col("v").asc()]).count() == 0
+    nulls = spark.createDataFrame([(None, i, i) for i in range(50)], "k string, v int, id int")
+    out = ordered_scan(nulls, ["k"], [F.col("v").asc()], sums=[(F.lit(1), "rn")], previous=[("v", "prev")], partitions=6)
+    rows = sorted((r.v, r.rn, r.prev) for r in out.collect())
+    assert rows == [(i, i + 1, i - 1 if i else None) for i in range(50)]
+    hot = spark.createDataFrame([("x", i % 7, i) for i in range(300)], "k string, v int, id int")
+    got = ordered_scan(hot, ["k"], [F.col("v").asc(), F.col("id").asc()], sums=[(F.lit(1), "rn")], partitions=9)
+    assert sorted(r.rn for r in got.collect()) == list(range(1, 301))
