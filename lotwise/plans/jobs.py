@@ -611,3 +611,10 @@ def create_warehouse_tables(spark: SparkSession, base_dir: str, warehouse_dir: s
     if drop:
         wh.drop_tables(names)
     return result
+
+
+def stream_recent_rule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The exact 7-day recent-listings rule applied to landed raw files as a stream: admitted listing-days."""
+    out, ckpt = _stream_dirs(spark, "stream-rule")
+    streams.recent_rule(spark, base_dir, out, out + "_registry", ckpt, name_glob="raw_listings.parquet")
+    return streams.read_admitted(spark, out)

@@ -61,6 +61,15 @@ class KeyedBucketTable:
          .parquet(self.root))
         return len(touched)
 
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """Stored rows whose key occurs in ``keys``, reading only the buckets those keys hash to."""
+        tagged = keys.select(*self.keys).distinct().withColumn(BUCKET, self._bucket())
+        touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
+        if not touched or not self._exists():
+            return self.spark.createDataFrame([], self.schema)
+        stored = self._stored().filter(F.col(BUCKET).isin(*touched)).drop(BUCKET)
+        return stored.join(tagged.drop(BUCKET), self.keys, "left_semi")
+
     def read(self) -> DataFrame:
         if not self._exists():
             return self.spark.createDataFrame([], self.schema)

@@ -181,3 +181,23 @@ def test_daily_run_stop_mid_way_then_rerun(spark, scratch, sf_small, monkeypatch
     for name in ("recent_listings", "listing_images"):
         a, b = broken.read_version(name, run_date.isoformat()), clean.read_version(name, run_date.isoformat())
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_exact_recent_rule_stream_equals_backfill(spark, scratch, sf_small):
+    from lotwise.operators import maintenance, market
+
+    staged = staging.staged_rows(jobs.raw(spark, sf_small)).filter(F.col("listing_id").isNotNull())
+    # Days arrive in order: one landed folder per observation day, written oldest first.
+    rows = staged.withColumn("__day", F.coalesce(F.to_date("extracted_date"), F.col("run_date")))
+    days = sorted(r.d for r in rows.select(F.col("__day").alias("d")).distinct().collect())[:40]
+    for d in days:
+        rows.filter(F.col("__day") == F.lit(d)).drop("__day").coalesce(1).write.parquet(f"{scratch}/land/d={d}")
+    streams.recent_rule(spark, f"{scratch}/land", f"{scratch}/adm", f"{scratch}/reg", f"{scratch}/ck",
+                        max_files_per_trigger=3)
+    got = streams.read_admitted(spark, f"{scratch}/adm")
+    subset = rows.filter(F.col("__day").isin(days)).drop("__day")
+    ref = maintenance.recent_dedup_backfill(market.sightings(subset))
+    assert got.exceptAll(ref).count() == 0 and ref.exceptAll(got).count() == 0
+    streams.recent_rule(spark, f"{scratch}/land", f"{scratch}/adm", f"{scratch}/reg", f"{scratch}/ck",
+                        max_files_per_trigger=3)
+    assert streams.read_admitted(spark, f"{scratch}/adm").count() == ref.count()
