@@ -48,7 +48,7 @@ class Warehouse:
 
     def create_tables(self, names: list[str] | None = None) -> list[str]:
         """Create the layer tables that do not exist yet; returns the table names."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'")
         created = []
         for name in names or list(LAYERS):
             self.spark.sql(
