@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints no longer referenced by any DataFrame are removed by Spark itself.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
