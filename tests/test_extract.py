@@ -175,3 +175,28 @@ def test_refetch_job_equals_scan_over_all_documents(spark, odd_dir):
     fast = jobs.detail_refetch_changes(spark, odd_dir)
     full = extract.refetch_changes(extract.detail_documents(read_table(spark, odd_dir, "detail_pages")))
     assert fast.exceptAll(full).count() == 0 and full.exceptAll(fast).count() == 0 and fast.count() > 0
+
+
+def test_reports_on_pages_with_known_answers(spark):
+    # A featured card pinned to every page, plus two ordinary cards per page.
+    featured = card("9", **{"data-default-line-text": f"RM 45,800. see {HOST}/myvi-1-5-av/9."})
+    pages, details = [], []
+    for p in range(4):
+        body = featured + card(f"{p}1", **{"data-default-line-text": f"RM 10,000. see {HOST}/myvi-1-5-av/{p}1."})
+        body += card(f"{p}2", url=False)
+        pages.append((200, body))
+        details.append((u(f"{p}1"), 200, detail_html(json.dumps([vehicle(f"{p}1")]))))  # offer 45000, card 10000
+    details.append((u("9"), 200, detail_html(json.dumps([vehicle("9")]))))  # offer 45000, card 45800
+    index, det = _frames(spark, pages, details)
+
+    top = extract.top_repeated_cards(extract.card_listings(index, det), k=2).orderBy("rank_pos").collect()
+    assert [(r.rank_pos, r.listing_id, r.n_cards, r.n_pages) for r in top] == [(1, "9", 4, 4), (2, "01", 1, 1)]
+    assert abs(top[0].share - 4 / 12) < 1e-12
+
+    bad = {r.listing_id: (r.card_price, r.detail_price, r.diff)
+           for r in extract.card_detail_price_mismatch(extract.card_listings(index, det)).collect()}
+    assert bad == {"9": (45800, 45000, -800), **{f"{p}1": (10000, 45000, 35000) for p in range(4)}}
+
+    summary = {(r.reason): (r.n_cards, r.share)
+               for r in extract.extraction_reject_summary(extract.detail_listings(index, det)).collect()}
+    assert summary == {"ok": (8, 8 / 12), "no_url": (4, 4 / 12)}
