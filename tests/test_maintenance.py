@@ -98,3 +98,29 @@ def test_relisted_groups_long_chain(spark):
     out = maintenance.relisted_groups(spark.createDataFrame(chain, "listing_id string, image_url string"))
     rows = out.collect()
     assert len(rows) == 41 and {r.group_id for r in rows} == {"l000"} and {r.group_size for r in rows} == {41}
+
+
+def test_stage_new_listings_window_edges(spark):
+    run_date = dt.date(2025, 3, 10)
+    sink = spark.createDataFrame([(lid,) for lid in ("a", "b", "c", "d", None, "a")], "listing_id string")
+    for f in staging.DAILY_SINK.fields:
+        if f.name != "listing_id":
+            sink = sink.withColumn(f.name, F.lit(None).cast(f.dataType))
+    registry = spark.createDataFrame([
+        ("a", "Myvi", Decimal(1), run_date - dt.timedelta(days=7)),   # live on the boundary
+        ("b", "Myvi", Decimal(1), run_date - dt.timedelta(days=8)),   # expired
+        ("c", "Myvi", Decimal(1), run_date + dt.timedelta(days=1)),   # a later date is live
+    ], RECENT_LISTINGS)
+    out = staging.stage_new_listings(sink, registry, run_date, dt.datetime(2025, 3, 10, 1))
+    assert sorted((r.listing_id or "") for r in out.collect()) == ["", "b", "d"]
+    report = staging.suppression_report(sink, registry, run_date).first()
+    assert (report.sink_rows, report.staged_rows, report.suppressed_rows) == (6, 3, 3)
+
+
+def test_create_warehouse_tables_job(spark, scratch, sf_small):
+    out = {r.table_name: r for r in jobs.create_warehouse_tables(spark, sf_small, warehouse_dir=f"{scratch}/w",
+                                                                 drop=True).collect()}
+    assert out["raw_listings"].n_rows == jobs.raw(spark, sf_small).count()
+    assert out["staging"].n_rows == jobs.load_staging(spark, sf_small).count()
+    assert all(out[n].n_rows == 0 for n in out if n not in ("raw_listings", "staging"))
+    assert len(out) == 9
