@@ -431,7 +431,7 @@ def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """HyperLogLog estimate of distinct listings per run date and state."""
+    """Sketch estimate (DataSketches HLL) of distinct listings per run date and state, exact row counts."""
     return market.approx_distinct_listings(_staged(spark, base_dir))
 
 
