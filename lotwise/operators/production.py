@@ -113,23 +113,34 @@ def current_listings(staged: DataFrame, run_ts: dt.datetime, fallback: Column |
     return out.select(*[F.col(f.name).cast(f.dataType) for f in PROD_LISTINGS.fields])
 
 
-def upsert_current(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+def upsert_current(existing: DataFrame, incoming: DataFrame, ties: str = "incoming") -> DataFrame:
     """Merge incoming current rows into the existing production table.
 
     A listing only in ``existing`` is kept, one only in ``incoming`` is
     inserted, and one in both takes the incoming row unless that row was
-    observed earlier than the existing one. The ``merge_action`` column tells
-    ``inserted``, ``updated``, ``kept_newer`` or ``unchanged``.
+    observed earlier than the existing one. On equal observation times the
+    incoming row wins (``ties="incoming"``) or the smaller row, comparing
+    columns in order without the processing time (``ties="smallest"``), so
+    that merging batches in any order gives one answer. The
+    ``merge_action`` column tells ``inserted``, ``updated``, ``kept_newer``
+    or ``unchanged``.
     """
+    if ties not in ("incoming", "smallest"):
+        raise ValueError("ties must be 'incoming' or 'smallest'")
     cols = [f.name for f in PROD_LISTINGS.fields]
     both = (
         existing.select(*cols, F.lit(0).alias("__src"))
         .unionByName(incoming.select(*cols, F.lit(1).alias("__src")))
         .withColumn("__t", F.coalesce(micros("dim_extracted_date"), F.lit(-(1 << 62))))
     )
-    best = F.struct(F.col("__t"), F.col("__src"), *[F.col(c) for c in cols])
+    if ties == "incoming":
+        best = F.max(F.struct(F.col("__t"), F.col("__src"), *[F.col(c) for c in cols]))
+    else:
+        content = [c for c in cols if c != "dim_processing_date"]
+        best = F.min(F.struct((-F.col("__t")).alias("__nt"), *[F.col(c) for c in content],
+                              (-F.col("__src")).alias("__ns"), F.col("dim_processing_date"), F.col("__src")))
     merged = both.groupBy("listing_id").agg(
-        F.max(best).alias("__best"),
+        best.alias("__best"),
         F.max("__src").alias("__has_in"),
         F.min("__src").alias("__has_old_flag"),
     )

@@ -110,3 +110,18 @@ def test_duplicate_audit_numbers_hot_listing(spark, sf_mid):
 def test_missing_batch_raises(spark, sf_small):
     with pytest.raises(FileNotFoundError):
         jobs.daily_sink(spark, sf_small, dt.date(1999, 1, 1)).count()
+
+
+def test_upsert_tie_rules(spark):
+    cols = production.PROD_LISTINGS
+    from decimal import Decimal as D
+
+    def row(price, title):
+        d = {f.name: None for f in cols.fields}
+        d.update(listing_id="a", fct_price=D(price), title=title, dim_extracted_date=dt.datetime(2025, 1, 5))
+        return tuple(d[f.name] for f in cols.fields)
+    old = spark.createDataFrame([row(2, "b")], cols)
+    new = spark.createDataFrame([row(1, "z")], cols)
+    assert production.upsert_current(old, new).first().title == "z"
+    assert production.upsert_current(old, new, ties="smallest").first().title == "b"
+    assert production.upsert_current(new, old, ties="smallest").first().title == "b"
