@@ -77,3 +77,14 @@ def test_model_menu_order(spark):
                                  "car_model string, seen timestamp_ntz")
     out = [(r.car_model, r.menu_pos, r.is_default) for r in dashboard.model_menu(rows).orderBy("menu_pos").collect()]
     assert out == [("Vios", 1, False), ("City", 2, False), ("Myvi", 3, True)]
+
+
+def test_heatmap_by_variant_is_dense(spark, sf_small):
+    heat = jobs.price_band_heatmap(spark, sf_small, y="variant")
+    rows = dashboard.select_rows(jobs.snapshot(spark, sf_small), "Myvi").filter(F.col("variant").isNotNull())
+    groups = rows.select("variant").distinct().count()
+    assert heat.count() == groups * 6
+    banded = rows.filter(F.col("price").isNotNull() & (F.col("price") >= 0)).count()
+    assert heat.agg(F.sum("n")).first()[0] == banded
+    with pytest.raises(ValueError):
+        jobs.price_band_heatmap(spark, sf_small, y="colour")
