@@ -88,3 +88,18 @@ def test_heatmap_by_variant_is_dense(spark, sf_small):
     assert heat.agg(F.sum("n")).first()[0] == banded
     with pytest.raises(ValueError):
         jobs.price_band_heatmap(spark, sf_small, y="colour")
+
+
+def test_year_domain_gaps_and_empty(spark):
+    snap = _snap(spark, [("Myvi", 2021.7, 1.0, None, None, "A", None), ("City", 2018.0, None, None, None, None, None)])
+    assert [(r.year, r.pos) for r in dashboard.year_domain(snap).orderBy("pos").collect()] == [
+        (2021, 1), (2020, 2), (2019, 3), (2018, 4)]
+    empty = _snap(spark, [("Myvi", None, 1.0, None, None, "A", None)])
+    assert dashboard.year_domain(empty).count() == 0
+
+
+def test_inverted_range_raises_everywhere(spark):
+    snap = _snap(spark, [("Myvi", 2020.0, 1.0, "v", None, "A", None)])
+    for fn in (dashboard.state_leaderboard, dashboard.price_band_heatmap):
+        with pytest.raises(ValueError):
+            fn(snap, "Myvi", min_year=2022, max_year=2020)
