@@ -98,3 +98,20 @@ def test_price_bands(spark, price, n, expected):
 def test_band_labels():
     assert band_labels(6) == ["0-10k", "10k-20k", "20k-30k", "30k-40k", "40k-50k", "50k+"]
     assert band_labels(10)[-2:] == ["80k-90k", "90k+"]
+
+
+def test_images_from_bad_json_is_null(spark):
+    df = spark.createDataFrame([("not json",), ('["a", "b"]',), (None,)], "v string")
+    assert [r.o for r in df.select(images_from_json("v").alias("o")).collect()] == [None, ["a", "b"], None]
+
+
+def test_length_rules_count_characters(spark):
+    from lotwise.operators.quality import row_rules
+
+    # Made-up state names: twenty and twenty-one characters, each several bytes in UTF-8.
+    rows = spark.createDataFrame([("車" * 20,), ("車" * 21,)], "state string")
+    for c in ("listing_id", "car_model", "variant", "transmission", "color", "title", "location", "price", "url"):
+        rows = rows.withColumn(c, F.lit("x"))
+    rows = rows.withColumn("image", F.array(F.lit("i")))
+    rule = row_rules(rows)["long_state"]
+    assert [r.o for r in rows.select(rule.alias("o")).collect()] == [False, True]
