@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.llm import content_sort, id_files, packing, transducer
+from lotwise.llm.near_duplicates import near_duplicate_groups
 from lotwise.session import work_dir
 
 
@@ -40,3 +41,8 @@ def token_id_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document, the one that stays of all with the same text."""
     return content_sort.mark_duplicates(_table(spark, base_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document, the smallest id among those with nearly the same four-word shingles."""
+    return near_duplicate_groups(_table(spark, base_dir, "documents"), n=4, percent=85)
