@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.llm import content_sort, id_files, packing, transducer
+from lotwise.llm import content_sort, id_files, packing, quality, repeats, transducer
 from lotwise.llm.near_duplicates import near_duplicate_groups
 from lotwise.session import work_dir
 
@@ -46,3 +46,13 @@ def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document, the smallest id among those with nearly the same four-word shingles."""
     return near_duplicate_groups(_table(spark, base_dir, "documents"), n=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What remains of every document without strings of 50 bytes that an earlier document has."""
+    return repeats.cut_repeats(_table(spark, base_dir, "documents"), length=50)
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones."""
+    return quality.quality_scores(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
