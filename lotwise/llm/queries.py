@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.llm import content_sort, id_files, packing, quality, repeats, transducer
+from lotwise.llm import content_sort, id_files, neighbour_graph, packing, quality, repeats, transducer, url_filter
 from lotwise.llm.near_duplicates import near_duplicate_groups
 from lotwise.session import work_dir
 
@@ -56,3 +56,17 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """A quality score for every document, learned from the labelled ones."""
     return quality.quality_scores(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return neighbour_graph.nearest_neighbours(_table(spark, base_dir, "embeddings"), every=50, k=5)
+
+
+#: Sites to keep and to leave out, longest match first.
+URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether to keep each page by its address."""
+    return url_filter.judge_urls(_table(spark, base_dir, "pages"), URL_RULES)
