@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.llm.storage import stored
+
 #: Random Fourier features; the normal equations have this many rows and columns.
 N_FEATURES = 256
 
@@ -166,16 +168,33 @@ def score(stats: DataFrame, model: QualityModel) -> DataFrame:
 KEEP_SCORE = 0.7
 
 
+def _held_out() -> F.Column:
+    """A quarter of the ids, by their checksum, never takes part in a fit."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def fit_on_labels(stats: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on the labelled documents that aren't held out; of repeated labels the larger holds."""
+    known = labels.filter("quality in (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("quality").alias("label"))
+    return fit(stats.join(known.filter(~_held_out()), "doc_id").select("stats", "label"))
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for each row of ``docs``.
 
-    A quarter of the ids, by their checksum, never takes part in the fit. Rows
-    with a null id are scored, too, and count as not held out.
+    Rows with a null id are scored, too, and count as not held out.
     """
-    from lotwise.llm.storage import stored
-
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     stats = stored(with_statistics(docs), "text-statistics")
-    known = labels.filter("quality in (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("quality").alias("label"))
-    model = fit(stats.join(known.filter(~held_out), "doc_id").select("stats", "label"))
-    return score(stats, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
+    scored = score(stats, fit_on_labels(stats, labels))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that reach ``KEEP_SCORE``, with all their columns."""
+    model = fit_on_labels(stored(with_statistics(docs), "text-statistics"), labels)
+
+    @F.pandas_udf("double")
+    def score_of(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.score(np.array([text_statistics(text or "") for text in texts]).reshape(len(texts), -1)) if len(texts) else [], dtype=float)
+
+    return docs.filter(score_of("text") >= KEEP_SCORE)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.llm import content_sort, id_files, neighbour_graph, packing, quality, repeats, transducer, url_filter
+from lotwise.llm import content_sort, id_files, licences, neighbour_graph, packing, quality, repeats, transducer, url_filter
 from lotwise.llm.near_duplicates import near_duplicate_groups
 from lotwise.session import work_dir
 
@@ -70,3 +70,8 @@ URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether to keep each page by its address."""
     return url_filter.judge_urls(_table(spark, base_dir, "pages"), URL_RULES)
+
+
+def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its licence family."""
+    return licences.find_licences(_table(spark, base_dir, "documents"))

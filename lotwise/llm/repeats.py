@@ -159,37 +159,70 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
         F.collect_list(F.struct("text_hash", "position", "mask")).alias("repeats"))
 
 
-def cut_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", keep_text: bool = False) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for each row, and the remaining bytes as ``kept`` if asked for.
+def _removed(data: np.ndarray, text_hash: int, repeats: list | None, length: int) -> np.ndarray:
+    """Which bytes of a text lie in a repeated string."""
+    own = [(r["position"], r["mask"]) for r in repeats if r["text_hash"] == text_hash] if repeats is not None else []
+    change = np.zeros(len(data) + 1, np.int64)
+    if own:
+        position, mask = np.array(own, np.int64).T
+        row, bit = np.nonzero(mask[:, None] >> np.arange(length - LEAD + 1) & 1)
+        starts = np.unique(position[row] + bit - (length - LEAD))
+        change[starts] += 1
+        change[starts + length] -= 1
+    return np.cumsum(change)[:-1] > 0
+
+
+#: Stands for a null id, which counts as the smallest.
+_NO_ID = -(1 << 63)
+
+
+def _with_repeats(docs: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with ``__text_hash`` and ``__repeats`` of each row."""
+    if not LEAD <= length <= LEAD + 62:
+        raise ValueError(f"length must be from {LEAD} to {LEAD + 62} bytes")
+    doc_id = F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID))
+    text = F.coalesce(text_col, F.lit(""))
+    texts = docs.select(doc_id.alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
+    found = find_repeats(texts, length).select(F.col("doc_id").alias("__id"), F.col("repeats").alias("__repeats"))
+    return docs.withColumn("__text_hash", F.xxhash64(text)).join(found, doc_id == F.col("__id"), "left").drop("__id")
+
+
+def cut_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for each row.
 
     A null text is empty. A null id counts as the smallest. Rows with equal ids
-    don't remove each other's text. ``length`` is at most 64 bytes.
+    don't remove each other's text.
     """
-    smallest = F.lit(-(1 << 63)).cast("long")
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), smallest).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text_hash, text, repeats in zip(batch["text_hash"], batch["text"], batch["repeats"]):
+            for text_hash, text, repeats in zip(batch["__text_hash"], batch["text"], batch["__repeats"]):
                 data = np.frombuffer(text.encode(), np.uint8)
-                own = [] if repeats is None else [(r["position"], r["mask"]) for r in repeats if r["text_hash"] == text_hash]
-                change = np.zeros(len(data) + 1, np.int64)
-                if own:
-                    position, mask = np.array(own, np.int64).T
-                    row, bit = np.nonzero(mask[:, None] >> np.arange(length - LEAD + 1) & 1)
-                    starts = np.unique(position[row] + bit - (length - LEAD))
-                    change[starts] += 1
-                    change[starts + length] -= 1
-                removed = np.cumsum(change)[:-1] > 0
-                kept = data[~removed].tobytes()
+                removed = _removed(data, text_hash, repeats, length)
                 spans = int(np.count_nonzero(removed[1:] & ~removed[:-1])) + int(removed[:1].sum())
-                rows.append((len(data), int(removed.sum()), spans, hashlib.sha256(kept).hexdigest(), *[kept] * keep_text))
-            out = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", *["kept"] * keep_text])
+                rows.append((len(data), int(removed.sum()), spans, hashlib.sha256(data[~removed].tobytes()).hexdigest()))
+            out = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
             out.insert(0, "doc_id", batch["doc_id"].array)
             yield out
 
-    joined = texts.join(find_repeats(texts, length), "doc_id", "left")
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * keep_text
-    return joined.mapInPandas(cut, schema).withColumn("doc_id", F.nullif("doc_id", smallest))
+    chosen = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    cut_rows = _with_repeats(chosen, length, "doc_id", "text").mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return cut_rows.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
+
+
+def without_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with repeated strings cut out of ``text_col``; a character cut in half goes as a whole."""
+
+    @F.pandas_udf("string")
+    def remaining(texts: pd.Series, hashes: pd.Series, repeats: pd.Series) -> pd.Series:
+        out = []
+        for text, text_hash, own in zip(texts, hashes, repeats):
+            if own is not None:
+                data = np.frombuffer(text.encode(), np.uint8)
+                text = data[~_removed(data, text_hash, own, length)].tobytes().decode("utf-8", "ignore")
+            out.append(text)
+        return pd.Series(out, dtype=object)
+
+    found = _with_repeats(docs, length, id_col, text_col)
+    return found.withColumn(text_col, remaining(text_col, "__text_hash", "__repeats")).select(docs.columns)

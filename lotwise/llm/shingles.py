@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+from math import exp
+
 import numpy as np
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -47,6 +50,16 @@ def size_bands(largest: int, percent: int) -> list[int]:
     return bands
 
 
+@lru_cache(maxsize=4096)
+def _deal(smallest: int, largest: int, percent: int) -> tuple[int, int]:
+    """Into how many parts sets of these sizes are dealt, and how many may stay empty."""
+    differences = 2 * largest * (100 - percent) // (100 + percent)
+    spare = 0
+    while 1.2 * (n_parts := differences + 1 + spare) * exp(-smallest / n_parts) > spare + 0.5:
+        spare += 1
+    return n_parts, spare
+
+
 def signatures(own: np.ndarray, percent: int, bands: list[int]) -> np.ndarray:
     """Keys of which two sets share at least one if their Jaccard similarity reaches ``percent``.
 
@@ -58,10 +71,7 @@ def signatures(own: np.ndarray, percent: int, bands: list[int]) -> np.ndarray:
     keys = []
     home = int(np.searchsorted(bands, len(own), side="right")) - 1
     for band in (home, home + 1):
-        largest = bands[band] * 100 // percent
-        differences = 2 * largest * (100 - percent) // (100 + percent)
-        spare = (differences + 20) // 40
-        n_parts = differences + 1 + spare
+        n_parts, spare = _deal(bands[max(0, band - 1)], bands[band] * 100 // percent, percent)
         for attempt in range(64):
             dealt = scramble(own + np.uint64(attempt))
             part = (dealt % np.uint64(n_parts)).astype(np.int64)
