@@ -37,8 +37,9 @@ def price_band_index(price: Column | str, n_bands: Column | int, width: int = BA
     """1-based band of a price; NULL for NULL or negative prices."""
     p = F.col(price) if isinstance(price, str) else price
     n = F.lit(n_bands) if isinstance(n_bands, int) else n_bands
-    raw = F.greatest(F.ceil(p / F.lit(width)), F.lit(1)).cast("int")
-    return F.when(p.isNotNull() & (p >= 0) & ~F.isnan(p), F.least(raw, n))
+    # Limited before the cast, so no price is too large for it.
+    band = F.ceil(F.least(p / F.lit(width), n.cast("double"))).cast("int")
+    return F.when(p.isNotNull() & (p >= 0) & ~F.isnan(p), F.greatest(band, F.lit(1)))
 
 
 def price_band_label(idx: Column | str, n_bands: Column | int, width: int = BAND_WIDTH) -> Column:

@@ -80,11 +80,11 @@ def images_from_json(col: Column | str) -> Column:
 
 
 def _round_whole(num: Column) -> Column:
-    return F.round(num, 0).cast("decimal(18,0)")
+    return F.round(num, 0).try_cast("decimal(18,0)")
 
 
 def parse_whole_number(col: Column | str) -> Column:
-    """Text as a number rounded half up to a whole ``decimal(18,0)``; NULL if not numeric."""
+    """Text as a number rounded half up to a whole ``decimal(18,0)``; NULL if not numeric or too large."""
     return _round_whole(F.trim(_c(col)).try_cast(_WIDE))
 
 

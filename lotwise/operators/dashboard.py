@@ -50,7 +50,8 @@ def _price_gap(rows: DataFrame, keys: list[str], min_sample: int) -> DataFrame:
         raise ValueError("min_sample must be between 1 and 50")
     # Partial aggregation first: a state holding half of the rows is absorbed
     # map-side; the window then runs over one small row per (state, year).
-    per = rows.groupBy(*keys, "state", "year").agg(
+    whole_years = rows.withColumn("year", F.col("year").try_cast("int")).filter("year is not null")
+    per = whole_years.groupBy(*keys, "state", "year").agg(
         F.sum("price").alias("__sum"),
         F.count("price").alias("n_prices"),
         F.stddev_samp("price").alias("std_price"),
@@ -60,7 +61,7 @@ def _price_gap(rows: DataFrame, keys: list[str], min_sample: int) -> DataFrame:
     out = per.filter(F.col("state").isNotNull() & (F.col("n_prices") >= min_sample))
     mean = F.col("__sum") / F.col("n_prices")
     return out.select(
-        *keys, "state", F.col("year").cast("int").alias("year"), mean.alias("mean_price"), "n_prices",
+        *keys, "state", "year", mean.alias("mean_price"), "n_prices",
         "std_price", "national_mean", (mean - F.col("national_mean")).alias("price_diff"),
     )
 
@@ -136,7 +137,13 @@ def model_menu(rows: DataFrame) -> DataFrame:
 
 
 def year_domain(snapshot: DataFrame) -> DataFrame:
-    """Every whole year from the newest down to the oldest, gaps included; ``pos`` 1 is the newest."""
-    bounds = snapshot.agg(F.max("year").cast("int").alias("hi"), F.min("year").cast("int").alias("lo"))
-    years = bounds.select("hi", F.explode(F.sequence("hi", "lo", F.lit(-1))).alias("year"))
+    """Every whole year from the newest down to the oldest, gaps included; ``pos`` 1 is the newest.
+
+    A year outside the range of an integer counts as missing.
+    """
+    year = F.col("year").try_cast("int")
+    bounds = snapshot.agg(F.max(year).alias("hi"), F.min(year).alias("lo"))
+    # In steps of a thousand years first, so a wrong year makes no huge array.
+    spans = bounds.select("hi", "lo", F.explode(F.sequence("hi", "lo", F.lit(-1000))).alias("top"))
+    years = spans.select("hi", F.explode(F.sequence("top", F.greatest("lo", F.col("top") - 999), F.lit(-1))).alias("year"))
     return years.select(F.col("year").cast("int"), (F.col("hi") - F.col("year") + 1).cast("int").alias("pos"))

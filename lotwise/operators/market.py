@@ -287,8 +287,9 @@ def approx_distinct_listings(staged: DataFrame, lg_config_k: int = 14) -> DataFr
     relative standard error, with at most a few kilobytes per group.
     """
     rows = staged.filter(F.col("listing_id").isNotNull())
+    # Sketches ignore empty text, so no id is handed over empty.
     out = rows.groupBy("run_date", "state").agg(
-        F.hll_sketch_agg("listing_id", lg_config_k).alias("__sketch"), F.count(F.lit(1)).alias("n_rows"))
+        F.hll_sketch_agg(F.concat(F.lit("id "), "listing_id"), lg_config_k).alias("__sketch"), F.count(F.lit(1)).alias("n_rows"))
     return out.select("run_date", "state", F.hll_sketch_estimate("__sketch").cast("double").alias("n_approx"), "n_rows")
 
 

@@ -25,10 +25,8 @@ from lotwise.sources.warehouse import Warehouse
 
 
 def _write_day(rows: DataFrame, root: str) -> None:
-    # Files of at most 1,000 rows mirror the load's insert batches; the job
-    # commit makes the day's rows visible all at once.
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", 1000)
-     .partitionBy("run_date").parquet(root))
+    # The job commit makes the day's rows visible all at once.
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(root)
 
 
 def _read_day(spark: SparkSession, root: str, schema, run_date: dt.date) -> DataFrame:

@@ -23,7 +23,7 @@ from lotwise.plans.publish import append_audit
 from lotwise.schemas import STAGING
 from lotwise.session import work_dir
 from lotwise.sources import files
-from lotwise.sources.tables import read_table
+from lotwise.sources.tables import read_table, table_path
 from lotwise.sources.warehouse import LAYERS, Warehouse
 from lotwise.streaming import streams
 
@@ -536,14 +536,14 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 def stream_ingest_staging(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed raw files streamed into staging exactly once."""
     out, ckpt = _stream_dirs(spark, "stream-ingest")
-    streams.ingest_staging(spark, base_dir, out, ckpt, name_glob="raw_listings.parquet")
+    streams.ingest_staging(spark, table_path(base_dir, "raw_listings"), out, ckpt)
     return streams.read_sink(spark, out, STAGING)
 
 
 def stream_recent_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repeats of a listing within 7 days of event time suppressed in a stream."""
     out, ckpt = _stream_dirs(spark, "stream-dedup")
-    streams.recent_dedup(spark, base_dir, out, ckpt, name_glob="raw_listings.parquet")
+    streams.recent_dedup(spark, table_path(base_dir, "raw_listings"), out, ckpt)
     schema = "listing_id string, model string, price string, state string, run_date date, event_time timestamp_ntz"
     return spark.read.schema(schema).parquet(out)
 
@@ -551,21 +551,21 @@ def stream_recent_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_extract_details(spark: SparkSession, base_dir: str) -> DataFrame:
     """Detail pages parsed into detail rows as a stream."""
     out, ckpt = _stream_dirs(spark, "stream-details")
-    streams.extract_details(spark, base_dir, out, ckpt, name_glob="detail_pages.parquet")
+    streams.extract_details(spark, table_path(base_dir, "detail_pages"), out, ckpt)
     return streams.read_sink(spark, out, streams.DETAIL_ROWS)
 
 
 def stream_daily_state_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running rows and distinct listings per run date and state in a stream."""
     out, ckpt = _stream_dirs(spark, "stream-state-counts")
-    streams.daily_state_counts(spark, base_dir, out, ckpt, name_glob="raw_listings.parquet")
+    streams.daily_state_counts(spark, table_path(base_dir, "raw_listings"), out, ckpt)
     return streams.state_counts_result(spark, out)
 
 
 def stream_upsert_current(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current-listings table merged per micro-batch in a stream."""
     out, ckpt = _stream_dirs(spark, "stream-upsert")
-    streams.upsert_current(spark, base_dir, out, ckpt, name_glob="raw_listings.parquet")
+    streams.upsert_current(spark, table_path(base_dir, "raw_listings"), out, ckpt)
     return streams.current_result(spark, out)
 
 
@@ -573,7 +573,7 @@ def stream_batch_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """An audit row per streaming micro-batch."""
     out, ckpt = _stream_dirs(spark, "stream-audit")
     audit_root = out + "_audit"
-    streams.audited_ingest(spark, base_dir, out, audit_root, ckpt, name_glob="raw_listings.parquet")
+    streams.audited_ingest(spark, table_path(base_dir, "raw_listings"), out, audit_root, ckpt)
     return streams.read_audit(spark, audit_root)
 
 
@@ -616,5 +616,5 @@ def create_warehouse_tables(spark: SparkSession, base_dir: str, warehouse_dir: s
 def stream_recent_rule(spark: SparkSession, base_dir: str) -> DataFrame:
     """The exact 7-day recent-listings rule applied to landed raw files as a stream: admitted listing-days."""
     out, ckpt = _stream_dirs(spark, "stream-rule")
-    streams.recent_rule(spark, base_dir, out, out + "_registry", ckpt, name_glob="raw_listings.parquet")
+    streams.recent_rule(spark, table_path(base_dir, "raw_listings"), out, out + "_registry", ckpt)
     return streams.read_admitted(spark, out)

@@ -1,26 +1,24 @@
-"""A keyed table merged in place, bucket by bucket.
+"""A keyed table merged bucket by bucket, one commit per merge.
 
-Rows live in ``<root>/__bucket=<b>`` folders, ``b`` being a hash of the
-key. A merge reads only the buckets its updates touch (partition pruning),
-combines them with the updates, materialises the result in the shared
-checkpoint folder and overwrites just those buckets (dynamic partition
-overwrite). The cost of a micro-batch follows the size of the batch and the
-buckets it touches, not the whole table. Merges must be idempotent (the
-same updates applied twice give the same rows), so a batch replayed after a
-failure leaves the table as one application would.
+A merge reads only the buckets that its updates touch, writes their new rows to
+a folder of its own and then commits a small list that says which folder holds
+each bucket. Readers follow the newest complete list, so a merge that stops
+midway changes nothing. The cost of a micro-batch follows the buckets that it
+touches, not the whole table. Merges must be idempotent (the same updates
+applied twice give the same rows), so a replayed batch leaves the table as one
+application would. Folders of older commits stay until the owner removes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lotwise.session import ensure_checkpoint_dir
-
-BUCKET = "__bucket"
+BUCKET, MERGE = "__bucket", "__merge"
 
 
 class KeyedBucketTable:
@@ -34,44 +32,56 @@ class KeyedBucketTable:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    def _commits(self) -> tuple[int, dict[int, str]]:
+        """The highest commit number begun, and the folder of each bucket by the newest complete commit."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        folder = path(f"{self.root}/commits")
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        begun = sorted((int(f.getPath().getName()) for f in fs.listStatus(folder)), reverse=True) if fs.exists(folder) else []
+        for number in begun:
+            if fs.exists(path(f"{self.root}/commits/{number}/_SUCCESS")):
+                # One row per bucket.
+                rows = self.spark.read.schema("bucket int, merge string").parquet(f"{self.root}/commits/{number}").collect()
+                return begun[0], {row["bucket"]: row["merge"] for row in rows}
+        return max(begun, default=0), {}
+
+    def _stored(self, places: dict[int, str]) -> DataFrame:
+        """Rows of the given buckets."""
+        if not places:
+            return self.spark.createDataFrame([], self.schema)
+        full = T.StructType([*self.schema.fields, T.StructField(MERGE, T.StringType()), T.StructField(BUCKET, T.IntegerType())])
+        folders = [f"{self.root}/rows/{MERGE}={merge}" for merge in sorted(set(places.values()))]
+        rows = self.spark.read.schema(full).option("basePath", f"{self.root}/rows").parquet(*folders)
+        current = F.concat_ws("/", MERGE, F.col(BUCKET).cast("string")).isin([f"{merge}/{bucket}" for bucket, merge in places.items()])
+        return rows.filter(current).drop(MERGE, BUCKET)
 
-    def _stored(self) -> DataFrame:
-        full = T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-        return self.spark.read.schema(full).option("basePath", self.root).parquet(self.root)
+    def _touched(self, rows: DataFrame) -> list[int]:
+        # At most ``buckets`` values come back to the driver.
+        return [row[0] for row in rows.select(self._bucket()).distinct().collect()]
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> int:
         """Merge ``updates`` with ``combine(existing_rows_of_touched_buckets, updates)``; returns buckets written."""
-        ensure_checkpoint_dir(self.spark)
-        tagged = updates.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket())
-        # At most ``buckets`` values come back to the driver.
-        touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
-        if not touched:
-            return 0
-        existing = None
-        if self._exists():
-            existing = self._stored().filter(F.col(BUCKET).isin(*touched)).drop(BUCKET)
-        merged = combine(existing, tagged.drop(BUCKET)).select(*self.schema.fieldNames())
-        # Materialised first: the buckets being replaced are also being read.
-        result = merged.withColumn(BUCKET, self._bucket()).checkpoint(eager=True)
-        (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
-         .parquet(self.root))
-        return len(touched)
+        updates = updates.select(*self.schema.fieldNames()).persist()
+        try:
+            touched = self._touched(updates)
+            if touched:
+                number, places = self._commits()
+                existing = {bucket: places[bucket] for bucket in touched if bucket in places}
+                merged = combine(self._stored(existing) if places else None, updates).select(*self.schema.fieldNames())
+                folder = uuid.uuid4().hex
+                merged.withColumn(BUCKET, self._bucket()).repartition(BUCKET).write.partitionBy(BUCKET).parquet(
+                    f"{self.root}/rows/{MERGE}={folder}")
+                listed = [*(places | dict.fromkeys(touched, folder)).items()]
+                self.spark.createDataFrame(listed, "bucket int, merge string").coalesce(1).write.parquet(f"{self.root}/commits/{number + 1}")
+            return len(touched)
+        finally:
+            updates.unpersist()
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """Stored rows whose key occurs in ``keys``, reading only the buckets those keys hash to."""
-        tagged = keys.select(*self.keys).distinct().withColumn(BUCKET, self._bucket())
-        # At most ``buckets`` values come back to the driver.
-        touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
-        if not touched or not self._exists():
-            return self.spark.createDataFrame([], self.schema)
-        stored = self._stored().filter(F.col(BUCKET).isin(*touched)).drop(BUCKET)
-        return stored.join(tagged.drop(BUCKET), self.keys, "left_semi")
+        wanted = keys.select(*self.keys).distinct()
+        touched, (_, places) = self._touched(wanted), self._commits()
+        return self._stored({b: places[b] for b in touched if b in places}).join(wanted, self.keys, "left_semi")
 
     def read(self) -> DataFrame:
-        if not self._exists():
-            return self.spark.createDataFrame([], self.schema)
-        return self._stored().drop(BUCKET)
+        return self._stored(self._commits()[1])

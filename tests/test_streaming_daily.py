@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from lotwise.operators import production, staging
@@ -127,29 +129,47 @@ def test_stream_dedup_restart_adds_nothing(spark, scratch, odd_dir):
     assert spark.read.parquet(out).count() == first
 
 
-def test_keyed_bucket_table_replay_and_untouched_buckets(spark, scratch):
-    import os
-
+def _keyed_table(spark, root):
     from lotwise.streaming.keyed import KeyedBucketTable
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
-    table = KeyedBucketTable(spark, f"{scratch}/kv", schema, ["k"], buckets=8)
 
     def replace(prev, updates):
-        if prev is None:
-            return updates
-        return prev.join(updates.select("k"), "k", "left_anti").unionByName(updates)
-
-    table.merge(spark.createDataFrame([(f"k{i}", i) for i in range(40)], schema), replace)
-    folders = {name: os.path.getmtime(f"{scratch}/kv/{name}") for name in os.listdir(f"{scratch}/kv") if name.startswith("__bucket")}
-    update = spark.createDataFrame([("k3", 300), ("new", 1)], schema)
-    touched = table.merge(update, replace)
-    table.merge(update, replace)
+        return updates if prev is None else prev.join(updates.select("k"), "k", "left_anti").unionByName(updates)
+
+    schema = "k string, v long"
+    table = KeyedBucketTable(spark, root, spark.createDataFrame([], schema).schema, ["k"], buckets=8)
+    return table, lambda rows: table.merge(spark.createDataFrame(rows, schema), replace)
+
+
+def test_keyed_bucket_table_replay_and_untouched_buckets(spark, scratch):
+    table, merge = _keyed_table(spark, f"{scratch}/kv")
+    assert table.read().count() == 0
+    merge([(f"k{i}", i) for i in range(40)])
+    before = table._commits()[1]
+    touched = merge([("k3", 300), ("new", 1)])
+    merge([("k3", 300), ("new", 1)])
     rows = {r.k: r.v for r in table.read().collect()}
     assert len(rows) == 41 and rows["k3"] == 300 and rows["new"] == 1 and rows["k4"] == 4
-    changed = [n for n, t in folders.items() if os.path.getmtime(f"{scratch}/kv/{n}") != t]
-    assert 1 <= touched <= 2 and len(changed) <= touched
+    after = table._commits()[1]
+    assert 1 <= touched <= 2 and sum(after[b] != before[b] for b in before) <= touched
+
+
+def test_keyed_bucket_table_survives_a_merge_stopped_before_its_commit(spark, scratch):
+    import os
+
+    table, merge = _keyed_table(spark, f"{scratch}/kv")
+    merge([(f"k{i}", i) for i in range(20)])
+    merge([("k3", 300)])
+    # As if the second merge had stopped while it wrote its list.
+    os.remove(f"{scratch}/kv/commits/2/_SUCCESS")
+    assert {r.k: r.v for r in table.read().collect()} == {f"k{i}": i for i in range(20)}
+    merge([("k3", 300)])
+    assert {r.k: r.v for r in table.read().collect()} == {f"k{i}": 300 if i == 3 else i for i in range(20)}
+
+
+@pytest.mark.parametrize("n_files", [1, 4])
+def test_stream_reads_a_table_stored_as_a_folder(spark, scratch, odd_dir, n_files):
+    jobs.raw(spark, odd_dir).repartition(n_files).write.parquet(f"{scratch}/raw_listings.parquet")
+    assert jobs.stream_ingest_staging(spark, scratch).count() == jobs.load_staging(spark, odd_dir).count() > 0
 
 
 def test_daily_run_stop_mid_way_then_rerun(spark, scratch, sf_small, monkeypatch):
