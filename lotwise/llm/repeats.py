@@ -26,6 +26,9 @@ LEAD = 16
 #: Suffixes that a task compares at once.
 CHUNK_ROWS = 40_000
 
+#: Position that stands for a whole text.
+WHOLE = -1
+
 _BASE = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -61,9 +64,20 @@ def find_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
 def _repeated_starts(rows: pd.DataFrame, length: int, known: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
     """For each row a bit mask of the string starts around its anchor that a smaller document has too.
 
-    ``known`` has string hashes and smallest documents from rows before; it is
-    returned with this chunk's for the lead of the last row.
+    ``rows`` are sorted by lead and document. ``known`` has string hashes and
+    smallest documents from rows before; it is returned with this chunk's for
+    the lead of the last row. Of equal surroundings only the first is compared
+    with others: all strings of those in later documents are repeated.
     """
+    surroundings = pd.factorize(rows["context"])[0] * np.int64(length) + rows["left"].to_numpy()
+    _, first, same = np.unique(surroundings, return_index=True, return_inverse=True)
+    masks, whole, known = _compare_strings(rows.iloc[first], length, known, rows["lead"].iloc[-1])
+    doc_ids = rows["doc_id"].to_numpy()
+    return np.where(doc_ids > doc_ids[first][same], whole[same], masks[same]), known
+
+
+def _compare_strings(rows: pd.DataFrame, length: int, known: tuple[np.ndarray, np.ndarray], last_lead: bytes) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """Masks of repeated strings, masks of all strings, and what is known of ``last_lead``."""
     before = length - LEAD
     around = np.zeros((len(rows), before + length), np.uint8)
     for i, (context, left) in enumerate(zip(rows["context"], rows["left"])):
@@ -80,17 +94,19 @@ def _repeated_starts(rows: pd.DataFrame, length: int, known: tuple[np.ndarray, n
     at, row = np.nonzero(inside)
     hashes = np.concatenate([known[0], strings[at, row]])
     docs = np.concatenate([known[1], rows["doc_id"].to_numpy()[row]])
-    order = np.lexsort((docs, hashes))
+    order = np.argsort(hashes)
     firsts = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0])) if len(order) else order
+    least = np.minimum.reduceat(docs[order], firsts) if len(order) else docs
     smallest = np.empty_like(docs)
-    smallest[order] = np.repeat(docs[order][firsts], np.diff(np.append(firsts, len(order))))
+    smallest[order] = np.repeat(least, np.diff(np.append(firsts, len(order))))
     repeated = (smallest < docs)[len(known[0]):]
-    masks = np.zeros(len(rows), np.int64)
+    masks, whole = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
     np.bitwise_or.at(masks, row[repeated], np.int64(1) << at[repeated])
-    last = (rows["lead"] == rows["lead"].iloc[-1]).to_numpy()
-    keep = np.concatenate([np.ones(len(known[0]), bool) if last.all() else np.zeros(len(known[0]), bool), last[row]])
-    kept = order[firsts][keep[order[firsts]]]
-    return masks, (hashes[kept], docs[kept])
+    np.bitwise_or.at(whole, row, np.int64(1) << at)
+    last = (rows["lead"] == last_lead).to_numpy()
+    keep = np.concatenate([np.full(len(known[0]), last.all()), last[row]])
+    kept = np.logical_or.reduceat(keep[order], firsts) if len(order) else keep
+    return masks, whole, (hashes[order][firsts][kept], least[kept])
 
 
 def _compare_neighbours(suffixes: DataFrame, length: int) -> DataFrame:
@@ -121,8 +137,19 @@ def _compare_neighbours(suffixes: DataFrame, length: int) -> DataFrame:
     return suffixes.mapInPandas(run, "doc_id long, text_hash long, position int, mask long")
 
 
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """``doc_id, text_hash`` of texts that a document with a smaller id has too."""
+    hashed = texts.select("doc_id", "text_hash", F.xxhash64(F.lit(1), "text").alias("check"))
+    firsts = hashed.groupBy("text_hash", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    return hashed.join(firsts, ["text_hash", "check"]).filter("doc_id > first").select("doc_id", "text_hash").distinct()
+
+
 def find_repeats(texts: DataFrame, length: int) -> DataFrame:
-    """``doc_id, repeats`` (text hash, position, mask) of documents with repeated strings."""
+    """``doc_id, repeats`` (text hash, position, mask) of documents with repeated strings.
+
+    A text that a smaller document has as a whole gets the position ``WHOLE``
+    and isn't searched.
+    """
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -152,16 +179,22 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
     same = Window.partitionBy("lead_hash")
     shared = leads.select("doc_id", "position", F.min("doc_id").over(same).alias("low"), F.max("doc_id").over(same).alias("high"))
     places = shared.filter("low < high").groupBy("doc_id").agg(F.collect_list("position").alias("positions"))
-    suffixes = texts.join(places, "doc_id").mapInPandas(
+    copies = _later_copies(texts)
+    copied = copies.groupBy("doc_id").agg(F.collect_set("text_hash").alias("copied"))
+    searched = texts.join(places.join(copied, "doc_id", "left"), "doc_id").filter(~F.coalesce(F.array_contains("copied", F.col("text_hash")), F.lit(False)))
+    suffixes = searched.mapInPandas(
         contexts, "lead binary, doc_id long, text_hash long, position int, left int, context binary")
     buckets = suffixes.repartitionByRange("lead").sortWithinPartitions("lead", "doc_id")
-    return _compare_neighbours(buckets, length).groupBy("doc_id").agg(
+    whole = copies.select("doc_id", "text_hash", F.lit(WHOLE).alias("position"), F.lit(0).cast("long").alias("mask"))
+    return _compare_neighbours(buckets, length).unionByName(whole).groupBy("doc_id").agg(
         F.collect_list(F.struct("text_hash", "position", "mask")).alias("repeats"))
 
 
 def _removed(data: np.ndarray, text_hash: int, repeats: list | None, length: int) -> np.ndarray:
     """Which bytes of a text lie in a repeated string."""
     own = [(r["position"], r["mask"]) for r in repeats if r["text_hash"] == text_hash] if repeats is not None else []
+    if any(position == WHOLE for position, _ in own):
+        return np.full(len(data), len(data) >= length)
     change = np.zeros(len(data) + 1, np.int64)
     if own:
         position, mask = np.array(own, np.int64).T
