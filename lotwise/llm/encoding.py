@@ -8,12 +8,16 @@ are looked up when the word was seen before. Ids are little-endian unsigned
 
 from __future__ import annotations
 
+import json
 import struct
 from collections.abc import Callable, Sequence
 
 #: Words remembered by one task; the memory starts anew beyond it, which changes no result.
 REMEMBERED_WORDS = 500_000
 
+#: Marks that often follow a word.
+CLOSING_MARKS = ".,;:!?"
+
 
 def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
@@ -22,16 +26,27 @@ def pack_ids(ids: Sequence[int]) -> bytes:
 class WordMemo(dict):
     """Ids of ``" " + word`` by word; None where a word starts with white space."""
 
-    def __init__(self, encode: Callable[[str], Sequence[int]], limit: int = REMEMBERED_WORDS) -> None:
+    def __init__(self, encode: Callable[[str], Sequence[int]], limit: int = REMEMBERED_WORDS, lower_case: bool = False) -> None:
+        """``lower_case`` says that ``encode`` gives capital letters the ids of small ones."""
         super().__init__()
         self.encode = encode
         self.limit = limit
+        self.lower_case = lower_case
+        self.marks = {mark: pack_ids(encode(mark)) for mark in CLOSING_MARKS}
 
     def __missing__(self, word: str) -> bytes | None:
         if len(self) >= self.limit:
             self.clear()
-        cut_inside_space = not word or word[0].isspace()
-        self[word] = ids = None if cut_inside_space else pack_ids(self.encode(" " + word))
+        if not word or word[0].isspace():
+            ids = None
+        elif word[-1] in CLOSING_MARKS and word[-2:-1].isascii() and word[-2:-1].isalpha():
+            # No tokenizer joins a letter with a mark after it, so the word by itself serves both.
+            return self[word[:-1]] + self.marks[word[-1]]
+        elif self.lower_case and word.isascii() and not word.islower() and word != (lowered := word.lower()):
+            ids = self[lowered]
+        else:
+            ids = pack_ids(self.encode(" " + word))
+        self[word] = ids
         return ids
 
     def encode_text(self, text: str) -> bytes:
@@ -52,7 +67,9 @@ def library_encoder(tokenizer_json: str) -> WordMemo:
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
-    return WordMemo(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+    normalizer = json.loads(tokenizer_json).get("normalizer") or {}
+    lower_case = any(step["type"] == "Lowercase" for step in normalizer.get("normalizers", [normalizer]) if step)
+    return WordMemo(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, lower_case=lower_case)
 
 
 def read_file(path: str) -> str:
