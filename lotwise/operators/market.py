@@ -294,6 +294,11 @@ def approx_distinct_listings(staged: DataFrame, lg_config_k: int = 14) -> DataFr
 
 
 def stratified_review_sample(staged: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each staged row kept independently with probability ``fraction``; repeatable for a seed."""
-    return staged.sample(withReplacement=False, fraction=fraction, seed=seed).select(
+    """Each staged row kept independently with probability ``fraction``.
+
+    ``staged`` is read from Parquet. A row is drawn by its file and its place
+    there, so a seed gives the same sample however the files are split.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return staged.filter(F.shiftrightunsigned(place, 11) < int(fraction * 2**53)).select(
         "listing_id", "model", "price", "state", "url", "run_date")

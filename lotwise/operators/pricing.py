@@ -1,8 +1,8 @@
 """A learned fair asking price and the deals it exposes.
 
 A hedonic model in log-price space: car model, variant, transmission and
-state as one-hot features (unseen or NULL values get their own slot), plus
-age and mileage, fitted with Spark ML's distributed linear regression. Log
+state as hashed one-hot features (NULL is a value of its own), plus age and
+mileage, fitted with Spark ML's distributed linear regression. Log
 space makes effects multiplicative (a year of age costs a share of the
 price), which keeps every prediction positive.
 """
@@ -10,7 +10,7 @@ price), which keeps every prediction positive.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,17 +44,17 @@ def _features(rows: DataFrame) -> DataFrame:
     })
 
 
-def fit_price_model(train: DataFrame, reg: float = 0.01):
-    """Fit the log-price pipeline on training rows; returns the fitted pipeline model."""
-    indexer = StringIndexer(inputCols=[f"__cat_{c}" for c in CATEGORICAL],
-                            outputCols=[f"__idx_{c}" for c in CATEGORICAL], handleInvalid="keep")
-    encoder = OneHotEncoder(inputCols=[f"__idx_{c}" for c in CATEGORICAL],
-                            outputCols=[f"__oh_{c}" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"__oh_{c}" for c in CATEGORICAL] + ["__age", "__km", "__km_raw"],
-                                outputCol="__x")
+def fit_price_model(train: DataFrame, reg: float = 0.01, slots: int = 1 << 18):
+    """Fit the log-price pipeline on training rows; returns the fitted pipeline model.
+
+    Features are hashed into ``slots`` features, so the number of categories has no
+    limit and none of them passes through the driver.
+    """
+    hasher = FeatureHasher(inputCols=[f"__cat_{c}" for c in CATEGORICAL] + ["__age", "__km", "__km_raw"],
+                           outputCol="__x", numFeatures=slots)
     lr = LinearRegression(featuresCol="__x", labelCol="__label", predictionCol="__pred", regParam=reg,
-                          elasticNetParam=0.0, solver="normal")
-    return Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
+                          elasticNetParam=0.0, solver="l-bfgs")
+    return Pipeline(stages=[hasher, lr]).fit(train)
 
 
 def fair_price_model(current: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from lotwise.operators import market, staging
+from lotwise.operators import market, pricing, staging
 from lotwise.plans import jobs
 
 
@@ -81,3 +81,25 @@ def test_state_model_share_sums_to_one(spark, sf_mid):
     for col, key in (("share_of_state", "dim_state"), ("share_of_model", "dim_car_model")):
         sums = out.groupBy(key).agg(F.sum(col).alias("s")).collect()
         assert all(abs(r.s - 1) < 1e-9 for r in sums)
+
+
+def test_sample_does_not_depend_on_file_splits(spark, sf_mid):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    samples = []
+    for size in ("128m", "50k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        samples.append(sorted(map(str, jobs.stratified_review_sample(spark, sf_mid, fraction=0.1, seed=7).collect())))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert samples[0] == samples[1] != []
+
+
+def test_price_model_takes_thousands_of_variants(spark):
+    """Listings made up for the test: 6,000 variants, priced by age alone."""
+    rows = spark.range(12_000).select(
+        F.col("id").cast("string").alias("listing_id"), F.lit("Myvi").alias("dim_car_model"),
+        F.concat(F.lit("v"), F.col("id") % 6000).alias("dim_variant"), F.lit("Auto").alias("transmission"),
+        F.lit("Johor").alias("dim_state"), (2010 + F.col("id") % 13).cast("int").alias("fct_year"),
+        F.lit(50_000).alias("fct_mileage"), (20_000 * F.pow(F.lit(1.08), F.col("id") % 13)).cast("int").alias("fct_price"))
+    fair = pricing.fair_price_model(rows)
+    error = fair.filter("in_holdout").agg(F.median(F.abs(F.col("predicted_price") / F.col("fct_price") - 1))).first()[0]
+    assert fair.count() == 12_000 and error <= 0.15
