@@ -34,8 +34,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one has; those with nothing else go."""
-    cut = repeats.without_repeats(docs)
+    """Documents without passages of over 50 words that an earlier one has; those with nothing else go."""
+    cut = repeats.without_repeats(docs, over_words=50)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).filter("trim(text) != ''")
 
 

@@ -11,6 +11,7 @@ in their buckets and compared with their neighbours.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -190,21 +191,45 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
         F.collect_list(F.struct("text_hash", "position", "mask")).alias("repeats"))
 
 
-def _removed(data: np.ndarray, text_hash: int, repeats: list | None, length: int) -> np.ndarray:
-    """Which bytes of a text lie in a repeated string."""
+def _string_starts(n_bytes: int, text_hash: int, repeats: list | None, length: int) -> np.ndarray:
+    """Sorted starts of the repeated strings in a text."""
     own = [(r["position"], r["mask"]) for r in repeats if r["text_hash"] == text_hash] if repeats is not None else []
     if any(position == WHOLE for position, _ in own):
-        return np.full(len(data), len(data) >= length)
+        return np.arange(max(0, n_bytes - length + 1))
+    if not own:
+        return np.zeros(0, np.int64)
+    position, mask = np.array(own, np.int64).T
+    row, bit = np.nonzero(mask[:, None] >> np.arange(length - LEAD + 1) & 1)
+    return np.unique(position[row] + bit - (length - LEAD))
+
+
+def _removed(data: np.ndarray, text_hash: int, repeats: list | None, length: int) -> np.ndarray:
+    """Which bytes of a text lie in a repeated string."""
     change = np.zeros(len(data) + 1, np.int64)
-    if own:
-        position, mask = np.array(own, np.int64).T
-        row, bit = np.nonzero(mask[:, None] >> np.arange(length - LEAD + 1) & 1)
-        starts = np.unique(position[row] + bit - (length - LEAD))
-        change[starts] += 1
-        change[starts + length] -= 1
+    starts = _string_starts(len(data), text_hash, repeats, length)
+    change[starts] += 1
+    change[starts + length] -= 1
     return np.cumsum(change)[:-1] > 0
 
 
+def _long_passages(text: bytes, text_hash: int, repeats: list | None, length: int, over_words: int) -> np.ndarray:
+    """Which bytes lie in a passage of more than ``over_words`` whole words of which every string is repeated."""
+    removed = np.zeros(len(text), bool)
+    starts = _string_starts(len(text), text_hash, repeats, length)
+    for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(starts) else []:
+        begin, end = int(run[0]), int(run[-1]) + length
+        # A word that the passage has only a part of stays.
+        if begin and not text[begin - 1:begin].isspace():
+            begin += len(re.match(rb"\S*", text[begin:end])[0])
+        # The space before the passage keeps the words on both sides apart.
+        begin += len(re.match(rb"\s*", text[begin:end])[0])
+        if not text[end:end + 1].isspace() and end < len(text):
+            end -= len(text[begin:end]) - len(re.sub(rb"\S+\Z", b"", text[begin:end]))
+        if len(text[begin:end].split()) > over_words:
+            removed[begin:end] = True
+    return removed
+
+
 #: Stands for a null id, which counts as the smallest.
 _NO_ID = -(1 << 63)
 
@@ -244,8 +269,12 @@ def cut_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_
     return cut_rows.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
 
-def without_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with repeated strings cut out of ``text_col``; a character cut in half goes as a whole."""
+def without_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", over_words: int = 0) -> DataFrame:
+    """``docs`` with repeated strings cut out of ``text_col``; a character cut in half goes as a whole.
+
+    With ``over_words``, only repeated passages of more words than that go, so
+    common phrases stay.
+    """
 
     @F.pandas_udf("string")
     def remaining(texts: pd.Series, hashes: pd.Series, repeats: pd.Series) -> pd.Series:
@@ -253,7 +282,8 @@ def without_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", t
         for text, text_hash, own in zip(texts, hashes, repeats):
             if own is not None:
                 data = np.frombuffer(text.encode(), np.uint8)
-                text = data[~_removed(data, text_hash, own, length)].tobytes().decode("utf-8", "ignore")
+                gone = _long_passages(data.tobytes(), text_hash, own, length, over_words) if over_words else _removed(data, text_hash, own, length)
+                text = data[~gone].tobytes().decode("utf-8", "ignore")
             out.append(text)
         return pd.Series(out, dtype=object)
 
