@@ -1,9 +1,10 @@
 """Licence notices in documents.
 
-Each paragraph is classified by logistic regression on runs of one to three
-words. The classes are licence families and unknown text; their probabilities
-are calibrated on texts that the fit hasn't seen. A family counts as found when
-the paragraph also shares enough with one of its templates.
+A notice may stand among other words. So the part of a paragraph that has most
+of a template's runs of one to three words is classified by logistic regression
+on such runs. The classes are licence families and unknown text; their
+probabilities are calibrated on texts that the fit hasn't seen. A family counts
+as found when the part has enough of one of its own templates.
 """
 
 from __future__ import annotations
@@ -57,7 +58,10 @@ SAMPLE_PARAGRAPHS = 20_000
 #: Made-up variants of each template for the fit.
 VARIANTS = 60
 
-#: Least probability, and least share of word runs in common with a template.
+#: Words that may stand between those of a notice.
+EXTRA_WORDS = 3
+
+#: Least probability, and least share of a template's word runs.
 MIN_PROBABILITY, MIN_SIMILARITY = 0.5, 0.5
 
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
@@ -86,9 +90,26 @@ class LicenceModel:
         sums = np.stack([self.weights[own].sum(axis=0) / np.sqrt(max(1, len(own))) for own in found]) + self.weights[-1]
         return _softmax(sums * self.sharpness)
 
-    def similarity(self, family: str, paragraph: str) -> float:
-        own = word_runs(paragraph)
-        return max(len(own & other) / len(own | other) for other in self.templates[family])
+    def parts(self, paragraph: str, features: list[int]) -> list[tuple[str, float, str]]:
+        """``family, share, part`` for each template of which one part of the paragraph has enough."""
+        present, out, words = set(features), [], None
+        for family, templates in self.templates.items():
+            for template in templates:
+                if len(present & {self.vocabulary[run] for run in template}) < MIN_SIMILARITY * len(template):
+                    continue
+                words = words or _WORD.findall(paragraph.lower())
+                width = sum(" " not in run for run in template) + EXTRA_WORDS
+                best = (0.0, "")
+                for start in range(len(words) - 1):
+                    if f"{words[start]} {words[start + 1]}" in template:
+                        part = words[start:start + width]
+                        while part[-1] not in template:
+                            part.pop()
+                        text = " ".join(part)
+                        best = max(best, (len(word_runs(text) & template) / len(template), text), key=lambda x: x[0])
+                if best[0] >= MIN_SIMILARITY:
+                    out.append((family, *best))
+        return out
 
 
 def _softmax(values: np.ndarray) -> np.ndarray:
@@ -115,7 +136,7 @@ def fit(unknown: list[str], templates: dict[str, tuple[str, ...]], seed: int = 3
                 labels.append(label)
     # Pieces of notices by themselves don't name a family.
     alone = [" ".join(random.choice(template.split(), 3)) for own in templates.values() for template in own for _ in range(VARIANTS // 4)]
-    ordinary = [text for text in unknown if all(model.similarity(family, text) < 0.2 for family in templates)] if unknown else []
+    ordinary = [text for text in unknown if not model.parts(text, model.features(text))]
     texts += ordinary + alone
     labels += [len(classes) - 1] * (len(ordinary) + len(alone))
     found = [model.features(text) for text in texts]
@@ -147,7 +168,8 @@ def sample_paragraphs(docs: DataFrame, text_col: str, n: int) -> list[str]:
 def find_licences(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, paragraph, family, probability, similarity, notice`` for each licence notice.
 
-    ``paragraph`` counts the lines of the text from 0. Null and empty texts have
+    ``paragraph`` counts the lines of the text from 0; ``similarity`` is the share
+    of a template's word runs found. A line may name several families. Null and empty texts have
     no notices; a repeated row gives its notices again.
     """
     model = fit(sample_paragraphs(docs, text_col, SAMPLE_PARAGRAPHS), templates)
@@ -156,22 +178,21 @@ def find_licences(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPL
         known = {run for run in model.vocabulary if " " in run}
         seen_in_known = {word for run in known for word in run.split()}
         for batch in batches:
-            places, lines, found = [], [], []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            places, found = [], []
+            for row, (doc_id, text) in enumerate(zip(batch["doc_id"], batch["text"])):
                 for number, line in enumerate(text.split("\n")):
                     words = _WORD.findall(line.lower())
                     # Without two template words side by side nothing but unknown can come out.
                     if any(a in seen_in_known and f"{a} {b}" in known for a, b in zip(words, words[1:])):
-                        places.append((doc_id, number))
-                        lines.append(line)
-                        found.append(model.features(line))
-            rows = []
-            for place, line, chances in zip(places, lines, model.probabilities(found) if found else []):
-                best = int(chances.argmax())
-                if model.classes[best] != UNKNOWN and chances[best] >= MIN_PROBABILITY:
-                    similarity = model.similarity(model.classes[best], line)
-                    if similarity >= MIN_SIMILARITY:
-                        rows.append((*place, model.classes[best], float(chances[best]), similarity, line))
+                        for family, share, part in model.parts(line, model.features(line)):
+                            places.append(((row, doc_id, number, line), family, share))
+                            found.append(model.features(part))
+            best = {}
+            for (place, family, share), chances in zip(places, model.probabilities(found) if found else []):
+                chance = float(chances[model.classes.index(family)])
+                if chance == chances.max() and chance >= MIN_PROBABILITY:
+                    best[place, family] = max(best.get((place, family), (0.0, 0.0)), (share, chance))
+            rows = [(doc_id, number, family, chance, share, line) for ((_, doc_id, number, line), family), (share, chance) in best.items()]
             out = pd.DataFrame(rows, columns=["doc_id", "paragraph", "family", "probability", "similarity", "notice"])
             yield out.astype({"doc_id": "Int64"})
 
