@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.llm import content_sort, id_files, licences, neighbour_graph, packing, quality, repeats, transducer, url_filter
+from lotwise.llm.mixing import mix_sources
 from lotwise.llm.near_duplicates import near_duplicate_groups
+from lotwise.llm.ranked_search import ranked_search
 from lotwise.session import work_dir
 
 
@@ -75,3 +77,13 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its licence family."""
     return licences.find_licences(_table(spark, base_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of one and a half times the corpus."""
+    return mix_sources(_table(spark, base_dir, "documents"), weights=(5, 2, 1), percent=150, epochs=2)
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return ranked_search(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), k=10)
