@@ -93,8 +93,12 @@ def state_variants(staged: DataFrame) -> DataFrame:
 
 # Listing history ----------------------------------------------------------
 
-def listing_lifecycle(sights: DataFrame) -> DataFrame:
-    """Per listing: first and last sighting, sightings, distinct days, first, last and lowest price."""
+def timed_lifecycle(sights: DataFrame) -> DataFrame:
+    """``listing_lifecycle`` rows with ``first_priced`` and ``last_priced``.
+
+    These hold the time (negative for the last) and price ``p`` of a listing's
+    earliest and latest priced sighting; the smaller one comes first.
+    """
     priced = F.col("price_value").isNotNull()
     first_p = F.min(F.when(priced, F.struct(micros("seen").alias("t"), F.col("price_value").alias("p"))))
     last_p = F.min(F.when(priced, F.struct((-micros("seen")).alias("t"), F.col("price_value").alias("p"))))
@@ -107,10 +111,16 @@ def listing_lifecycle(sights: DataFrame) -> DataFrame:
         F.to_date(F.max("__last")).alias("last_seen"),
         F.sum("__n").cast("bigint").alias("n_sightings"),
         F.count(F.lit(1)).alias("n_days"),
-        F.min("__fp").alias("__fp"), F.min("__lp").alias("__lp"), F.min("__minp").alias("min_price"),
+        F.min("__fp").alias("first_priced"), F.min("__lp").alias("last_priced"), F.min("__minp").alias("min_price"),
     )
     return out.select("listing_id", "first_seen", "last_seen", "n_sightings", "n_days",
-                      F.col("__fp.p").alias("first_price"), F.col("__lp.p").alias("last_price"), "min_price")
+                      F.col("first_priced.p").alias("first_price"), F.col("last_priced.p").alias("last_price"), "min_price",
+                      "first_priced", "last_priced")
+
+
+def listing_lifecycle(sights: DataFrame) -> DataFrame:
+    """Per listing: first and last sighting, sightings, distinct days, first, last and lowest price."""
+    return timed_lifecycle(sights).drop("first_priced", "last_priced")
 
 
 def price_change_history(sights: DataFrame) -> DataFrame:
@@ -137,14 +147,18 @@ def daily_new_listings(sights: DataFrame) -> DataFrame:
     return rows.groupBy("day", "car_model").agg(F.count(F.lit(1)).alias("new_listings"))
 
 
+def gone_listings(lifecycle: DataFrame, current: DataFrame, end_day: dt.date, days: int = 7) -> DataFrame:
+    """Lifecycle rows of listings gone for more than ``days`` days, with ``days_listed, car_model, state``."""
+    gone = lifecycle.filter(F.datediff(F.lit(end_day), "last_seen") > days).withColumn(
+        "days_listed", F.datediff("last_seen", "first_seen") + 1)
+    return gone.join(current.select("listing_id", canonical_model("dim_car_model").alias("car_model"),
+                                    F.col("dim_state").alias("state")), "listing_id")
+
+
 def days_on_market(lifecycle: DataFrame, current: DataFrame, end_day: dt.date, days: int = 7) -> DataFrame:
     """Per model and state: listings gone for more than ``days`` days, mean and longest time listed."""
-    gone = lifecycle.filter(F.datediff(F.lit(end_day), "last_seen") > days).select(
-        "listing_id", (F.datediff("last_seen", "first_seen") + 1).alias("__days"))
-    joined = gone.join(current.select("listing_id", "dim_car_model", "dim_state"), "listing_id")
-    out = joined.groupBy(canonical_model("dim_car_model").alias("car_model"), F.col("dim_state").alias("state")).agg(
-        F.count(F.lit(1)).alias("n_gone"), F.avg("__days").alias("mean_days"), F.max("__days").cast("int").alias("max_days"))
-    return out
+    return gone_listings(lifecycle, current, end_day, days).groupBy("car_model", "state").agg(
+        F.count(F.lit(1)).alias("n_gone"), F.avg("days_listed").alias("mean_days"), F.max("days_listed").cast("int").alias("max_days"))
 
 
 def monthly_price_index(sights: DataFrame) -> DataFrame:
@@ -167,15 +181,19 @@ def weekly_state_counts(sights: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_listings"), F.sum("__n").cast("bigint").alias("n_rows"))
 
 
-def seller_mix_by_state(staged: DataFrame) -> DataFrame:
-    """Dealer, private and other sellers per state, from each listing's newest observation."""
+def newest_sellers(staged: DataFrame) -> DataFrame:
+    """``listing_id, seller, state`` of each listing's newest observation."""
     rows = staged.filter(F.col("listing_id").isNotNull())
     rank = F.struct(
         F.col("extracted_date").isNull().alias("__en"), (-micros("extracted_date")).alias("__t"),
         (-F.datediff("run_date", F.lit(dt.date(1970, 1, 1)))).alias("__r"), "seller", "state",
     )
-    newest = rows.groupBy("listing_id").agg(F.min(rank).alias("__b")).select("__b.seller", "__b.state")
-    out = newest.groupBy("state").agg(
+    return rows.groupBy("listing_id").agg(F.min(rank).alias("__b")).select("listing_id", "__b.seller", "__b.state")
+
+
+def seller_mix_by_state(staged: DataFrame) -> DataFrame:
+    """Dealer, private and other sellers per state, from each listing's newest observation."""
+    out = newest_sellers(staged).groupBy("state").agg(
         F.count_if(F.col("seller") == "AutoDealer").alias("n_dealer"),
         F.count_if(F.col("seller") == "Person").alias("n_private"),
         F.count_if(F.col("seller").isNull() | ~F.col("seller").isin("AutoDealer", "Person")).alias("n_other"),

@@ -1,4 +1,4 @@
-"""Skew-safe ordered scans: row numbers, running sums and previous values.
+"""Skew-safe ordered scans: row numbers, running sums, previous and last known values.
 
 A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to
 one task. Marketplace data has hot keys (a featured ad pinned to every page,
@@ -46,6 +46,8 @@ def ordered_scan(
     order: Sequence[Column],
     sums: Sequence[tuple[Column | str, str]] = (),
     previous: Sequence[tuple[Column | str, str]] = (),
+    carried: Sequence[tuple[str, str]] = (),
+    recent: Sequence[tuple[str, str, int]] = (),
     partitions: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums and previous-row values within ``keys`` in ``order``.
@@ -53,7 +55,10 @@ def ordered_scan(
     ``sums`` holds ``(value, output_name)`` pairs: the sum of ``value`` over
     the group's rows up to and including this one. ``previous`` holds
     ``(value, output_name)`` pairs: ``value`` of the preceding row of the
-    group, NULL for its first row. Group keys match NULL to NULL. ``order``
+    group, NULL for its first row. ``carried`` holds such pairs too: the last
+    value that wasn't NULL in earlier rows of the group. ``recent`` holds
+    ``(value, output_name, k)``: an array of the values of up to ``k`` preceding
+    rows, nearest last; these may not be NULL. Group keys match NULL to NULL. ``order``
     must be a total order for the results to be repeatable; rows tied on
     every order column get consecutive positions in arbitrary order.
     """
@@ -82,11 +87,20 @@ def ordered_scan(
         v = F.col(value) if isinstance(value, str) else value
         local[out] = F.lag(v).over(w)
         local[f"__last_{out}"] = F.last(v).over(whole)
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    for value, out in carried:
+        local[out] = F.last(value, ignorenulls=True).over(earlier)
+        local[f"__known_{out}"] = F.last(value, ignorenulls=True).over(whole)
+    for value, out, k in recent:
+        local[out] = F.collect_list(value).over(w.rowsBetween(-k, -1))
+        local[f"__upto_{out}"] = F.collect_list(value).over(w.rowsBetween(1 - k, 0))
     scanned = base.withColumns(local)
+    scanned = scanned.withColumns({f"__tail_{out}": F.last(f"__upto_{out}").over(whole) for _, out, _ in recent})
 
     # One row per (partition, group); only groups found in more than one
     # partition need a correction, and there are at most 2 * n such rows.
-    carry = [f"__tot_{out}" for _, out in sums] + [f"__last_{out}" for _, out in previous]
+    carry = ([f"__tot_{out}" for _, out in sums] + [f"__last_{out}" for _, out in previous]
+             + [f"__known_{out}" for _, out in carried] + [f"__tail_{out}" for _, out, _ in recent])
     per_part = scanned.filter(F.col(_RN) == 1).select(_PID, *keys, *carry)
     wk = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     wo = wk.orderBy(_PID)
@@ -96,6 +110,11 @@ def ordered_scan(
         fix_cols[f"__off_{out}"] = F.coalesce(F.sum(f"__tot_{out}").over(before), F.lit(0))
     for _, out in previous:
         fix_cols[f"__prev_{out}"] = F.lag(f"__last_{out}").over(wo)
+    for _, out in carried:
+        fix_cols[f"__old_{out}"] = F.last(f"__known_{out}", ignorenulls=True).over(before)
+    for _, out, k in recent:
+        # Each earlier partition of the group holds at least one of its rows.
+        fix_cols[f"__more_{out}"] = F.flatten(F.collect_list(f"__tail_{out}").over(wo.rowsBetween(-k, -1)))
     fixes = (
         per_part.withColumns(fix_cols)
         .filter(F.col("__parts") > 1)
@@ -113,8 +132,14 @@ def ordered_scan(
         out_cols[out] = F.col(out) + F.coalesce(F.col(f"__off_{out}"), F.lit(0))
     for _, out in previous:
         out_cols[out] = F.when(F.col(_RN) == 1, F.col(f"__prev_{out}")).otherwise(F.col(out))
+    for _, out in carried:
+        out_cols[out] = F.coalesce(F.col(out), F.col(f"__old_{out}"))
+    for _, out, k in recent:
+        longer = F.concat(F.col(f"__more_{out}"), F.col(out))
+        missing = (F.size(out) < k) & F.col(f"__more_{out}").isNotNull()
+        out_cols[out] = F.when(missing, F.slice(longer, F.greatest(F.size(longer) - k + 1, F.lit(1)), k)).otherwise(F.col(out))
     result = joined.withColumns(out_cols) if out_cols else joined
-    return result.select(*df.columns, *[out for _, out in sums], *[out for _, out in previous])
+    return result.select(*df.columns, *[out for _, out, *_ in [*sums, *previous, *carried, *recent]])
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str = "row_num",

@@ -86,13 +86,16 @@ def build_production(staging: DataFrame, monthly_rate: Decimal = MONTHLY_RATE, m
 
 
 def current_listings(staged: DataFrame, run_ts: dt.datetime, fallback: Column | None = None,
-                     processing: Column | None = None) -> DataFrame:
+                     processing: Column | None = None, per: tuple[str, ...] = ("listing_id",),
+                     keep: tuple[str, ...] = ()) -> DataFrame:
     """One production row per listing: its newest staged observation, keyed shape.
 
     ``staged`` holds raw rows with a state. The observation time is
     ``extracted_date``, else ``fallback`` (the run time by default); ties go
     to the newest ``run_date``, then the smallest output row.
     ``dim_processing_date`` is ``processing`` (the run time by default).
+    ``per`` names the columns that get one row each, and ``keep`` more columns
+    of that row to return.
     """
     ts = ntz_literal(run_ts)
     extracted = F.coalesce(F.col("extracted_date"), fallback if fallback is not None else ts)
@@ -109,8 +112,8 @@ def current_listings(staged: DataFrame, run_ts: dt.datetime, fallback: Column |
     })
     cols = [f.name for f in PROD_LISTINGS.fields]
     rank = [-micros("dim_extracted_date"), F.coalesce(-F.col("__run_day"), F.lit(1 << 30))]
-    out = _pick_first(rows, ["listing_id"], rank, cols)
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in PROD_LISTINGS.fields])
+    out = _pick_first(rows, list(per), rank, [*cols, *keep])
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in PROD_LISTINGS.fields], *keep)
 
 
 def upsert_current(existing: DataFrame, incoming: DataFrame, ties: str = "incoming") -> DataFrame:

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from lotwise.functions import canonical_model
 from lotwise.functions.parsing import ntz_literal, raw_spellings
-from lotwise.operators import audit, dashboard, extract, maintenance, market, pricing, production, quality, staging
+from lotwise.operators import audit, dashboard, extract, history, maintenance, market, pricing, production, quality, staging
+from lotwise.operators.comparables import comparable_listings as closest_listings
+from lotwise.operators.consolidation import consolidate_listings as best_known_fields
 from lotwise.operators.ordered import number_rows
 from lotwise.plans.daily import run_day
 from lotwise.plans.publish import append_audit
@@ -450,6 +452,40 @@ def underpriced_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return pricing.underpriced_listings(fair_price_model(spark, base_dir))
 
 
+# Listings over time ---------------------------------------------------------
+
+def listing_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each listing's attributes with the time it was valid, to rebuild the market of a past day."""
+    return history.listing_versions(_sightings(spark, base_dir))
+
+
+def comparable_listings(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` most similar listings of every current listing, to judge its asking price."""
+    return closest_listings(current_listings(spark, base_dir), k)
+
+
+def dealer_inventory_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings in stock, added and gone per week, seller type and state."""
+    return history.inventory_turnover(listing_lifecycle(spark, base_dir), market.newest_sellers(_staged(spark, base_dir)),
+                                      latest_run_date(spark, base_dir))
+
+
+def consolidate_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One best-known record per listing from detail-form and card-form rows."""
+    return best_known_fields(raw(spark, base_dir), read_table(spark, base_dir, "raw_cards"))
+
+
+def vehicle_histories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vehicle's time on the market and price change across re-postings under new listing ids."""
+    return history.vehicle_histories(market.timed_lifecycle(_sightings(spark, base_dir)), relisted_vehicle_groups(spark, base_dir))
+
+
+def listing_price_elasticity(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """How asking-price drops relate to days on market, per model and state."""
+    return history.price_elasticity(market.gone_listings(listing_lifecycle(spark, base_dir), current_listings(spark, base_dir, run_ts),
+                                                         latest_run_date(spark, base_dir)))
+
+
 # Extraction from stored pages -----------------------------------------------
 
 

@@ -1,12 +1,5 @@
 -- Listings seen for the first time per day and model.
-WITH sightings AS (
-    SELECT listing_id, model, state, run_date, extracted_date,
-           coalesce(extracted_date, CAST(run_date AS TIMESTAMP)) AS seen,
-           coalesce(CAST(extracted_date AS DATE), run_date) AS day,
-           CAST(round(TRY_CAST(trim(replace(CASE WHEN starts_with(price, 'RM ') THEN substr(price, 4) ELSE price END,
-                ',', '')) AS DECIMAL(38, 18)), 0) AS DECIMAL(18, 0)) AS p
-    FROM raw_listings WHERE state IS NOT NULL AND listing_id IS NOT NULL
-),
+WITH {{sightings}},
 f AS (SELECT listing_id, min(day) AS day FROM sightings GROUP BY listing_id),
 m AS (
     SELECT f.listing_id, f.day, min(s.model) AS model

@@ -1,8 +1,7 @@
 -- Row count of every warehouse layer.
 WITH s AS (
     SELECT *, model AS car_model, coalesce(extracted_date, TIMESTAMP '2025-07-01 01:00:00') AS processing_date,
-           CAST(round(TRY_CAST(trim(replace(CASE WHEN starts_with(price, 'RM ') THEN substr(price, 4) ELSE price END,
-                ',', '')) AS DECIMAL(38, 18)), 0) AS DECIMAL(18, 0)) AS p
+           {{price}} AS p
     FROM raw_listings
     WHERE state IS NOT NULL
 ),
@@ -31,8 +30,7 @@ r AS (
 prod AS (SELECT * FROM r WHERE rn = 1),
 s2 AS (
     SELECT *, coalesce(extracted_date, TIMESTAMP '2025-07-01 01:00:00') AS extracted,
-           CAST(round(TRY_CAST(trim(replace(CASE WHEN starts_with(price, 'RM ') THEN substr(price, 4) ELSE price END,
-                ',', '')) AS DECIMAL(38, 18)), 0) AS DECIMAL(18, 0)) AS p
+           {{price}} AS p
     FROM raw_listings
     WHERE state IS NOT NULL AND listing_id IS NOT NULL
 ),

@@ -1,18 +1,4 @@
 -- Per listing: first and last sighting, sightings, distinct days, first, last and lowest price.
-WITH sightings AS (
-    SELECT listing_id, model, state, run_date, extracted_date,
-           coalesce(extracted_date, CAST(run_date AS TIMESTAMP)) AS seen,
-           coalesce(CAST(extracted_date AS DATE), run_date) AS day,
-           CAST(round(TRY_CAST(trim(replace(CASE WHEN starts_with(price, 'RM ') THEN substr(price, 4) ELSE price END,
-                ',', '')) AS DECIMAL(38, 18)), 0) AS DECIMAL(18, 0)) AS p
-    FROM raw_listings WHERE state IS NOT NULL AND listing_id IS NOT NULL
-),
-life AS (
-    SELECT listing_id, CAST(min(seen) AS DATE) AS first_seen, CAST(max(seen) AS DATE) AS last_seen,
-           count(*) AS n_sightings, count(DISTINCT CAST(seen AS DATE)) AS n_days,
-           arg_min(p, (seen, p)) FILTER (WHERE p IS NOT NULL) AS first_price,
-           arg_max(p, (seen, -p)) FILTER (WHERE p IS NOT NULL) AS last_price,
-           min(p) AS min_price
-    FROM sightings GROUP BY listing_id
-)
+WITH {{sightings}},
+{{lifecycle}}
 SELECT * FROM life

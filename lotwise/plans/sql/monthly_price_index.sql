@@ -1,12 +1,5 @@
 -- Per model and month: listings and the mean of each listing's last price that month.
-WITH sightings AS (
-    SELECT listing_id, model, state, run_date, extracted_date,
-           coalesce(extracted_date, CAST(run_date AS TIMESTAMP)) AS seen,
-           coalesce(CAST(extracted_date AS DATE), run_date) AS day,
-           CAST(round(TRY_CAST(trim(replace(CASE WHEN starts_with(price, 'RM ') THEN substr(price, 4) ELSE price END,
-                ',', '')) AS DECIMAL(38, 18)), 0) AS DECIMAL(18, 0)) AS p
-    FROM raw_listings WHERE state IS NOT NULL AND listing_id IS NOT NULL
-),
+WITH {{sightings}},
 l AS (
     SELECT CASE WHEN model = 'myvi' THEN 'Myvi' ELSE model END AS car_model, CAST(date_trunc('month', seen) AS DATE) AS month,
            listing_id, arg_max(p, (seen, -p)) AS p

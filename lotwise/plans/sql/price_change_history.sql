@@ -1,12 +1,5 @@
 -- Every change of a listing's asking price, ordered by sighting time then price descending.
-WITH sightings AS (
-    SELECT listing_id, model, state, run_date, extracted_date,
-           coalesce(extracted_date, CAST(run_date AS TIMESTAMP)) AS seen,
-           coalesce(CAST(extracted_date AS DATE), run_date) AS day,
-           CAST(round(TRY_CAST(trim(replace(CASE WHEN starts_with(price, 'RM ') THEN substr(price, 4) ELSE price END,
-                ',', '')) AS DECIMAL(38, 18)), 0) AS DECIMAL(18, 0)) AS p
-    FROM raw_listings WHERE state IS NOT NULL AND listing_id IS NOT NULL
-),
+WITH {{sightings}},
 d AS (SELECT DISTINCT listing_id, seen, p FROM sightings WHERE p IS NOT NULL),
 l AS (SELECT *, lag(p) OVER (PARTITION BY listing_id ORDER BY seen, p DESC) AS old_price FROM d)
 SELECT listing_id, seen AS changed_at, old_price, p AS new_price, CAST(p - old_price AS DECIMAL(18, 0)) AS change

@@ -1,8 +1,7 @@
 -- Violations of every declared rule on staged rows and on the audit log.
 WITH s AS (
     SELECT *, model AS car_model,
-           CAST(round(TRY_CAST(trim(replace(CASE WHEN starts_with(price, 'RM ') THEN substr(price, 4) ELSE price END,
-                ',', '')) AS DECIMAL(38, 18)), 0) AS DECIMAL(18, 0)) AS p
+           {{price}} AS p
     FROM raw_listings WHERE state IS NOT NULL
 ),
 c AS (

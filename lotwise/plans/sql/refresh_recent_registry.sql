@@ -6,8 +6,7 @@ sink AS (
 ),
 cand AS (
     SELECT listing_id, car_model,
-           CAST(round(TRY_CAST(trim(replace(CASE WHEN starts_with(price, 'RM ') THEN substr(price, 4) ELSE price END,
-                ',', '')) AS DECIMAL(38, 18)), 0) AS DECIMAL(18, 0)) AS price,
+           {{price}} AS price,
            CAST(extracted_date AS DATE) AS day, 0 AS src, extracted_date AS t
     FROM sink WHERE listing_id IS NOT NULL
     UNION ALL

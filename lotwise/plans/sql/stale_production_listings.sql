@@ -1,12 +1,5 @@
 -- Production listings not sighted for more than 7 days before the newest run date.
-WITH sightings AS (
-    SELECT listing_id, model, state, run_date, extracted_date,
-           coalesce(extracted_date, CAST(run_date AS TIMESTAMP)) AS seen,
-           coalesce(CAST(extracted_date AS DATE), run_date) AS day,
-           CAST(round(TRY_CAST(trim(replace(CASE WHEN starts_with(price, 'RM ') THEN substr(price, 4) ELSE price END,
-                ',', '')) AS DECIMAL(38, 18)), 0) AS DECIMAL(18, 0)) AS p
-    FROM raw_listings WHERE state IS NOT NULL AND listing_id IS NOT NULL
-),
+WITH {{sightings}},
 e AS (SELECT max(run_date) AS end_day FROM raw_listings),
 l AS (SELECT listing_id, max(day) AS last_seen FROM sightings GROUP BY listing_id)
 SELECT q.listing_id, l.last_seen,

@@ -1,12 +1,5 @@
 -- Distinct listings and rows per state and Monday-started week.
-WITH sightings AS (
-    SELECT listing_id, model, state, run_date, extracted_date,
-           coalesce(extracted_date, CAST(run_date AS TIMESTAMP)) AS seen,
-           coalesce(CAST(extracted_date AS DATE), run_date) AS day,
-           CAST(round(TRY_CAST(trim(replace(CASE WHEN starts_with(price, 'RM ') THEN substr(price, 4) ELSE price END,
-                ',', '')) AS DECIMAL(38, 18)), 0) AS DECIMAL(18, 0)) AS p
-    FROM raw_listings WHERE state IS NOT NULL AND listing_id IS NOT NULL
-)
+WITH {{sightings}}
 SELECT CAST(date_trunc('week', day) AS DATE) AS week_start, state, count(DISTINCT listing_id) AS n_listings,
        count(*) AS n_rows
 FROM sightings GROUP BY 1, 2
