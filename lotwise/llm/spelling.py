@@ -24,7 +24,7 @@ from lotwise.llm.storage import stored
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 192 else 32 for c in range(256))
 
 #: Distinct words that a counting task holds before it passes them on.
-HELD_WORDS = 500_000
+HELD_WORDS = 100_000
 
 #: Letters of the words that are compared with each other in one step.
 CELL_LETTERS = 32_768
