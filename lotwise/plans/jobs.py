@@ -533,7 +533,7 @@ def card_detail_price_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_repeated_cards(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """Listings on the most index cards (featured ads), top k."""
-    return extract.top_repeated_cards(card_rows(spark, base_dir), k)
+    return extract.top_repeated_cards(extract.card_texts(read_table(spark, base_dir, "index_pages")), k)
 
 
 def page_yield(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,21 +22,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(base_dir, name))
-
-
-def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Spread CPU-heavy per-page work over at least the session's cores.
-
-    Large page tables arrive in many scan partitions and pass through
-    unchanged. A table stored as one or two row groups would otherwise be
-    parsed by one task, so it is redistributed round-robin first. Streaming
-    inputs pass through unchanged. Call it on a scan (with filters and
-    projections), not on a plan with exchanges, whose partition count is only
-    known once it runs.
-    """
-    if pages.isStreaming:
-        return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= cores:
-        return pages
-    return pages.repartition(cores)

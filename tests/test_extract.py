@@ -157,15 +157,29 @@ def test_extraction_on_stored_pages(spark, sf_mid):
     assert bad == 0
 
 
-def test_details_as_of_run_date_ignore_later_fetches(spark):
-    page = card("1")
-    later = DAY + dt.timedelta(days=2)
-    index, det = _frames(spark, [(200, page)], [(u("1"), 200, detail_html(json.dumps([vehicle("1")])))])
-    det = det.unionByName(spark.createDataFrame(
-        [(2000, u("1"), later, 200, detail_html(json.dumps([vehicle("1", color=1)])))], DETAIL_PAGES))
-    latest = extract.detail_listings(index, det, DAY.date()).first()
-    as_of = extract.detail_listings(index, det, DAY.date(), details_as_of_run_date=True).first()
-    assert latest.color is None and as_of.color == "Red"
+def test_later_fetches_change_no_earlier_day(spark):
+    days = [DAY + dt.timedelta(days=n) for n in range(4)]
+    index = spark.createDataFrame([(n, HOST, "myvi", 1, day, 200, card("1")) for n, day in enumerate(days)], INDEX_PAGES)
+    page = lambda color: detail_html(json.dumps([{**vehicle("1"), "color": color}]))
+    midnight = dt.datetime.combine(days[2].date(), dt.time())
+    fetches = [(2000, u("1"), days[1], 200, page("Red")), (2001, u("1"), days[1], 200, page("Blue")),
+               (2002, u("1"), midnight, 200, page("Green")), (2003, u("1"), days[2], 503, None)]
+    details = spark.createDataFrame(fetches, DETAIL_PAGES)
+    expected = {0: (None, "no_page"), 1: ("Blue", None), 2: ("Green", None), 3: ("Green", None)}
+    got = extract.detail_listings(index, details)
+    assert {r.page_id: (r.color, r.reject_reason) for r in got.collect()} == expected
+    for n, day in enumerate(days):
+        row = extract.detail_listings(index, details, day.date()).first()
+        assert (row.color, row.reject_reason) == expected[n]
+
+
+def test_no_html_is_shuffled(spark, sf_small):
+    from lotwise.plans import jobs
+
+    for job in (jobs.extract_daily_listings, jobs.card_detail_price_mismatch, jobs.detail_refetch_changes):
+        plan = job(spark, sf_small)._sc._jvm.PythonSQLUtils.explainString(job(spark, sf_small)._jdf.queryExecution(), "formatted")
+        shuffled = [part for part in plan.split("\n\n") if "Exchange" in part.split("\n")[0]]
+        assert shuffled and not any("html#" in part for part in shuffled)
 
 
 def test_refetch_job_equals_scan_over_all_documents(spark, odd_dir):
