@@ -69,7 +69,11 @@ def recent_dedup_backfill(sightings: DataFrame, days: int = RETENTION_DAYS) -> D
     (listing, day), so the window sees at most one row per calendar day of a
     listing however hot it is.
     """
-    per_day = sightings.groupBy("listing_id", "day").agg(F.count(F.lit(1)).alias("n_rows"))
+    return admitted_days(sightings.groupBy("listing_id", "day").agg(F.count(F.lit(1)).alias("n_rows")), days)
+
+
+def admitted_days(per_day: DataFrame, days: int = RETENTION_DAYS) -> DataFrame:
+    """The rows (one per ``listing_id`` and ``day``) without another of their listing in the ``days`` days before."""
     prev = F.lag("day").over(Window.partitionBy("listing_id").orderBy("day"))
     flagged = per_day.withColumn("__prev", prev)
     admitted = flagged.filter(F.col("__prev").isNull() | (F.datediff("day", "__prev") > days))
@@ -84,6 +88,30 @@ def listing_images(staged: DataFrame, max_url_length: int = 255) -> DataFrame:
     return pairs.withColumn("too_long", F.length("image_url") > max_url_length)
 
 
+def merge_images(previous: DataFrame, day: DataFrame) -> DataFrame:
+    """The image table (``listing_id, image_url``) after a day: its rows and the day's, each pair once."""
+    pairs = ["listing_id", "image_url"]
+    return previous.select(*pairs).unionByName(day.select(*pairs)).distinct()
+
+
+def refresh_images(previous: DataFrame, day_rows: DataFrame, prod: DataFrame) -> DataFrame:
+    """The image table after merging one day's staged rows, without listings that production lacks.
+
+    Production then holds the listings of ``prod`` and those of the day. Only
+    the day's rows are read, not the history that ``previous`` was built from.
+    """
+    held = prod.select("listing_id").unionByName(day_rows.select("listing_id")).distinct()
+    return merge_images(previous, listing_images(day_rows)).join(held, "listing_id", "left_semi")
+
+
+def compare_images(previous: DataFrame, current: DataFrame, max_url_length: int = 255) -> DataFrame:
+    """Every pair of either version with ``too_long``, ``is_new`` (only in ``current``) and ``is_gone`` (only in ``previous``)."""
+    sides = previous.select("listing_id", "image_url", F.lit(False).alias("now")).unionByName(
+        current.select("listing_id", "image_url", F.lit(True).alias("now")))
+    return sides.groupBy("listing_id", "image_url").agg(F.min("now").alias("is_new"), (~F.max("now")).alias("is_gone")).select(
+        "listing_id", "image_url", (F.length("image_url") > max_url_length).alias("too_long"), "is_new", "is_gone")
+
+
 def orphan_images(images: DataFrame, prod: DataFrame) -> DataFrame:
     """Image rows with ``has_listing``: whether the production table holds their listing."""
     keys = prod.select("listing_id").distinct().withColumn("has_listing", F.lit(True))

@@ -108,10 +108,15 @@ def current_listings(staged: DataFrame, run_ts: dt.datetime, fallback: Column |
         "dim_state": F.col("state"),
         "dim_extracted_date": extracted,
         "dim_processing_date": processing if processing is not None else ts,
-        "__run_day": F.datediff(F.col("run_date"), F.lit(dt.date(1970, 1, 1))),
     })
+    return newest_rows(rows, per, keep)
+
+
+def newest_rows(rows: DataFrame, per: tuple[str, ...] = ("listing_id",), keep: tuple[str, ...] = ()) -> DataFrame:
+    """The newest of the production rows (with their ``run_date``) for each ``per``, ranked as in ``current_listings``."""
     cols = [f.name for f in PROD_LISTINGS.fields]
-    rank = [-micros("dim_extracted_date"), F.coalesce(-F.col("__run_day"), F.lit(1 << 30))]
+    run_day = F.datediff(F.col("run_date"), F.lit(dt.date(1970, 1, 1)))
+    rank = [-micros("dim_extracted_date"), F.coalesce(-run_day, F.lit(1 << 30))]
     out = _pick_first(rows, list(per), rank, [*cols, *keep])
     return out.select(*[F.col(f.name).cast(f.dataType) for f in PROD_LISTINGS.fields], *keep)
 

@@ -26,13 +26,14 @@ def rejected_state_rows(raw: DataFrame) -> DataFrame:
     return raw.filter(F.col("state").isNull())
 
 
-def load_staging(raw: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def load_staging(raw: DataFrame, run_ts: dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
     """Detail-form raw rows in the staging shape.
 
     The first image becomes ``listing_image``, ``model`` becomes
     ``car_model`` unchanged, ``seller`` and the landing metadata are dropped,
     ``processing_date`` is the batch time and a missing ``extracted_date``
-    falls back to it. Repeated rows stay repeated.
+    falls back to it. Repeated rows stay repeated. ``keep`` names more columns
+    to return.
     """
     ts = _ts(run_ts)
     out = staged_rows(raw).withColumns({
@@ -41,7 +42,7 @@ def load_staging(raw: DataFrame, run_ts: dt.datetime) -> DataFrame:
         "processing_date": ts,
         "extracted_date": F.coalesce(F.col("extracted_date"), ts),
     })
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in STAGING.fields])
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in STAGING.fields], *keep)
 
 
 def load_cards_staging(cards: DataFrame, run_ts: dt.datetime, model: str = "myvi") -> DataFrame:
@@ -58,21 +59,25 @@ def load_cards_staging(cards: DataFrame, run_ts: dt.datetime, model: str = "myvi
 
 
 def daily_sink_rows(raw: DataFrame, run_date: dt.date, run_ts: dt.datetime) -> DataFrame:
-    """One run date's raw rows in the daily-sink shape (text columns, integer year).
+    """One run date's raw rows in the daily-sink shape (text columns, integer year)."""
+    return sink_shape(raw.filter(F.col("run_date") == F.lit(run_date)), run_ts)
+
+
+def sink_shape(raw: DataFrame, run_ts: dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Staged raw rows of any run date in the daily-sink shape; ``keep`` names more columns to return.
 
     The first image is kept as text, the year is the text rounded half up to
     an integer, and NULLs stay NULL.
     """
     ts = _ts(run_ts)
-    day = staged_rows(raw.filter(F.col("run_date") == F.lit(run_date)))
     year = F.round(F.trim(F.col("year")).try_cast("decimal(38,18)"), 0)
-    out = day.withColumns({
+    out = staged_rows(raw).withColumns({
         "car_model": F.col("model"),
         "image": first_image("image"),
         "year": F.when(F.abs(year) < F.lit(2 ** 31), year.cast("int")),
         "extracted_date": F.coalesce(F.col("extracted_date"), ts),
     })
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in DAILY_SINK.fields])
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in DAILY_SINK.fields], *keep)
 
 
 def require_batch(raw: DataFrame, run_date: dt.date) -> None:

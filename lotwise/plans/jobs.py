@@ -20,10 +20,12 @@ from lotwise.operators import audit, dashboard, extract, history, maintenance, m
 from lotwise.operators.comparables import comparable_listings as closest_listings
 from lotwise.operators.consolidation import consolidate_listings as best_known_fields
 from lotwise.operators.ordered import number_rows
-from lotwise.plans.daily import run_day
+from lotwise.plans.backfill import backfill, run_name
+from lotwise.plans.daily import land_listings, run_day
 from lotwise.plans.publish import append_audit
-from lotwise.schemas import STAGING
-from lotwise.session import work_dir
+from lotwise.plans.publish import publish_snapshot as write_snapshot
+from lotwise.schemas import SNAPSHOT, STAGING
+from lotwise.session import ensure_checkpoint_dir, work_dir
 from lotwise.sources import files
 from lotwise.sources.tables import read_table, table_path
 from lotwise.sources.warehouse import LAYERS, Warehouse
@@ -59,14 +61,29 @@ def snapshot(spark: SparkSession, base_dir: str, model: str | None = None) -> Da
 
 # Loading -----------------------------------------------------------------
 
-def load_staging(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+def _stored(spark: SparkSession, table: str, rows: DataFrame, version: str, warehouse_dir: str | None) -> DataFrame:
+    """``rows`` written as a version of a warehouse table and read back; the same version again replaces it."""
+    wh = Warehouse(spark, warehouse_dir or work_dir(spark, table))
+    wh.write_version(table, rows, version)
+    return wh.read_version(table, version)
+
+
+def staging_rows(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Landed raw rows in the staging shape."""
     return staging.load_staging(raw(spark, base_dir), run_ts)
 
 
-def publish_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The dashboard's typed serving snapshot."""
-    return snapshot(spark, base_dir)
+def load_staging(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                 warehouse_dir: str | None = None) -> DataFrame:
+    """Add the landed raw rows to the staging table as the batch of ``run_ts``; a rerun replaces that batch."""
+    return _stored(spark, "staging", staging_rows(spark, base_dir, run_ts), run_name(run_ts), warehouse_dir)
+
+
+def publish_snapshot(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Overwrite the dashboard's typed serving snapshot and return it as stored."""
+    path = (out_dir or work_dir(spark, "serving")) + "/snapshot"
+    write_snapshot(staging.staged_rows(raw(spark, base_dir)).withColumnRenamed("model", "car_model"), path)
+    return spark.read.schema(SNAPSHOT).parquet(path)
 
 
 def load_cards_staging(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
@@ -90,9 +107,16 @@ def daily_sink(spark: SparkSession, base_dir: str, run_date: dt.date | None = No
 
 
 def load_daily_sink(spark: SparkSession, base_dir: str, run_date: dt.date | None = None,
-                    run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """The daily-sink rows of one run date (the newest by default); raises when none landed."""
-    return daily_sink(spark, base_dir, run_date, run_ts)
+                    run_ts: dt.datetime = DEFAULT_RUN_TS, warehouse_dir: str | None = None) -> DataFrame:
+    """Load one run date (the newest by default) into the daily sink and record it in the audit log.
+
+    Raises when no batch of that day landed. A rerun replaces the day and its audit row.
+    """
+    run_date = run_date or latest_run_date(spark, base_dir)
+    root, version = warehouse_dir or work_dir(spark, "daily-sink"), run_date.isoformat()
+    loaded = _stored(spark, "daily_sink", daily_sink(spark, base_dir, run_date, run_ts), version, root)
+    _stored(spark, "batch_audit", audit.counted_audit(audit.batch_id(run_date), "load", loaded, run_ts), version, root)
+    return loaded
 
 
 def stage_new_listings(spark: SparkSession, base_dir: str, run_date: dt.date | None = None,
@@ -105,11 +129,17 @@ def stage_new_listings(spark: SparkSession, base_dir: str, run_date: dt.date | N
 
 # Production --------------------------------------------------------------
 
-def build_production(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+def production_rows(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Production price history with dedup, parsing and installment imputation."""
     return production.build_production(staged_with_fallback(spark, base_dir, run_ts))
 
 
+def build_production(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                     warehouse_dir: str | None = None) -> DataFrame:
+    """Write the production price history of ``run_ts`` and return it as stored; a rerun adds no rows."""
+    return _stored(spark, "production_history", production_rows(spark, base_dir, run_ts), run_name(run_ts), warehouse_dir)
+
+
 def current_listings(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """One keyed production row per listing, its newest observation."""
     return production.current_listings(staging.staged_rows(raw(spark, base_dir)), run_ts)
@@ -211,6 +241,29 @@ def orphan_images(spark: SparkSession, base_dir: str) -> DataFrame:
     return maintenance.orphan_images(images, read_table(spark, base_dir, "prod_listings"))
 
 
+def refresh_listing_images(spark: SparkSession, base_dir: str, run_date: dt.date | None = None,
+                           warehouse_dir: str | None = None) -> DataFrame:
+    """Merge one run date's images into the previous version of the image table, without listings that left production.
+
+    A warehouse without an earlier version gets one from the rows before the
+    run date. The images added and removed are counted in ``image_changes``.
+    """
+    run_date = run_date or latest_run_date(spark, base_dir)
+    wh, version = Warehouse(spark, warehouse_dir or work_dir(spark, "images")), run_date.isoformat()
+    staged = _staged(spark, base_dir)
+    earlier = wh.latest_before("listing_images", version)
+    if earlier is None:
+        earlier = (run_date - dt.timedelta(days=1)).isoformat()
+        wh.write_version("listing_images", maintenance.listing_images(staged.filter(F.col("run_date") < F.lit(run_date))), earlier)
+    previous = wh.read_version("listing_images", earlier)
+    day = staged.filter(F.col("run_date") == F.lit(run_date))
+    wh.write_version("listing_images", maintenance.refresh_images(previous, day, read_table(spark, base_dir, "prod_listings")), version)
+    compared = maintenance.compare_images(previous, wh.read_version("listing_images", version))
+    compared.agg(F.count_if("is_new").alias("added"), F.count_if("is_gone").alias("removed")).write.mode("overwrite").parquet(
+        wh.version_path("image_changes", version))
+    return compared.filter(~F.col("is_gone")).drop("is_gone")
+
+
 def image_count_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distribution of distinct images per staged listing, zero included."""
     return maintenance.image_count_stats(_staged(spark, base_dir), _images(spark, base_dir))
@@ -275,7 +328,7 @@ def layer_row_counts(spark: SparkSession, base_dir: str, run_ts: dt.datetime = D
         "raw": rows,
         "staged": staging.staged_rows(rows),
         "rejected_state": staging.rejected_state_rows(rows),
-        "production": build_production(spark, base_dir, run_ts),
+        "production": production_rows(spark, base_dir, run_ts),
         "current": current_listings(spark, base_dir, run_ts),
         "images": _images(spark, base_dir),
     }
@@ -500,11 +553,16 @@ def latest_crawl_date(spark: SparkSession, base_dir: str) -> dt.date:
     return index.filter(F.col("status") == 200).agg(F.max(F.to_date("fetched_at"))).first()[0]
 
 
-def extract_daily_listings(spark: SparkSession, base_dir: str, run_date: dt.date | None = None) -> DataFrame:
-    """One run date's stored pages to detail-form listings with reject reasons."""
+def extract_daily_listings(spark: SparkSession, base_dir: str, run_date: dt.date | None = None,
+                           out_dir: str | None = None) -> DataFrame:
+    """One run date's stored pages to detail-form listings with reject reasons, landed as that day's raw files."""
     index, detail = _pages(spark, base_dir)
     run_date = run_date or latest_crawl_date(spark, base_dir)
-    return extract.detail_listings(index, detail, run_date)
+    ensure_checkpoint_dir(spark)
+    listings = extract.detail_listings(index, detail, run_date).checkpoint()
+    root = out_dir or work_dir(spark, "extract")
+    land_listings(listings, f"{root}/raw_files", f"{root}/extract_rejects", run_date)
+    return listings
 
 
 def extraction_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -556,7 +614,7 @@ def export_listings_json(spark: SparkSession, base_dir: str, run_ts: dt.datetime
                          out_dir: str | None = None) -> DataFrame:
     """Write the staging rows as JSON records and return them as read back."""
     path = (out_dir or work_dir(spark, "export")) + "/listings_json"
-    files.write_json_records(load_staging(spark, base_dir, run_ts), path)
+    files.write_json_records(staging_rows(spark, base_dir, run_ts), path)
     return files.read_json_records(spark, path, STAGING)
 
 
@@ -626,6 +684,12 @@ def daily_run(spark: SparkSession, base_dir: str, run_date: dt.date | None = Non
                    read_table(spark, base_dir, "prod_listings"), run_date, run_ts)
 
 
+def backfill_warehouse(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                       warehouse_dir: str | None = None) -> DataFrame:
+    """Load the whole landed history into an empty warehouse; returns the production history."""
+    return backfill(Warehouse(spark, warehouse_dir or work_dir(spark, "backfill")), raw(spark, base_dir), run_ts)
+
+
 def create_warehouse_tables(spark: SparkSession, base_dir: str, warehouse_dir: str | None = None,
                             drop: bool = False, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Create the layer tables when absent, load raw and staging rows into them, report their rows.
@@ -636,7 +700,7 @@ def create_warehouse_tables(spark: SparkSession, base_dir: str, warehouse_dir: s
     wh = Warehouse(spark, warehouse_dir or work_dir(spark, "warehouse"), database=f"lotwise_{uuid.uuid4().hex[:8]}")
     names = wh.create_tables()
     wh.append_by_name("raw_listings", raw(spark, base_dir))
-    wh.append_by_name("staging", load_staging(spark, base_dir, run_ts))
+    wh.append_by_name("staging", staging_rows(spark, base_dir, run_ts))
     parts = [wh.table(n).agg(F.count(F.lit(1)).alias("n_rows")).select(
         F.lit(n).alias("table_name"), F.lit(len(LAYERS[n].fields)).alias("n_columns"), "n_rows") for n in names]
     out = parts[0]
@@ -652,5 +716,5 @@ def create_warehouse_tables(spark: SparkSession, base_dir: str, warehouse_dir: s
 def stream_recent_rule(spark: SparkSession, base_dir: str) -> DataFrame:
     """The exact 7-day recent-listings rule applied to landed raw files as a stream: admitted listing-days."""
     out, ckpt = _stream_dirs(spark, "stream-rule")
-    streams.recent_rule(spark, table_path(base_dir, "raw_listings"), out, out + "_registry", ckpt)
+    streams.recent_rule(spark, table_path(base_dir, "raw_listings"), out, ckpt)
     return streams.read_admitted(spark, out)

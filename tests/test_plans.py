@@ -12,11 +12,13 @@ from lotwise.sources import files
 PYTHON_NODES = ("MapInArrow", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
 # Jobs that read stored HTML cards need the Python parser; nothing else may run Python.
-CARD_JOBS = {"extract_daily_listings", "card_rows", "card_detail_price_mismatch", "top_repeated_cards",
-             "page_yield", "extraction_reject_summary"}
+CARD_JOBS = {"top_repeated_cards", "page_yield"}
+
+# These match cards with details in an ordered pass that is stored before the plan goes on.
+DETAIL_JOBS = {"card_rows", "card_detail_price_mismatch", "extraction_reject_summary"}
 
 PLAIN_JOBS = [
-    "load_staging", "publish_snapshot", "build_production", "current_listings", "regional_price_gap",
+    "staging_rows", "snapshot", "production_rows", "current_listings", "regional_price_gap",
     "regional_price_gap_all_models", "price_band_heatmap", "price_band_heatmap_all_models", "listing_lifecycle",
     "weekly_state_counts", "seller_mix_by_state", "quality_report", "batch_audit_latest", "batch_run_health",
     "late_rows_report", "repeated_rows_report", "monthly_price_index", "orphan_images", "image_count_stats",
@@ -53,6 +55,12 @@ def test_card_jobs_use_arrow_batches(spark, sf_small, name):
     assert "MapInArrow" in plan and "BatchEvalPython" not in plan
 
 
+@pytest.mark.parametrize("name", sorted(DETAIL_JOBS))
+def test_details_are_read_without_python(spark, sf_small, name):
+    plan = _plan(getattr(jobs, name)(spark, sf_small))
+    assert "ExistingRDD" in plan and not any(node in plan for node in PYTHON_NODES)
+
+
 def test_scans_prune_columns_and_push_filters(spark, sf_small):
     plan = _plan(jobs.regional_price_gap(spark, sf_small))
     assert "PushedFilters: [IsNotNull(state), In(model, [Myvi,myvi])" in plan

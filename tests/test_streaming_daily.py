@@ -129,41 +129,16 @@ def test_stream_dedup_restart_adds_nothing(spark, scratch, odd_dir):
     assert spark.read.parquet(out).count() == first
 
 
-def _keyed_table(spark, root):
-    from lotwise.streaming.keyed import KeyedBucketTable
+@pytest.mark.parametrize("files_at_once", [1, 3])
+def test_equal_times_in_different_batches_keep_the_newer_run_date(spark, scratch, files_at_once):
+    from tests.test_history import DAY, raw
 
-    def replace(prev, updates):
-        return updates if prev is None else prev.join(updates.select("k"), "k", "left_anti").unionByName(updates)
-
-    schema = "k string, v long"
-    table = KeyedBucketTable(spark, root, spark.createDataFrame([], schema).schema, ["k"], buckets=8)
-    return table, lambda rows: table.merge(spark.createDataFrame(rows, schema), replace)
-
-
-def test_keyed_bucket_table_replay_and_untouched_buckets(spark, scratch):
-    table, merge = _keyed_table(spark, f"{scratch}/kv")
-    assert table.read().count() == 0
-    merge([(f"k{i}", i) for i in range(40)])
-    before = table._commits()[1]
-    touched = merge([("k3", 300), ("new", 1)])
-    merge([("k3", 300), ("new", 1)])
-    rows = {r.k: r.v for r in table.read().collect()}
-    assert len(rows) == 41 and rows["k3"] == 300 and rows["new"] == 1 and rows["k4"] == 4
-    after = table._commits()[1]
-    assert 1 <= touched <= 2 and sum(after[b] != before[b] for b in before) <= touched
-
-
-def test_keyed_bucket_table_survives_a_merge_stopped_before_its_commit(spark, scratch):
-    import os
-
-    table, merge = _keyed_table(spark, f"{scratch}/kv")
-    merge([(f"k{i}", i) for i in range(20)])
-    merge([("k3", 300)])
-    # As if the second merge had stopped while it wrote its list.
-    os.remove(f"{scratch}/kv/commits/2/_SUCCESS")
-    assert {r.k: r.v for r in table.read().collect()} == {f"k{i}": i for i in range(20)}
-    merge([("k3", 300)])
-    assert {r.k: r.v for r in table.read().collect()} == {f"k{i}": 300 if i == 3 else i for i in range(20)}
+    rows = raw(spark, [{"at": 5, "price": "9", "run_date": DAY + dt.timedelta(days=1)}, {"at": 5, "price": "7"},
+                       {"at": 2, "price": "1", "run_date": DAY + dt.timedelta(days=2)}])
+    for n, row in enumerate(rows.select("price").collect()):
+        rows.filter(F.col("price") == row.price).coalesce(1).write.parquet(f"{scratch}/land/part={n}")
+    streams.upsert_current(spark, f"{scratch}/land", f"{scratch}/now", f"{scratch}/ck", max_files_per_trigger=files_at_once)
+    assert [r.fct_price for r in streams.current_result(spark, f"{scratch}/now").collect()] == [9]
 
 
 @pytest.mark.parametrize("n_files", [1, 4])
@@ -212,12 +187,12 @@ def test_exact_recent_rule_stream_equals_backfill(spark, scratch, sf_small):
     days = sorted(r.d for r in rows.select(F.col("__day").alias("d")).distinct().collect())[:40]
     for d in days:
         rows.filter(F.col("__day") == F.lit(d)).drop("__day").coalesce(1).write.parquet(f"{scratch}/land/d={d}")
-    streams.recent_rule(spark, f"{scratch}/land", f"{scratch}/adm", f"{scratch}/reg", f"{scratch}/ck",
+    streams.recent_rule(spark, f"{scratch}/land", f"{scratch}/adm", f"{scratch}/ck",
                         max_files_per_trigger=3)
     got = streams.read_admitted(spark, f"{scratch}/adm")
     subset = rows.filter(F.col("__day").isin(days)).drop("__day")
     ref = maintenance.recent_dedup_backfill(market.sightings(subset))
     assert got.exceptAll(ref).count() == 0 and ref.exceptAll(got).count() == 0
-    streams.recent_rule(spark, f"{scratch}/land", f"{scratch}/adm", f"{scratch}/reg", f"{scratch}/ck",
+    streams.recent_rule(spark, f"{scratch}/land", f"{scratch}/adm", f"{scratch}/ck",
                         max_files_per_trigger=3)
     assert streams.read_admitted(spark, f"{scratch}/adm").count() == ref.count()
