@@ -695,7 +695,7 @@ def create_warehouse_tables(spark: SparkSession, base_dir: str, warehouse_dir: s
     """Create the layer tables when absent, load raw and staging rows into them, report their rows.
 
     With ``drop`` the tables are dropped from the catalog afterwards (their
-    files stay).
+    files stay), as they are without a ``warehouse_dir`` to keep them in.
     """
     wh = Warehouse(spark, warehouse_dir or work_dir(spark, "warehouse"), database=f"lotwise_{uuid.uuid4().hex[:8]}")
     names = wh.create_tables()
@@ -708,8 +708,8 @@ def create_warehouse_tables(spark: SparkSession, base_dir: str, warehouse_dir: s
         out = out.unionByName(p)
     # Materialised before the tables may be dropped.
     result = out.checkpoint(eager=True)
-    if drop:
-        wh.drop_tables(names)
+    if drop or warehouse_dir is None:
+        wh.drop_database()
     return result
 
 

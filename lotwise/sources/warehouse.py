@@ -51,9 +51,11 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'")
         created = []
         for name in names or list(LAYERS):
+            written = self.versions(name)
+            location = self.version_path(name, written[-1]) if written else self.path(name)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({_ddl(LAYERS[name])}) "
-                f"USING parquet LOCATION '{self.path(name)}'"
+                f"USING parquet LOCATION '{location}'"
             )
             created.append(name)
         return created
@@ -63,6 +65,11 @@ class Warehouse:
         for name in names or list(LAYERS):
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
+    def drop_database(self) -> None:
+        """Take the database with all its tables out of the catalog; the tables' files stay where they are."""
+        self.drop_tables()
+        self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}`")
+
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
@@ -81,10 +88,17 @@ class Warehouse:
         return f"{self.path(name)}/version={version}"
 
     def write_version(self, name: str, rows: DataFrame, version: str) -> str:
-        """Write ``rows`` as a version of a table; rewriting the same version replaces it."""
+        """Write ``rows`` as a version of a table; rewriting the same version replaces it.
+
+        A catalog table of that name then shows the newest version.
+        """
         path = self.version_path(name, version)
         cols = [f.name for f in LAYERS[name].fields]
         rows.select(*cols).write.mode("overwrite").parquet(path)
+        if self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            newest = self.version_path(name, self.versions(name)[-1])
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{newest}'")
+            self.spark.catalog.refreshTable(f"{self.database}.{name}")
         return path
 
     def versions(self, name: str) -> list[str]:

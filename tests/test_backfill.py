@@ -120,3 +120,15 @@ def test_load_steps_store_what_they_return(spark, scratch, sf_small):
     assert count("production_history") == built.count()
     log = spark.read.parquet(f"{scratch}/batch_audit").collect()
     assert [(r.job_name, r.status, r.row_count) for r in log] == [("load", "Success", sink.count())]
+
+
+def test_a_catalog_table_shows_its_newest_version_only(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh", database="lotwise_test_versions")
+    rows = lambda *ids: spark.createDataFrame([(i, "image") for i in ids], "listing_id string, image_url string")
+    wh.write_version("listing_images", rows("a"), "2025-01-01")
+    wh.create_tables(["listing_images"])
+    assert [r[0] for r in wh.table("listing_images").collect()] == ["a"]
+    wh.write_version("listing_images", rows("b", "c"), "2025-01-02")
+    assert sorted(r[0] for r in wh.table("listing_images").collect()) == ["b", "c"]
+    wh.drop_database()
+    assert not spark.catalog.databaseExists("lotwise_test_versions") and wh.versions("listing_images") == ["2025-01-01", "2025-01-02"]
