@@ -23,10 +23,10 @@ from lotwise.llm.encoding import library_encoder, read_file
 
 @dataclass(frozen=True)
 class Limits:
-    """Room of one sequence."""
+    """Room of one sequence; by default its segments are only limited by its tokens."""
 
     tokens: int = 4096
-    segments: int = 256
+    segments: int = 4096
     loss_tokens: int = 4096
 
 
