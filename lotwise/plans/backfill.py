@@ -40,17 +40,20 @@ def backfill(wh: Warehouse, raw: DataFrame, run_ts: dt.datetime,
     """
     run = run_name(run_ts)
 
-    def step(name: str, rows: DataFrame, by_date: bool = True) -> DataFrame:
+    def step(name: str, rows: DataFrame, by_date: bool = False) -> DataFrame:
         path = wh.version_path(name, run)
         if run not in wh.versions(name):
-            writer = rows.write.mode("overwrite")
-            (writer.partitionBy("run_date") if by_date else writer).parquet(path)
+            if by_date:
+                # Few files for small days, several tasks for large ones.
+                rows.hint("rebalance", F.col("run_date")).write.mode("overwrite").partitionBy("run_date").parquet(path)
+            else:
+                rows.write.mode("overwrite").parquet(path)
         after_step(name)
         return wh.spark.read.schema(rows.schema).parquet(path)
 
     seen = raw.withColumn("extracted_date", market.seen_time(raw))
     staged = staging.staged_rows(seen).withColumns({"car_model": F.col("model"), "day": F.to_date("extracted_date")})
-    sink = step("daily_sink", staging.sink_shape(seen, run_ts, keep=("run_date",)))
+    sink = step("daily_sink", staging.sink_shape(seen, run_ts, keep=("run_date",)), by_date=True)
     clean, rejects = quality.split_rejects(staged)
     step("quarantine", rejects.drop("day"))
 
@@ -59,12 +62,12 @@ def backfill(wh: Warehouse, raw: DataFrame, run_ts: dt.datetime,
     observed = loaded.withColumns({"model": F.col("car_model"), "day": F.to_date("extracted_date")})
     history = step("production_history", production.current_listings(observed, run_ts, per=("listing_id", "day"), keep=("run_date",)))
 
-    step("listing_images", maintenance.listing_images(staged).select("listing_id", "image_url"), by_date=False)
+    step("listing_images", maintenance.listing_images(staged).select("listing_id", "image_url"))
     # One aggregated row.
     last = sink.agg(F.max("run_date")).first()[0] or run_ts.date()
     nothing = wh.spark.createDataFrame([], RECENT_LISTINGS)
-    step("recent_listings", maintenance.refresh_registry(nothing, sink, last), by_date=False)
-    step("snapshot", dashboard.publish_snapshot(loaded), by_date=False)
+    step("recent_listings", maintenance.refresh_registry(nothing, sink, last))
+    step("snapshot", dashboard.publish_snapshot(loaded))
 
     tables = dict(zip(JOB_ORDER, (raw, sink, loaded, history)))
     rows = reduce(DataFrame.unionByName, [df.select("run_date", F.lit(job).alias("job")) for job, df in tables.items()])
@@ -73,5 +76,5 @@ def backfill(wh: Warehouse, raw: DataFrame, run_ts: dt.datetime,
     audit = counts.select(batch.alias("batch_id"), F.inline(F.array(*[
         F.struct(F.lit(job).alias("job_name"), ntz_literal(run_ts).alias("processed_time"), F.lit("Success").alias("status"),
                  F.col(job).cast("decimal(18,0)").alias("row_count")) for job in JOB_ORDER])))
-    step("batch_audit", audit.select(*BATCH_AUDIT.fieldNames()), by_date=False)
+    step("batch_audit", audit.select(*BATCH_AUDIT.fieldNames()))
     return history.select(*PROD_LISTINGS.fieldNames())
