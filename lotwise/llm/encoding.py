@@ -1,75 +1,92 @@
-"""Token ids of whole texts, computed once for each distinct word.
+"""Token ids of whole texts, computed once for each distinct piece.
 
-The tokenizers used here never join text across a space that stands before a
-non-space character. A text can therefore be cut there, and the ids of a word
-are looked up when the word was seen before. Ids are little-endian unsigned
-32-bit integers in ``bytes``.
+The tokenizers used here cut a text before its last white space ahead of a
+word, and between a letter and a sign or digit after it. Texts are cut at these
+places, and the ids of a piece are looked up when it was seen before. Ids are
+little-endian unsigned 32-bit integers in ``bytes``.
 """
 
 from __future__ import annotations
 
-import json
+import re
 import struct
 from collections.abc import Callable, Sequence
 
-#: Words remembered by one task; the memory starts anew beyond it, which changes no result.
-REMEMBERED_WORDS = 500_000
+#: Pieces remembered by one task; the memory starts anew beyond it, which changes no result.
+REMEMBERED_PIECES = 500_000
 
-#: Marks that often follow a word.
-CLOSING_MARKS = ".,;:!?"
+#: Characters of the longest piece that is remembered.
+REMEMBERED_LENGTH = 64
+
+#: Letters up to U+00FF. They have no parts that Unicode normalisation would change.
+LETTERS = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+
+#: A word of such letters, another run without white space, or white space that no word takes.
+PIECE = re.compile(rf"[\t-\r ]?[{LETTERS}]++(?![^\x00-\xff])|[\t-\r ]?[^\t-\r ]+|[\t-\r ]+(?=[\t-\r ][^\t-\r ])|[\t-\r ]+")
+
+PLAIN_WORD = re.compile(rf" ?[{LETTERS}]+")
+
+#: White space beyond ASCII, and separators that only some libraries count as such.
+OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class WordMemo(dict):
-    """Ids of ``" " + word`` by word; None where a word starts with white space."""
+class PieceMemo(dict):
+    """Ids by piece of text; None for a piece with unusual white space, whose text must be encoded in one go."""
 
-    def __init__(self, encode: Callable[[str], Sequence[int]], limit: int = REMEMBERED_WORDS, lower_case: bool = False) -> None:
-        """``lower_case`` says that ``encode`` gives capital letters the ids of small ones."""
+    def __init__(self, encode: Callable[[str], Sequence[int]], encode_word: Callable[[str], Sequence[int]],
+                 limit: int = REMEMBERED_PIECES) -> None:
+        """``encode`` takes any text, ``encode_word`` only letters up to U+00FF with or without a space before them."""
         super().__init__()
         self.encode = encode
+        self.encode_word = encode_word
         self.limit = limit
-        self.lower_case = lower_case
-        self.marks = {mark: pack_ids(encode(mark)) for mark in CLOSING_MARKS}
-
-    def __missing__(self, word: str) -> bytes | None:
-        if len(self) >= self.limit:
-            self.clear()
-        if not word or word[0].isspace():
-            ids = None
-        elif word[-1] in CLOSING_MARKS and word[-2:-1].isascii() and word[-2:-1].isalpha():
-            # No tokenizer joins a letter with a mark after it, so the word by itself serves both.
-            return self[word[:-1]] + self.marks[word[-1]]
-        elif self.lower_case and word.isascii() and not word.islower() and word != (lowered := word.lower()):
-            ids = self[lowered]
+
+    def __missing__(self, piece: str) -> bytes | None:
+        if PLAIN_WORD.fullmatch(piece):
+            ids = pack_ids(self.encode_word(piece))
+        elif OTHER_SPACE.search(piece):
+            return None
+        elif piece[0] in "\t\n\v\f\r" and not piece[1:2].isspace() and len(piece) > 1:
+            # Only a space is joined with the word after it.
+            return self[piece[0]] + self[piece[1:]]
         else:
-            ids = pack_ids(self.encode(" " + word))
-        self[word] = ids
+            ids = pack_ids(self.encode(piece))
+        if len(piece) <= REMEMBERED_LENGTH:
+            if len(self) >= self.limit:
+                self.clear()
+            self[piece] = ids
         return ids
 
     def encode_text(self, text: str) -> bytes:
-        """Ids of a whole text. Texts with longer runs of white space are encoded in one go."""
-        first, *words = text.split(" ")
-        ids = [self[word] for word in words]
-        if None in ids:
-            return pack_ids(self.encode(text))
-        return b"".join([pack_ids(self.encode(first)) if first else b"", *ids])
+        """Ids of a whole text."""
+        ids = [self[piece] for piece in PIECE.findall(text)]
+        return pack_ids(self.encode(text)) if None in ids else b"".join(ids)
 
 
-def library_encoder(tokenizer_json: str) -> WordMemo:
+def library_encoder(tokenizer_json: str) -> PieceMemo:
     """Encoder for the contents of a ``tokenizers`` JSON file.
 
     No special tokens are added, and their strings in a text are ordinary text.
+    Plain words go straight to the file's model, in the alphabet that its
+    earlier steps give them letter by letter.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
-    normalizer = json.loads(tokenizer_json).get("normalizer") or {}
-    lower_case = any(step["type"] == "Lowercase" for step in normalizer.get("normalizers", [normalizer]) if step)
-    return WordMemo(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, lower_case=lower_case)
+    model, normalizer, splitter = tokenizer.model, tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def prepared(text: str) -> str:
+        return splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)[0][0]
+
+    alphabet = {ord(letter): prepared(letter) for letter in map(chr, range(256)) if PLAIN_WORD.fullmatch(letter)}
+    alphabet[ord(" ")] = prepared(" a").removesuffix(prepared("a"))
+    return PieceMemo(lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
+                     lambda word: [token.id for token in model.tokenize(word.translate(alphabet))])
 
 
 def read_file(path: str) -> str:

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.encoding import WordMemo, read_file
+from lotwise.llm.encoding import PieceMemo, read_file
 
 #: How a text is cut into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -142,18 +142,16 @@ class Transducer:
         return ids + [self.ranks[token] for token in self.keys[state][2][-1][1]]
 
 
-def text_encoder(ranks: dict[bytes, int]) -> WordMemo:
+def text_encoder(ranks: dict[bytes, int]) -> PieceMemo:
     """Encoder of whole texts, each piece of ``SPLIT_PATTERN`` by itself."""
     import regex
 
     machine, pieces = Transducer(ranks), regex.compile(SPLIT_PATTERN)
 
     def encode(text: str) -> list[int]:
-        if text[1:].isalpha() and text[0] == " ":  # one piece, the usual case
-            return machine.encode(text.encode())
         return [i for piece in pieces.findall(text) for i in machine.encode(piece.encode())]
 
-    return WordMemo(encode)
+    return PieceMemo(encode, lambda word: machine.encode(word.encode()))
 
 
 class StreamDecoder:
