@@ -1,9 +1,9 @@
 """Exact duplicates by sorting texts, with DataFrame functions only.
 
-Sampled splitters deal the normalised texts out by range, each task sorts its
-range, and one pass compares neighbours in full. A text that fills much of the
-corpus is spread over many ranges by a salt; its few partial results meet by
-digest afterwards.
+Sampled splitters deal the normalised texts out by range of their beginning and
+hash, so equal ones stay together. Each task sorts its range, and one pass
+compares neighbours in full. A text that fills much of the corpus is spread
+over many ranges by a salt; its few partial results meet by digest afterwards.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 #: White space that doesn't count when texts are compared.
 IGNORED = " \t\n\x0b\f\r"
 
+#: Characters of a text by which it is dealt out.
+LEADING_CHARS = 16
+
 #: Ranges that one text can be spread over.
 SALTS = 64
 
@@ -34,8 +37,11 @@ def text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = docs.select(
         normalised(F.col(text_col)).alias("content"), F.pmod(F.xxhash64(id_col), F.lit(SALTS)).alias("salt"),
         F.struct((-F.length(F.coalesce(text_col, F.lit("")))).alias("chars"), F.col(id_col).cast("long").alias("id")).alias("best"))
-    ranges = rows.repartitionByRange("content", "salt").sortWithinPartitions("content", "salt")
-    parts = ranges.groupBy("content", "salt").agg(F.min("best").alias("best"), F.count(F.lit(1)).alias("n"))
+    # Splitters are sampled on the driver, so they hold the beginning and a hash instead of whole texts.
+    order = ["beginning", "hash", "salt", "content"]
+    keyed = rows.withColumns({"beginning": F.substring("content", 1, LEADING_CHARS), "hash": F.xxhash64("content")})
+    ranges = keyed.repartitionByRange(*order[:3]).sortWithinPartitions(*order)
+    parts = ranges.groupBy(*order).agg(F.min("best").alias("best"), F.count(F.lit(1)).alias("n"))
     merged = parts.select(F.sha2("content", 256).alias("text_sha256"), "best", "n").groupBy("text_sha256").agg(
         F.min("best").alias("best"), F.sum("n").alias("group_size"))
     return merged.select("text_sha256", F.col("best.id").alias("keep_id"), (-F.col("best.chars")).alias("keep_chars"), "group_size")
