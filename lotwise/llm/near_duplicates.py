@@ -20,7 +20,7 @@ from lotwise.llm.shingles import WordHashes, link_sets, shingle_set, signatures,
 from lotwise.llm.storage import stored
 
 #: Shingles that one comparing task holds of each side.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 
 
 def _key(own: np.ndarray) -> int:
@@ -29,25 +29,47 @@ def _key(own: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(own.tobytes())).astype(np.int64))
 
 
+def _meet(join_keys: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each set, the keys that no set before it has, and the positions of sets that had the others first."""
+    owner = np.repeat(np.arange(len(join_keys)), [len(keys) for keys in join_keys])
+    values, first_at, which = np.unique(np.concatenate(join_keys), return_index=True, return_inverse=True)
+    holder = owner[first_at]
+    pairs = np.unique(np.stack([owner, holder[which]], axis=1)[owner != holder[which]], axis=0)
+    order = np.argsort(holder, kind="stable")
+    cuts = np.arange(1, len(join_keys))
+    return (np.split(values[order], np.searchsorted(holder[order], cuts)),
+            np.split(pairs[:, 1], np.searchsorted(pairs[:, 0], cuts)))
+
+
 def _sets_and_keys(texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """A row per document (``set_key, n_shingles``) and, once for each set in a task, a row with its join keys."""
+    """A row per document with the key and size of its set and, once for each set in a task, its join keys.
+
+    Sets of a batch that share a join key are linked at once (``met``), and only
+    the first keeps the key, so a key that many sets have stays small.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, seen, bands = WordHashes(), set(), size_bands(1, percent)
+        hashes, seen, bands, none = WordHashes(), set(), size_bands(1, percent), np.zeros(0, np.int64)
         for batch in batches:
-            rows = []
+            rows, join_keys = [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 own = shingle_set(text, n, hashes)
-                key, join_keys = _key(own), None
+                key, keys = _key(own), none
                 if len(own) and key not in seen:
                     seen.add(key)
                     if len(own) >= bands[-2 if len(bands) > 1 else -1]:
                         bands = size_bands(len(own) * 100 // percent + 1, percent)
-                    join_keys = signatures(own, percent, bands).astype(np.int64)
-                rows.append((doc_id, key, len(own), join_keys))
-            yield pd.DataFrame(rows, columns=["doc_id", "set_key", "n_shingles", "join_keys"]).astype({"doc_id": "Int64"})
+                    keys = signatures(own, percent, bands).astype(np.int64)
+                rows.append((doc_id, key, len(own)))
+                join_keys.append(keys)
+            if rows:
+                out = pd.DataFrame(rows, columns=["doc_id", "set_key", "n_shingles"]).astype({"doc_id": "Int64"})
+                out["join_keys"], met = _meet(join_keys)
+                set_keys = out["set_key"].to_numpy()
+                out["met"] = [set_keys[others] for others in met]
+                yield out
 
-    return texts.mapInPandas(run, "doc_id long, set_key long, n_shingles long, join_keys array<long>")
+    return texts.mapInPandas(run, "doc_id long, set_key long, n_shingles long, join_keys array<long>, met array<long>")
 
 
 def _links(texts: DataFrame, groups: list[str], n: int, percent: int) -> DataFrame:
@@ -104,14 +126,15 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, block_
     sets = stored(_sets_and_keys(texts, n, percent), "shingle-sets")
     rows = sets.select("doc_id", "set_key", "n_shingles")
     keys = sets.select("set_key", F.explode("join_keys").alias("join_key"))
-    met = keys.select("set_key", F.min("set_key").over(Window.partitionBy("join_key")).alias("first"))
-    clusters = connected_components(met.select(F.col("set_key").alias("a"), F.col("first").alias("b")))
+    met = keys.select(F.col("set_key").alias("a"), F.min("set_key").over(Window.partitionBy("join_key")).alias("b"))
+    clusters = connected_components(met.unionByName(sets.select(F.col("set_key").alias("a"), F.explode("met").alias("b"))))
     cluster_of = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
     members = rows.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")).join(
         cluster_of.select(F.col("node").alias("set_key"), F.col("root").alias("cluster")), "set_key")
     blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
     chosen = stored(members.join(blocks, "cluster"), "clusters")
-    with_text = chosen.join(texts.withColumnRenamed("doc_id", "own_id"), F.col("doc_id").eqNullSafe(F.col("own_id"))).drop("own_id")
+    # The members grow with the corpus, so they are never broadcast, however few they seem.
+    with_text = chosen.hint("merge").join(texts.withColumnRenamed("doc_id", "own_id"), F.col("doc_id").eqNullSafe(F.col("own_id"))).drop("own_id")
     edges = stored(_links(with_text.filter("blocks = 1"), ["cluster"], n, percent), "links")
     if chosen.filter("blocks > 1").limit(1).count():
         edges = edges.unionByName(_block_links(stored(with_text.filter("blocks > 1"), "large-clusters"), n, percent))
