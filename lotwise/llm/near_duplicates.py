@@ -134,10 +134,10 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, block_
     blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
     chosen = stored(members.join(blocks, "cluster"), "clusters")
     # The members grow with the corpus, so they are never broadcast, however few they seem.
-    with_text = chosen.hint("merge").join(texts.withColumnRenamed("doc_id", "own_id"), F.col("doc_id").eqNullSafe(F.col("own_id"))).drop("own_id")
+    with_text = stored(chosen.hint("merge").join(texts.withColumnRenamed("doc_id", "own_id"), F.col("doc_id").eqNullSafe(F.col("own_id"))).drop("own_id"), "cluster-texts")
     edges = stored(_links(with_text.filter("blocks = 1"), ["cluster"], n, percent), "links")
     if chosen.filter("blocks > 1").limit(1).count():
-        edges = edges.unionByName(_block_links(stored(with_text.filter("blocks > 1"), "large-clusters"), n, percent))
+        edges = edges.unionByName(_block_links(with_text.filter("blocks > 1"), n, percent))
     roots = connected_components(edges).withColumnRenamed("node", "set_key")
     placed = rows.filter("n_shingles > 0").join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     names = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))

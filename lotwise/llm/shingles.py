@@ -20,12 +20,16 @@ def scramble(values: np.ndarray) -> np.ndarray:
 class WordHashes(dict):
     """64-bit hash of each word, remembered up to a bound."""
 
-    def __missing__(self, word: bytes) -> int:
-        import xxhash
+    def __init__(self) -> None:
+        from xxhash import xxh3_64_intdigest
+
+        super().__init__()
+        self.digest = xxh3_64_intdigest
 
+    def __missing__(self, word: bytes) -> int:
         if len(self) >= 100_000:
             self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        self[word] = value = self.digest(word)
         return value
 
 
