@@ -20,7 +20,10 @@ from lotwise.llm.shingles import WordHashes, link_sets, shingle_set, signatures,
 from lotwise.llm.storage import stored
 
 #: Shingles that one comparing task holds of each side.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 2_000_000
+
+#: Documents whose join keys a task compares at once.
+MEETING_ROWS = 1_000
 
 
 def _key(own: np.ndarray) -> int:
@@ -44,15 +47,15 @@ def _meet(join_keys: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarra
 def _sets_and_keys(texts: DataFrame, n: int, percent: int) -> DataFrame:
     """A row per document with the key and size of its set and, once for each set in a task, its join keys.
 
-    Sets of a batch that share a join key are linked at once (``met``), and only
+    Sets of ``MEETING_ROWS`` documents that share a join key are linked at once (``met``), and only
     the first keeps the key, so a key that many sets have stays small.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, seen, bands, none = WordHashes(), set(), size_bands(1, percent), np.zeros(0, np.int64)
-        for batch in batches:
+        for part in (batch.iloc[at:at + MEETING_ROWS] for batch in batches for at in range(0, len(batch), MEETING_ROWS)):
             rows, join_keys = [], []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text in zip(part["doc_id"], part["text"]):
                 own = shingle_set(text, n, hashes)
                 key, keys = _key(own), none
                 if len(own) and key not in seen:
@@ -62,12 +65,11 @@ def _sets_and_keys(texts: DataFrame, n: int, percent: int) -> DataFrame:
                     keys = signatures(own, percent, bands).astype(np.int64)
                 rows.append((doc_id, key, len(own)))
                 join_keys.append(keys)
-            if rows:
-                out = pd.DataFrame(rows, columns=["doc_id", "set_key", "n_shingles"]).astype({"doc_id": "Int64"})
-                out["join_keys"], met = _meet(join_keys)
-                set_keys = out["set_key"].to_numpy()
-                out["met"] = [set_keys[others] for others in met]
-                yield out
+            out = pd.DataFrame(rows, columns=["doc_id", "set_key", "n_shingles"]).astype({"doc_id": "Int64"})
+            out["join_keys"], met = _meet(join_keys)
+            set_keys = out["set_key"].to_numpy()
+            out["met"] = [set_keys[others] for others in met]
+            yield out
 
     return texts.mapInPandas(run, "doc_id long, set_key long, n_shingles long, join_keys array<long>, met array<long>")
 
