@@ -159,9 +159,14 @@ def fit(unknown: list[str], templates: dict[str, tuple[str, ...]], seed: int = 3
 
 
 def sample_paragraphs(docs: DataFrame, text_col: str, n: int) -> list[str]:
-    """Up to ``n`` paragraphs of the documents whose texts have the smallest hashes."""
-    first = docs.filter(F.col(text_col).isNotNull()).select(F.xxhash64(text_col).alias("order"), F.substr(text_col, F.lit(1), F.lit(2000)).alias("text"))
-    texts = [row["text"] for row in first.orderBy("order", "text").limit(n // 10).collect()]
+    """Up to ``n`` paragraphs of the distinct texts with the smallest hashes.
+
+    The hashes are found first, so tasks send only the texts that are chosen.
+    """
+    rows = docs.filter(F.col(text_col).isNotNull()).select(F.xxhash64(text_col).alias("order"), F.substr(text_col, F.lit(1), F.lit(2000)).alias("text"))
+    last = rows.select("order").distinct().orderBy("order").limit(n // 10).agg(F.max("order")).first()[0]
+    chosen = rows.filter(F.col("order") <= F.lit(last)).groupBy("order").agg(F.min("text").alias("text"))
+    texts = [row["text"] for row in chosen.orderBy("order").collect()]
     return [line for text in texts for line in text.split("\n") if line.strip()][:n]
 
 
