@@ -55,37 +55,49 @@ def size_bands(largest: int, percent: int) -> list[int]:
 
 
 @lru_cache(maxsize=4096)
-def _deal(smallest: int, largest: int, percent: int) -> tuple[int, int]:
-    """Into how many parts sets of these sizes are dealt, and how many may stay empty."""
+def _parts(smallest: int, largest: int, percent: int) -> int:
+    """Into how many parts sets of these sizes are dealt: some more than similar sets differ in."""
     differences = 2 * largest * (100 - percent) // (100 + percent)
-    spare = 0
+    spare = (differences + 1) // 4
     while 1.2 * (n_parts := differences + 1 + spare) * exp(-smallest / n_parts) > spare + 0.5:
         spare += 1
-    return n_parts, spare
+    return n_parts
 
 
-def signatures(own: np.ndarray, percent: int, bands: list[int]) -> np.ndarray:
+def signatures(own: np.ndarray, percent: int, bands: list[int], seed: int = 0) -> np.ndarray:
     """Keys of which two sets share at least one if their Jaccard similarity reaches ``percent``.
 
-    Similar sets of a band differ in few shingles, so when the shingles are
-    dealt into one part more than that, some part is the same in both. Parts
-    without shingles say nothing. A set with too many of them is also dealt
-    anew by another rule; its partner is either found before or does the same.
+    Similar sets differ in few shingles, so when the shingles are dealt into
+    more parts than that, some parts are the same in both. One key more than the
+    differences is enough; those of the parts with most shingles are taken, as
+    a part with one common phrase is the same in many unlike sets. A set with
+    too many empty parts gives all keys and is also dealt anew by another rule;
+    its partner is either found before or does the same. Each ``seed`` deals
+    in its own way.
     """
     keys = []
     home = int(np.searchsorted(bands, len(own), side="right")) - 1
+    # The larger one of two similar sets lies in the band where they meet.
     for band in (home, home + 1):
-        n_parts, spare = _deal(bands[max(0, band - 1)], bands[band] * 100 // percent, percent)
+        top = bands[band] * 100 // percent
+        partner = min(len(own) * 100 // percent, top)
+        if partner < bands[band]:
+            continue
+        differences = (len(own) + partner) * (100 - percent) // (100 + percent)
+        n_parts = _parts(bands[max(0, band - 1)], top, percent)
         for attempt in range(64):
-            dealt = scramble(own + np.uint64(attempt))
+            dealt = scramble(own + np.uint64(attempt + 64 * seed))
             part = (dealt % np.uint64(n_parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             firsts = np.flatnonzero(np.diff(part[order], prepend=-1))
             sums = np.add.reduceat(scramble(dealt)[order], firsts)
             label = part[order][firsts].astype(np.uint64) + np.uint64(attempt << 20 | band << 32)
-            keys.append(scramble(sums + scramble(label)))
-            if n_parts - len(firsts) <= spare:
+            found = scramble(sums + scramble(label))
+            if len(firsts) > differences:
+                fullest = np.lexsort((found, -np.diff(firsts, append=len(own))))
+                keys.append(found[fullest[:differences + 1]])
                 break
+            keys.append(found)
         else:
             raise ValueError("a set could not be dealt into parts")
     return np.concatenate(keys)

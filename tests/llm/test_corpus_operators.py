@@ -12,6 +12,7 @@ import pytest
 
 from lotwise.llm import content_sort, id_files, licences, neighbour_graph, packing, quality, repeats, transducer, url_filter
 from lotwise.llm.near_duplicates import near_duplicate_groups
+from lotwise.llm.shingles import signatures, size_bands
 from tests.llm import expected
 
 #: Extra columns bear names that the operators use themselves.
@@ -113,6 +114,24 @@ def test_only_long_passages_go(spark):
     assert got == {0: texts[0].split(), 1: texts[1].split(), 2: f"{own('f', 9)} {own('g', 9)}".split()}
 
 
+@pytest.mark.parametrize("percent, by_chance", [(80, 300), (85, 30)])
+def test_join_keys_seldom_connect_unlike_sets(percent, by_chance):
+    pick = np.random.default_rng(3)
+    new = lambda n: pick.integers(1 << 63, size=n, dtype=np.uint64)
+    keys = lambda own: set(signatures(np.unique(own), percent, size_bands(10_000, percent)).tolist())
+    for size in [1, 2, 5, 9, 12, 20, 40, 77, 150, 400] * 5:
+        own = new(size)
+        for changed in range(size + 1):
+            other = np.concatenate([own[changed:], new(pick.integers(changed + 1))])
+            if 100 * (size - changed) < percent * (changed + len(other)):
+                break
+            assert keys(own) & keys(other)
+    # Sets made up for the test: a tenth of each are phrases that many texts have.
+    common = new(60)
+    held = [keys(np.concatenate([new(270), pick.choice(common, 30, replace=False)])) for _ in range(300)]
+    assert sum(map(len, held)) - len(set().union(*held)) < by_chance
+
+
 def test_nearest_neighbours(spark):
     pick = random.Random(2)
     vectors = {i: [pick.gauss(0, 1) for _ in range(8)] for i in range(300)}
