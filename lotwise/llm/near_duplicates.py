@@ -2,8 +2,9 @@
 
 The join is exact. Every set gets keys of which two linked sets share at least
 one; sets connected by keys form a cluster, and a task finds the links within
-a cluster. Equal sets count once, so copies cost nothing, and a cluster larger
-than a task should hold is compared block by block.
+a cluster. Equal sets count once, so copies cost nothing. A cluster larger than
+a task should hold gets new keys, which seldom connect the same unlike sets
+again; what stays large is compared block by block.
 """
 
 from __future__ import annotations
@@ -44,9 +45,11 @@ def _meet(join_keys: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarra
             np.split(pairs[:, 1], np.searchsorted(pairs[:, 0], cuts)))
 
 
-def _sets_and_keys(texts: DataFrame, n: int, percent: int) -> DataFrame:
+def _sets_and_keys(texts: DataFrame, n: int, percent: int, seed: int = 0) -> DataFrame:
     """A row per document with the key and size of its set and, once for each set in a task, its join keys.
 
+    Sets of different ``cluster`` share no join key.
+
     Sets of ``MEETING_ROWS`` documents that share a join key are linked at once (``met``), and only
     the first keeps the key, so a key that many sets have stays small.
     """
@@ -55,14 +58,14 @@ def _sets_and_keys(texts: DataFrame, n: int, percent: int) -> DataFrame:
         hashes, seen, bands, none = WordHashes(), set(), size_bands(1, percent), np.zeros(0, np.int64)
         for part in (batch.iloc[at:at + MEETING_ROWS] for batch in batches for at in range(0, len(batch), MEETING_ROWS)):
             rows, join_keys = [], []
-            for doc_id, text in zip(part["doc_id"], part["text"]):
+            for doc_id, text, cluster in zip(part["doc_id"], part["text"], part["cluster"]):
                 own = shingle_set(text, n, hashes)
                 key, keys = _key(own), none
-                if len(own) and key not in seen:
-                    seen.add(key)
+                if len(own) and (key, cluster) not in seen:
+                    seen.add((key, cluster))
                     if len(own) >= bands[-2 if len(bands) > 1 else -1]:
                         bands = size_bands(len(own) * 100 // percent + 1, percent)
-                    keys = signatures(own, percent, bands).astype(np.int64)
+                    keys = signatures(own, percent, bands, seed).astype(np.int64) ^ cluster
                 rows.append((doc_id, key, len(own)))
                 join_keys.append(keys)
             out = pd.DataFrame(rows, columns=["doc_id", "set_key", "n_shingles"]).astype({"doc_id": "Int64"})
@@ -74,6 +77,17 @@ def _sets_and_keys(texts: DataFrame, n: int, percent: int) -> DataFrame:
     return texts.mapInPandas(run, "doc_id long, set_key long, n_shingles long, join_keys array<long>, met array<long>")
 
 
+def _with_clusters(members: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
+    """``members`` (by ``set_key``) that join keys connect with others, with their ``cluster`` and its number of blocks."""
+    keys = sets.select("set_key", F.explode("join_keys").alias("join_key"))
+    met = keys.select(F.col("set_key").alias("a"), F.min("set_key").over(Window.partitionBy("join_key")).alias("b"))
+    clusters = connected_components(met.unionByName(sets.select(F.col("set_key").alias("a"), F.explode("met").alias("b"))))
+    cluster_of = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
+    placed = members.join(cluster_of.select(F.col("node").alias("set_key"), F.col("root").alias("cluster")), "set_key")
+    blocks = placed.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
+    return placed.join(blocks, "cluster")
+
+
 def _links(texts: DataFrame, groups: list[str], n: int, percent: int) -> DataFrame:
     """Edges ``a, b`` that connect the linked sets among the ``set_key, text`` rows of each group."""
 
@@ -125,21 +139,23 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, block_
     take part; they don't give their id to a component.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    sets = stored(_sets_and_keys(texts, n, percent), "shingle-sets")
+    sets = stored(_sets_and_keys(texts.withColumn("cluster", F.lit(0).cast("long")), n, percent), "shingle-sets")
     rows = sets.select("doc_id", "set_key", "n_shingles")
-    keys = sets.select("set_key", F.explode("join_keys").alias("join_key"))
-    met = keys.select(F.col("set_key").alias("a"), F.min("set_key").over(Window.partitionBy("join_key")).alias("b"))
-    clusters = connected_components(met.unionByName(sets.select(F.col("set_key").alias("a"), F.explode("met").alias("b"))))
-    cluster_of = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
-    members = rows.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")).join(
-        cluster_of.select(F.col("node").alias("set_key"), F.col("root").alias("cluster")), "set_key")
-    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
-    chosen = stored(members.join(blocks, "cluster"), "clusters")
+    members = rows.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
+    chosen = stored(_with_clusters(members, sets, block_shingles), "clusters")
     # The members grow with the corpus, so they are never broadcast, however few they seem.
     with_text = stored(chosen.hint("merge").join(texts.withColumnRenamed("doc_id", "own_id"), F.col("doc_id").eqNullSafe(F.col("own_id"))).drop("own_id"), "cluster-texts")
-    edges = stored(_links(with_text.filter("blocks = 1"), ["cluster"], n, percent), "links")
-    if chosen.filter("blocks > 1").limit(1).count():
-        edges = edges.unionByName(_block_links(with_text.filter("blocks > 1"), n, percent))
+    small, large = with_text.filter("blocks = 1"), with_text.filter("blocks > 1")
+    seed, before, n_large = 0, None, large.count()
+    while n_large and n_large != before:
+        seed, before = seed + 1, n_large
+        again = stored(_sets_and_keys(large.select("doc_id", "text", "cluster"), n, percent, seed), "shingle-sets")
+        parted = stored(_with_clusters(large.drop("cluster", "blocks"), again, block_shingles), "cluster-texts")
+        small, large = small.unionByName(parted.filter("blocks = 1")), parted.filter("blocks > 1")
+        n_large = large.count()
+    edges = stored(_links(small, ["cluster"], n, percent), "links")
+    if n_large:
+        edges = edges.unionByName(_block_links(large, n, percent))
     roots = connected_components(edges).withColumnRenamed("node", "set_key")
     placed = rows.filter("n_shingles > 0").join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     names = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))

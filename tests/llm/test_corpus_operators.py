@@ -10,7 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from lotwise.llm import content_sort, id_files, licences, neighbour_graph, packing, quality, repeats, transducer, url_filter
+from lotwise.llm import content_sort, id_files, licences, near_duplicates, neighbour_graph, packing, quality, repeats, transducer, url_filter
 from lotwise.llm.near_duplicates import near_duplicate_groups
 from lotwise.llm.shingles import signatures, size_bands
 from tests.llm import expected
@@ -132,6 +132,18 @@ def test_join_keys_seldom_connect_unlike_sets(percent, by_chance):
     assert sum(map(len, held)) - len(set().union(*held)) < by_chance
 
 
+def test_unlike_texts_leave_large_clusters(spark, monkeypatch):
+    compared = []
+    block_links = near_duplicates._block_links
+    monkeypatch.setattr(near_duplicates, "_block_links", lambda members, *rest: compared.append(members.count()) or block_links(members, *rest))
+    # Made up for the test: each pair of texts shares a phrase and nothing else.
+    own = lambda i, n: " ".join(f"w{i}x{j}" for j in range(n))
+    rows = [(i, f"{own(i, 16)} {own(f'p{i // 2}', 12)}") for i in range(80)]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), block_shingles=30).collect()
+    assert all(r.component_id == r.doc_id for r in got) and len(got) == 80
+    assert not compared
+
+
 def test_nearest_neighbours(spark):
     pick = random.Random(2)
     vectors = {i: [pick.gauss(0, 1) for _ in range(8)] for i in range(300)}
