@@ -173,9 +173,11 @@ def test_later_fetches_change_no_earlier_day(spark):
         assert (row.color, row.reject_reason) == expected[n]
 
 
-def test_no_html_is_shuffled(spark, sf_small):
+def test_no_html_is_shuffled(spark, sf_small, monkeypatch):
     from lotwise.plans import jobs
 
+    # A stored result hides the plan that made it.
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda self, *_, **options: self)
     for job in (jobs.extract_daily_listings, jobs.card_detail_price_mismatch, jobs.detail_refetch_changes):
         plan = job(spark, sf_small)._sc._jvm.PythonSQLUtils.explainString(job(spark, sf_small)._jdf.queryExecution(), "formatted")
         shuffled = [part for part in plan.split("\n\n") if "Exchange" in part.split("\n")[0]]
