@@ -1,11 +1,12 @@
 """Approximate nearest neighbours by cosine over a neighbour graph.
 
-Trees of random cuts put near vectors into blocks, in which all are compared for
-the first edges. A query walks the graph greedily towards its nearest vectors.
-For some queries the result is compared with that of a full comparison. Until
-enough of it is found, more trees are added, neighbours of neighbours meet
-(NN-descent), nodes keep more edges and the search gets wider. Equal vectors are
-one node, so copies cost nothing.
+A few trees of random cuts put near vectors into blocks, in which all are
+compared for the first edges. Then the neighbours of each node meet and keep the
+nearest of each other, round after round, until few edges are new (NN-descent).
+A query walks the graph greedily towards its nearest vectors. For some queries
+the result is compared with that of a full comparison. Until enough of it is
+found, trees are added, nodes keep more edges, the graph descends again and the
+search gets wider. Equal vectors are one node, so copies cost nothing.
 """
 
 from __future__ import annotations
@@ -26,15 +27,28 @@ BLOCK_ROWS, BLOCK_EDGES = 2048, 12
 CUT_ROWS, MAX_CUT_ROWS = 64, 100_000
 
 #: What the first graph and search begin with: trees, edges that a node keeps, steps and width of the search.
-TREES, DEGREE, SEARCH_STEPS, SEARCH_WIDTH = 16, 24, 3, 32
+TREES, DEGREE, SEARCH_STEPS, SEARCH_WIDTH = 8, 40, 3, 96
+
+#: The descent ends when at most this share of the edges is new after a round, or after so many rounds.
+SETTLED_SHARE, MAX_ROUNDS = 0.1, 6
+
+#: Nodes whose neighbours are read together in a round, about.
+CELL_ROWS = 4096
+
+#: Found nodes of each query whose exact cosines are computed, at least.
+SCORED_NODES = 32
 
 #: Queries that are also compared with all vectors, and the share of their nearest that the search must find.
 #: It lies above 0.9 so that chance in their choice doesn't take all queries below that.
 PROBES, MIN_RECALL = 500, 0.92
 
 
+def _singles(vectors: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors), np.float32).reshape(len(vectors), -1)
+
+
 def _matrix(vectors: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(vectors), np.float32).reshape(len(vectors), -1).astype(np.float64)
+    return _singles(vectors).astype(np.float64)
 
 
 def _similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -106,15 +120,15 @@ def _blocks(vectors: np.ndarray, random: np.random.Generator) -> Iterator[np.nda
             parts += [order[:len(order) // 2], order[len(order) // 2:]]
 
 
-def _first_edges(units: DataFrame, n_nodes: int, seeds: range, n_edges: int) -> DataFrame:
-    """Edges within the blocks of one tree for each seed."""
-    leaves = min(n_nodes / BLOCK_ROWS, MAX_CUT_ROWS / CUT_ROWS)
+def _leaves(units: DataFrame, n_nodes: int, seeds: range, leaf_rows: int) -> DataFrame:
+    """``node, unit, tree, leaf``: the place of each node in one tree for each seed."""
+    leaves = min(n_nodes / leaf_rows, MAX_CUT_ROWS / CUT_ROWS)
     depth = int(np.ceil(np.log2(max(1, leaves))))
-    trees = []
-    if depth:
-        sample = _matrix(units.filter(F.pmod(F.xxhash64("node"), F.lit(n_nodes)) < CUT_ROWS * 2**depth).select("unit").toPandas()["unit"])
-        trees = [_plant(sample, depth, seed) for seed in seeds]
-    shared = units.sparkSession.sparkContext.broadcast(trees)
+    if not depth:
+        # Without a cut all vectors are one block, the same for each seed.
+        return units.withColumns({"tree": F.lit(0).cast("long"), "leaf": F.lit(0).cast("long")})
+    sample = _matrix(units.filter(F.pmod(F.xxhash64("node"), F.lit(n_nodes)) < CUT_ROWS * 2**depth).select("unit").toPandas()["unit"])
+    shared = units.sparkSession.sparkContext.broadcast([_plant(sample, depth, seed) for seed in seeds])
 
     def leaf(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -126,6 +140,12 @@ def _first_edges(units: DataFrame, n_nodes: int, seeds: range, n_edges: int) ->
                         at = 2 * at + 1 + (np.einsum("ij,ij->i", vectors, planes[at]) > cuts[at])
                     yield batch.assign(tree=seed, leaf=at)
 
+    return units.mapInPandas(leaf, "node long, unit binary, tree long, leaf long")
+
+
+def _first_edges(units: DataFrame, n_nodes: int, seeds: range, n_edges: int) -> DataFrame:
+    """Edges within the blocks of one tree for each seed."""
+
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         vectors, nodes = _matrix(rows["unit"]), rows["node"].to_numpy()
         found = [(nodes[:0], nodes[:0], np.zeros(0))]
@@ -140,60 +160,77 @@ def _first_edges(units: DataFrame, n_nodes: int, seeds: range, n_edges: int) ->
         a, b, similarity = map(np.concatenate, zip(*found))
         return pd.DataFrame({"a": a, "b": b, "similarity": similarity})
 
-    # Without a cut all vectors are one block, the same for each seed.
-    placed = units.mapInPandas(leaf, "node long, unit binary, tree long, leaf long") if depth else units.withColumns(
-        {"tree": F.lit(0).cast("long"), "leaf": F.lit(0).cast("long")})
-    return placed.groupBy("tree", "leaf").applyInPandas(compare, "a long, b long, similarity float")
-
-
-def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
-    """Batches of sorted rows cut so that no key lies in two of them."""
-    held = None
-    for batch in batches:
-        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
-        if len(held):
-            keys = held[key].to_numpy()
-            cut = int(np.searchsorted(keys, keys[-1]))
-            if cut:
-                yield held[:cut]
-                held = held[cut:]
-    if held is not None and len(held):
-        yield held
-
-
-def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """New edges between the neighbours of each ``center``, where nearer than the farthest one that a node has."""
-    for rows in whole_groups(batches, "center"):
-        vectors, nodes, least = _matrix(rows["unit"]), rows["node"].to_numpy(), rows["least"].to_numpy()
-        bounds = np.flatnonzero(np.diff(rows["center"].to_numpy(), prepend=np.nan, append=np.nan) != 0)
-        found = []
-        for start, end in zip(bounds[:-1], bounds[1:]):
-            near = _similarity(vectors[start:end], vectors[start:end])
-            np.fill_diagonal(near, -np.inf)
-            i, j = np.nonzero(near > least[start:end, None])
-            found.append((nodes[start + i], nodes[start + j], near[i, j]))
-        a, b, similarity = map(np.concatenate, zip(*found))
-        yield pd.DataFrame({"a": a, "b": b, "similarity": similarity}).drop_duplicates(["a", "b"])
+    return _leaves(units, n_nodes, seeds, BLOCK_ROWS).groupBy("tree", "leaf").applyInPandas(compare, "a long, b long, similarity float")
 
 
 def _best(edges: DataFrame, degree: int) -> DataFrame:
-    return nearest_first(edges.groupBy("a", "b").agg(F.max("similarity").alias("similarity")), "a", "b", degree)
-
-
-def _descend(graph: DataFrame, units: DataFrame, degree: int) -> DataFrame:
-    """Edges between neighbours of the same node that are nearer than what either has."""
-    least = graph.groupBy("a").agg(F.min("similarity").alias("least")).withColumnRenamed("a", "node")
-    known = units.join(least, "node")
-    sides = graph.select(F.col("a").alias("center"), F.col("b").alias("node")).unionByName(
-        nearest_first(graph, "b", "a", degree).select(F.col("b").alias("center"), F.col("a").alias("node"))).distinct()
-    met = sides.join(known, "node").repartition("center").sortWithinPartitions("center")
-    return met.mapInPandas(_meet, "a long, b long, similarity float")
+    """The ``degree`` most similar edges of each node; an edge is ``met`` if it was there in a round before."""
+    # One shuffle serves both steps.
+    return nearest_first(edges.repartition("a").groupBy("a", "b").agg(F.max("similarity").alias("similarity"), F.bool_or("met").alias("met")), "a", "b", degree)
+
+
+def _reverse(graph: DataFrame, degree: int) -> DataFrame:
+    """Edges against their direction, at most ``degree`` for each node."""
+    return nearest_first(graph, "b", "a", degree).select(F.col("b").alias("a"), F.col("a").alias("b"), "similarity", "met")
+
+
+def _cells(units: DataFrame, n_nodes: int) -> DataFrame:
+    """``a, cell``: nodes in groups of bounded size, mostly near each other, whose neighbours are read together."""
+    parts = int(np.ceil(n_nodes * CUT_ROWS / MAX_CUT_ROWS / CELL_ROWS)) or 1
+    part = F.pmod(F.xxhash64("node"), F.lit(parts))
+    return _leaves(units, n_nodes, range(1), CELL_ROWS).select(F.col("node").alias("a"), (F.col("leaf") * parts + part).alias("cell"))
+
+
+def _descend(graph: DataFrame, units: DataFrame, cells: DataFrame, degree: int) -> DataFrame:
+    """``graph`` after one round in which the neighbours of each node met, unless both were neighbours in a round before."""
+
+    def meet(centers: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        known = known.sort_values("node")
+        nodes, least = known["node"].to_numpy(), known["least"].to_numpy()
+        vectors = _singles(known["unit"]) if len(known) else None
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for others, met in zip(centers["others"], centers["met"]):
+            at = np.searchsorted(nodes, others)
+            new, old = at[~met.astype(bool)], at[met.astype(bool)]
+            if len(new):
+                at = np.concatenate([new, old])
+                near = _similarity(vectors[new].astype(np.float64), vectors[at].astype(np.float64))
+                np.fill_diagonal(near, -np.inf)
+                i, j = np.nonzero(near > least[new, None])
+                found.append((new[i], at[j], near[i, j]))
+                i, j = np.nonzero(near[:, len(new):] > least[old])
+                found.append((old[j], new[i], near[i, len(new) + j]))
+        a, b, similarity = map(np.concatenate, zip(*found))
+        _, first = np.unique(a * len(nodes) + b, return_index=True)
+        first = first[np.lexsort((-similarity[first], a[first]))]
+        a, b, similarity = a[first], b[first], similarity[first]
+        best = np.arange(len(a)) - np.searchsorted(a, a) < degree
+        return pd.DataFrame({"a": nodes[a[best]], "b": nodes[b[best]], "similarity": similarity[best]})
+
+    sides = graph.unionByName(_reverse(graph, degree)).groupBy("a", "b").agg(F.bool_and("met").alias("met"))
+    lists = sides.groupBy("a").agg(F.collect_list(F.struct("b", "met")).alias("sides"))
+    centers = stored(lists.join(cells, "a").select("cell", F.col("sides.b").alias("others"), F.col("sides.met").alias("met")), "centers")
+    # A node with room for more edges takes any.
+    least = graph.groupBy(F.col("a").alias("node")).agg(
+        F.when(F.count("*") >= degree, F.min("similarity")).otherwise(F.lit(float("-inf"))).alias("least"))
+    known = centers.select(F.col("cell").alias("cell_of"), F.explode("others").alias("node")).distinct().join(units.join(least, "node"), "node")
+    edges = centers.groupBy("cell").cogroup(known.groupBy("cell_of")).applyInPandas(meet, "a long, b long, similarity float")
+    return stored(_best(graph.withColumn("met", F.lit(True)).unionByName(edges.withColumn("met", F.lit(False))), degree), "graph")
+
+
+def _settle(graph: DataFrame, units: DataFrame, cells: DataFrame, degree: int) -> DataFrame:
+    """``graph`` after as many rounds as bring more than a few new edges."""
+    for _ in range(MAX_ROUNDS):
+        graph = _descend(graph, units, cells, degree)
+        n_edges, n_new = graph.agg(F.count("*"), F.count_if(~F.col("met"))).first()
+        if n_new <= SETTLED_SHARE * n_edges:
+            break
+    return graph
 
 
 def _links(graph: DataFrame, degree: int) -> DataFrame:
     """``a, b``: edges in both directions, at most ``degree`` of them against their own."""
-    return stored(graph.select("a", "b").unionByName(
-        nearest_first(graph, "b", "a", degree).select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    return stored(graph.select("a", "b").unionByName(_reverse(graph, degree).select("a", "b")).distinct(), "links")
 
 
 def search(links: DataFrame, units: DataFrame, starts: DataFrame, steps: int, width: int) -> DataFrame:
@@ -249,16 +286,17 @@ def find_near(units: DataFrame, starts: DataFrame, k: int) -> DataFrame:
     probes = stored(starts.filter(F.pmod(F.xxhash64("start", F.lit(1)), F.lit(max(1, n_starts))) < PROBES), "probes")
     wanted = stored(farthest_wanted(units, probes, k), "wanted")
     trees, degree, steps, width = TREES, max(DEGREE, 2 * k), SEARCH_STEPS, max(SEARCH_WIDTH, 2 * k)
-    graph = stored(_best(_first_edges(units, n_nodes, range(trees), max(BLOCK_EDGES, k)), degree), "graph")
+    cells = stored(_cells(units, n_nodes), "cells")
+    first = lambda seeds: _first_edges(units, n_nodes, seeds, max(BLOCK_EDGES, k)).withColumn("met", F.lit(False))
+    graph = _settle(stored(_best(first(range(trees)), degree), "graph"), units, cells, degree)
     while True:
         links = _links(graph, degree)
         found = search(links, units, probes, steps, width)
         if recall(found, wanted) >= MIN_RECALL:
             return found if n_starts <= PROBES else search(links, units, starts, steps, width)
         degree, steps, width = degree + DEGREE // 2, steps + 1, 2 * width
-        more = _first_edges(units, n_nodes, range(trees, 2 * trees), max(BLOCK_EDGES, k))
-        graph = stored(_best(graph.unionByName(more).unionByName(_descend(graph, units, degree)), degree), "graph")
-        trees *= 2
+        graph = stored(_best(graph.unionByName(first(range(trees, 2 * trees))), degree), "graph")
+        graph, trees = _settle(graph, units, cells, degree), 2 * trees
 
 
 def cosine(a: str, b: str) -> F.Column:
@@ -281,6 +319,7 @@ def nearest_neighbours(table: DataFrame, every: int = 50, k: int = 5, id_col: st
     units = stored(_directions(rows), "units")
     queries = rows.filter(F.col("vec_id") % every == 0).dropDuplicates(["vec_id"])
     nodes = find_near(units, queries.select(F.col("node").alias("start")).distinct(), k)
+    nodes = nearest_first(nodes, "start", "node", max(SCORED_NODES, 2 * k))
     # Of equal vectors only the smallest ids can be among the nearest.
     by_id = Window.partitionBy("node").orderBy("vec_id")
     members = rows.withColumn("place", F.row_number().over(by_id)).filter(F.col("place") <= k + 1).select("node", "vec_id", "vector")

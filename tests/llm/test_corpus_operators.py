@@ -177,6 +177,26 @@ def test_search_grows_until_neighbours_are_found(spark, monkeypatch):
     assert found_share(spark, np.random.default_rng(4).normal(size=(9000, 32))) >= 0.9
 
 
+def test_neighbours_of_neighbours_meet(spark, monkeypatch):
+    shares, descend = [], neighbour_graph._descend
+
+    def share_of(graph) -> float:
+        return sum(row.b in nearest[row.a] for row in graph.collect()) / (5 * len(vectors))
+
+    def watched(graph, *rest):
+        after = descend(graph, *rest)
+        shares.append((share_of(graph), share_of(after)))
+        return after
+
+    vectors = np.random.default_rng(6).normal(size=(3000, 24))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = [set(row) for row in np.argsort(-(units @ units.T), axis=1)[:, 1:6].tolist()]
+    monkeypatch.setattr(neighbour_graph, "_descend", watched)
+    monkeypatch.setattr(neighbour_graph, "BLOCK_ROWS", 128)
+    assert found_share(spark, vectors) >= 0.9
+    assert shares and shares[0][1] > shares[0][0]
+
+
 def test_nearly_equal_vectors_stay_apart(spark):
     random = np.random.default_rng(5)
     assert found_share(spark, random.normal(size=32) + 0.001 * random.normal(size=(3000, 32))) >= 0.9
