@@ -22,6 +22,9 @@ from lotwise.llm.storage import stored
 #: Random Fourier features; the normal equations have this many rows and columns.
 N_FEATURES = 256
 
+#: Rows whose features are in memory at once.
+FEATURE_ROWS = 1024
+
 #: Score bins of the calibration.
 N_BINS = 1024
 
@@ -79,7 +82,8 @@ class QualityModel:
         return np.hstack([waves * np.sqrt(2 / len(self.phases)), np.ones((len(stats), 1))])
 
     def raw(self, stats: np.ndarray) -> np.ndarray:
-        return self.features(stats) @ self.weights
+        parts = [self.features(stats[at:at + FEATURE_ROWS]) @ self.weights for at in range(0, len(stats), FEATURE_ROWS)]
+        return np.concatenate(parts) if parts else np.zeros(0)
 
     def score(self, stats: np.ndarray) -> np.ndarray:
         """Calibrated probability of label 1."""
@@ -103,8 +107,9 @@ def _summed(rows: DataFrame, part_of, width: int) -> np.ndarray:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = None
         for batch in batches:
-            if len(batch):
-                part = part_of(np.stack(batch["stats"]), batch["label"].to_numpy(float))
+            for at in range(0, len(batch), FEATURE_ROWS):
+                rows = batch[at:at + FEATURE_ROWS]
+                part = part_of(np.stack(rows["stats"]), rows["label"].to_numpy(float))
                 total = part if total is None else total + part
         if total is not None:
             yield pd.DataFrame({"i": np.arange(len(total)), "row": list(total)})

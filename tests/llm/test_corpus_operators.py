@@ -215,6 +215,21 @@ def test_quality_is_learned(spark):
     assert sum(r.predicted == r.doc_id % 2 for r in held) >= 0.95 * len(held) > 0
 
 
+def test_features_of_few_rows_are_held_at_once(monkeypatch):
+    held, features = [], quality.QualityModel.features
+
+    def watched(model, stats):
+        held.append(len(stats))
+        return features(model, stats)
+
+    monkeypatch.setattr(quality.QualityModel, "features", watched)
+    random = np.random.default_rng(9)
+    model = quality.QualityModel(np.zeros(16), np.ones(16), random.normal(size=(16, 8)), np.zeros(8), random.normal(size=9), np.array([-5.0, 5.0]), np.array([0.0, 1.0]))
+    stats = random.normal(size=(5000, 16))
+    assert np.allclose(model.score(stats), np.interp(features(model, stats) @ model.weights, model.edges, model.levels))
+    assert sum(held) == 5000 and max(held) <= 1024
+
+
 def test_url_rules_and_model(spark):
     urls = ["http://A.Good.org/x?q", "https://good.org", "http://example.org/es/1", "http://example.org/en/12#a", "http://notorg/x", None, "nothing", "a://b.com/fr/é"]
     urls += [f"http://site{i}.org/news/{i}" for i in range(40)] + [f"http://bad{i}.com/de/{i}" for i in range(40)]
