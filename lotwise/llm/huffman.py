@@ -52,13 +52,17 @@ class Codebook:
         self.table_symbol = np.repeat(self.symbols, spans)
         self.table_length = np.repeat(widths, spans)
 
-    def pack(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """The bits of ``ids`` in whole bytes, and the bit offset of every ``CHECKPOINT_TOKENS``-th id."""
+    def pack(self, ids: np.ndarray, n_ids: np.ndarray) -> list[tuple[bytes, np.ndarray]]:
+        """For each run of ``n_ids`` its bits in whole bytes, and the bit offset of every ``CHECKPOINT_TOKENS``-th id."""
         if not len(ids):
-            return b"", np.zeros(0, np.int64)
+            return [(b"", np.zeros(0, np.int64)) for _ in n_ids]
         lengths = self.length_of[ids]
-        ends = np.cumsum(lengths)
-        starts = ends - lengths
+        ends, bounds = np.cumsum(lengths), np.concatenate([[0], np.cumsum(n_ids)])
+        bits = np.diff(np.concatenate([[0], ends])[bounds])
+        # Each run begins with a new word.
+        first_word = np.cumsum(-(-bits // 32)) - -(-bits // 32)
+        own_starts = ends - lengths - np.repeat(np.cumsum(bits) - bits, n_ids)
+        starts = own_starts + np.repeat(32 * first_word, n_ids)
         word = starts >> 5
         placed = self.code_of[ids] << (64 - (starts & 31) - lengths).astype(np.uint64)
         firsts = np.flatnonzero(np.diff(word, prepend=-1))
@@ -66,7 +70,9 @@ class Codebook:
         # Code words don't overlap, so adding their shifted values joins them.
         words[word[firsts]] += np.add.reduceat(placed >> np.uint64(32), firsts)
         words[word[firsts] + 1] += np.add.reduceat(placed & np.uint64(0xFFFFFFFF), firsts)
-        return words.astype(">u4").tobytes()[: (int(ends[-1]) + 7) // 8], starts[::CHECKPOINT_TOKENS]
+        packed = words.astype(">u4").tobytes()
+        return [(packed[4 * word:4 * word + (size + 7) // 8], own_starts[begin:end:CHECKPOINT_TOKENS])
+                for word, size, begin, end in zip(first_word.tolist(), bits.tolist(), bounds[:-1].tolist(), bounds[1:].tolist())]
 
     def unpack(self, data: bytes, offsets: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The ids that begin at bit ``offsets``, ``counts`` of each (``CHECKPOINT_TOKENS`` at most), one part after another."""

@@ -25,6 +25,9 @@ from lotwise.llm.huffman import CHECKPOINT_TOKENS, Codebook, code_lengths
 #: Packed bytes after which a block ends; a longer document is a block of its own.
 BLOCK_BYTES = 1 << 20
 
+#: Documents whose ids are counted or packed in one go.
+JOINED_ROWS = 256
+
 BLOCK_SCHEMA = ("shard int, block int, doc_ids array<long>, n_tokens array<long>, n_bytes array<long>, "
                 "checkpoints array<long>, bits binary")
 
@@ -48,8 +51,8 @@ def count_ids(tokens: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                own = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
+            for at in range(0, len(batch), JOINED_ROWS):
+                own = np.bincount(np.frombuffer(b"".join(batch["ids"][at:at + JOINED_ROWS]), "<u4"), minlength=len(total))
                 own[: len(total)] += total
                 total = own
         seen = np.flatnonzero(total)
@@ -78,8 +81,10 @@ def write_id_files(tokens: DataFrame, folder: str) -> None:
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         code = Codebook(symbols, lengths)
         for batch in batches:
-            packed = [code.pack(np.frombuffer(ids, "<u4")) for ids in batch["ids"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [len(ids) // 4 for ids in batch["ids"]],
+            n_tokens, packed = batch["ids"].str.len().to_numpy(np.int64) // 4, []
+            for at in range(0, len(batch), JOINED_ROWS):
+                packed += code.pack(np.frombuffer(b"".join(batch["ids"][at:at + JOINED_ROWS]), "<u4"), n_tokens[at:at + JOINED_ROWS])
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": n_tokens,
                                 "bits": [bits for bits, _ in packed], "checkpoints": [offsets for _, offsets in packed]})
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

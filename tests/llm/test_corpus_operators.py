@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from lotwise.llm import content_sort, id_files, licences, near_duplicates, neighbour_graph, packing, quality, repeats, transducer, url_filter
+from lotwise.llm.huffman import CHECKPOINT_TOKENS, Codebook, code_lengths
 from lotwise.llm.near_duplicates import near_duplicate_groups
 from lotwise.llm.shingles import signatures, size_bands
 from tests.llm import expected
@@ -86,6 +87,17 @@ def test_id_files_round_trip(spark, docs, texts, scratch):
         start += len(ids)
 
 
+def test_runs_of_ids_are_packed_together():
+    ids, n_ids = np.random.default_rng(8).integers(0, 50, 1500), np.array([0, 700, 1, 0, 799, 0])
+    code = Codebook(np.arange(50), code_lengths(np.arange(1, 51)))
+    packed = code.pack(ids, n_ids)
+    assert len(packed) == len(n_ids)
+    for own, (bits, offsets) in zip(np.split(ids, np.cumsum(n_ids)[:-1]), packed):
+        counts = np.minimum(len(own) - CHECKPOINT_TOKENS * np.arange(len(offsets)), CHECKPOINT_TOKENS)
+        assert len(bits) == (code.length_of[own].sum() + 7) // 8
+        assert code.unpack(bits, offsets, counts).tolist() == own.tolist()
+
+
 def test_exact_duplicates(docs, texts, odd):
     assert by_id(content_sort.mark_duplicates(docs)) == expected.exact_groups(texts)
     kept = content_sort.drop_duplicates(docs)
