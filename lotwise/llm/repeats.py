@@ -24,6 +24,9 @@ from lotwise.llm.shingles import scramble
 #: Bytes of a suffix that are hashed to choose anchors; a power of two.
 LEAD = 16
 
+#: Low bits of a lead's hash that are left out when documents with equal leads are found; few unlike leads agree in the rest.
+KEY_SHIFT = np.uint64(20)
+
 #: Suffixes that a task compares at once.
 CHUNK_ROWS = 40_000
 
@@ -145,50 +148,57 @@ def _later_copies(texts: DataFrame) -> DataFrame:
     return hashed.join(firsts, ["text_hash", "check"]).filter("doc_id > first").select("doc_id", "text_hash").distinct()
 
 
-def find_repeats(texts: DataFrame, length: int) -> DataFrame:
-    """``doc_id, repeats`` (text hash, position, mask) of documents with repeated strings.
+def find_repeats(rows: DataFrame, copies: DataFrame, length: int, text_col: str) -> DataFrame:
+    """``__id, __repeats`` (text hash, position, mask) of documents with repeated strings.
 
-    A text that a smaller document has as a whole gets the position ``WHOLE``
-    and isn't searched.
+    ``rows`` have an ``__id`` and a ``__text_hash`` beside the text. A text in
+    ``copies`` gets the position ``WHOLE`` and isn't searched.
     """
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at:at + 256]
-                found = [find_anchors(np.frombuffer(text.encode(), np.uint8), length) for text in part["text"]]
-                yield pd.DataFrame({"lead_hash": np.concatenate([hashes for _, hashes in found]).astype(np.int64),
-                                    "doc_id": np.repeat(part["doc_id"].to_numpy(), [len(places) for places, _ in found]),
-                                    "position": np.concatenate([places for places, _ in found]).astype(np.int32)})
+            found = [find_anchors(np.frombuffer((text or "").encode(), np.uint8), length)[1] for text in batch[text_col]]
+            ids = np.repeat(batch["__id"].to_numpy(np.int64), [len(hashes) for hashes in found])
+            keys = np.concatenate([np.zeros(0, np.uint64), *found]) >> KEY_SHIFT
+            order = np.argsort(keys, kind="stable")
+            keys, ids = keys[order], ids[order]
+            once = np.flatnonzero(np.append(True, (np.diff(keys) != 0) | (np.diff(ids) != 0))[:len(keys)])
+            keys, ids = keys[once], ids[once]
+            if len(keys):
+                parts = (keys >> np.uint64(32)).astype(np.int32)
+                cuts = np.flatnonzero(np.diff(parts)) + 1
+                yield pd.DataFrame({"part": parts[np.append(0, cuts)], "lead": np.split(keys.astype(np.uint32).view(np.int32), cuts), "id": np.split(ids, cuts)})
 
     def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text_hash, text, positions in batch[["doc_id", "text_hash", "text", "positions"]].itertuples(index=False, name=None):
-                data = text.encode()
-                for position in np.unique(positions).tolist():
-                    if position + LEAD <= len(data):
-                        left = min(position, length - LEAD)
-                        rows.append((data[position:position + LEAD], doc_id, text_hash, position, left, data[position - left:position + length]))
+            for doc_id, text_hash, text, shared in zip(batch["__id"], batch["__text_hash"], batch[text_col], batch["__keys"]):
+                data = (text or "").encode()
+                positions, hashes = find_anchors(np.frombuffer(data, np.uint8), length)
+                for position in positions[np.isin(hashes >> KEY_SHIFT, shared.astype(np.uint64))].tolist():
+                    left = min(position, length - LEAD)
+                    rows.append((data[position:position + LEAD], doc_id, text_hash, position, left, data[position - left:position + length]))
                 if len(rows) >= CHUNK_ROWS:
                     yield pd.DataFrame(rows, columns=columns)
                     rows = []
             yield pd.DataFrame(rows, columns=columns)
 
     columns = ["lead", "doc_id", "text_hash", "position", "left", "context"]
-    leads = texts.select("doc_id", "text").mapInPandas(anchors, "lead_hash long, doc_id long, position int")
-    same = Window.partitionBy("lead_hash")
-    shared = leads.select("doc_id", "position", F.min("doc_id").over(same).alias("low"), F.max("doc_id").over(same).alias("high"))
-    places = shared.filter("low < high").groupBy("doc_id").agg(F.collect_list("position").alias("positions"))
-    copies = _later_copies(texts)
-    copied = copies.groupBy("doc_id").agg(F.collect_set("text_hash").alias("copied"))
-    searched = texts.join(places.join(copied, "doc_id", "left"), "doc_id").filter(~F.coalesce(F.array_contains("copied", F.col("text_hash")), F.lit(False)))
-    suffixes = searched.mapInPandas(
+    copied = copies.groupBy(F.col("doc_id").alias("__id")).agg(F.collect_set("text_hash").alias("__copied"))
+    searched = rows.join(copied, "__id", "left").filter(~F.coalesce(F.array_contains("__copied", F.col("__text_hash")), F.lit(False)))
+    # Many anchors travel in one row, which takes half the space of a row for each.
+    leads = searched.drop("__copied").mapInPandas(anchors, "part int, lead array<int>, id array<long>").repartition("part")
+    same = Window.partitionBy("part", "lead")
+    shared = leads.select("part", F.inline(F.arrays_zip("lead", "id"))).select(
+        F.col("id").alias("__id"), (F.shiftleft(F.col("part").cast("long"), 32) + F.col("lead").cast("long").bitwiseAND(F.lit(0xFFFFFFFF))).alias("key"),
+        F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high"))
+    keys = shared.filter("low < high").groupBy("__id").agg(F.collect_list("key").alias("__keys"))
+    suffixes = rows.join(keys, "__id").mapInPandas(
         contexts, "lead binary, doc_id long, text_hash long, position int, left int, context binary")
     buckets = suffixes.repartitionByRange("lead").sortWithinPartitions("lead", "doc_id")
     whole = copies.select("doc_id", "text_hash", F.lit(WHOLE).alias("position"), F.lit(0).cast("long").alias("mask"))
-    return _compare_neighbours(buckets, length).unionByName(whole).groupBy("doc_id").agg(
-        F.collect_list(F.struct("text_hash", "position", "mask")).alias("repeats"))
+    return _compare_neighbours(buckets, length).unionByName(whole).groupBy(F.col("doc_id").alias("__id")).agg(
+        F.collect_list(F.struct("text_hash", "position", "mask")).alias("__repeats"))
 
 
 def _string_starts(n_bytes: int, text_hash: int, repeats: list | None, length: int) -> np.ndarray:
@@ -238,11 +248,11 @@ def _with_repeats(docs: DataFrame, length: int, id_col: str, text_col: str) -> D
     """``docs`` with ``__text_hash`` and ``__repeats`` of each row."""
     if not LEAD <= length <= LEAD + 62:
         raise ValueError(f"length must be from {LEAD} to {LEAD + 62} bytes")
-    doc_id = F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID))
-    text = F.coalesce(text_col, F.lit(""))
-    texts = docs.select(doc_id.alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
-    found = find_repeats(texts, length).select(F.col("doc_id").alias("__id"), F.col("repeats").alias("__repeats"))
-    return docs.withColumn("__text_hash", F.xxhash64(text)).join(found, doc_id == F.col("__id"), "left").drop("__id")
+    doc_id, text = F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)), F.coalesce(text_col, F.lit(""))
+    copies = _later_copies(docs.select(doc_id.alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash")))
+    # Every step that reads texts takes all columns of these rows, so that they are shuffled once for all.
+    rows = docs.withColumns({"__id": doc_id, "__text_hash": F.xxhash64(text)}).repartition("__id")
+    return rows.join(find_repeats(rows, copies, length, text_col), "__id", "left").drop("__id")
 
 
 def cut_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

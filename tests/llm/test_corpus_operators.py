@@ -117,6 +117,19 @@ def test_repeated_passages(docs, texts, odd):
     assert repeats.cut_repeats(odd, 50).count() == 3
 
 
+def test_texts_are_shuffled_once_to_cut_repeats(spark, docs):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for cut in (repeats.cut_repeats(docs, 50), repeats.without_repeats(docs, 50)):
+            cut.collect()
+            plan = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+            shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning(__id" in line and "REPARTITION_BY_COL" in line]
+            assert len(shuffles) == 3 and sum("ReusedExchange" in line for line in shuffles) == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_only_long_passages_go(spark):
     own = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
     phrase, passage = own("phrase", 20), own("passage", 51)
