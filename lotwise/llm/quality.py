@@ -55,14 +55,16 @@ def text_statistics(text: str) -> list[float]:
 
 
 def with_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, stats`` of each row; null counts as empty text."""
+    """``doc_id, text_hash, stats`` of each row; null counts as empty text."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "stats": [text_statistics(text) for text in batch["text"]]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text_hash": batch["text_hash"],
+                                "stats": [text_statistics(text) for text in batch["text"]]})
 
-    chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    return chosen.mapInPandas(run, "doc_id long, stats array<double>")
+    text = F.coalesce(text_col, F.lit(""))
+    chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    return chosen.mapInPandas(run, "doc_id long, text_hash long, stats array<double>")
 
 
 @dataclass
@@ -159,14 +161,14 @@ def fit(rows: DataFrame, seed: int = 7, ridge: float = 1e-3) -> QualityModel:
 
 
 def score(stats: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id, score`` of each ``doc_id, stats`` row."""
+    """``doc_id, text_hash, score`` of each ``doc_id, text_hash, stats`` row."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             scores = model.score(np.stack(batch["stats"])) if len(batch) else []
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "score": scores})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text_hash": batch["text_hash"], "score": scores})
 
-    return stats.mapInPandas(run, "doc_id long, score double")
+    return stats.mapInPandas(run, "doc_id long, text_hash long, score double")
 
 
 #: Documents with a lower score are rejected.
@@ -195,11 +197,13 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that reach ``KEEP_SCORE``, with all their columns."""
-    model = fit_on_labels(stored(with_statistics(docs), "text-statistics"), labels)
+    """The rows of ``docs`` that reach ``KEEP_SCORE``, with all their columns.
 
-    @F.pandas_udf("double")
-    def score_of(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.score(np.array([text_statistics(text or "") for text in texts]).reshape(len(texts), -1)) if len(texts) else [], dtype=float)
-
-    return docs.filter(score_of("text") >= KEEP_SCORE)
+    Texts are read by Python once, for their statistics; the scores find their
+    rows by id and hash of the text.
+    """
+    stats = stored(with_statistics(docs), "text-statistics")
+    rejected = score(stats, fit_on_labels(stats, labels)).filter(F.col("score") < KEEP_SCORE).select(
+        F.col("doc_id").alias("__gone"), F.col("text_hash").alias("__hash")).distinct()
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("__gone")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("__hash"))
+    return docs.join(rejected, same, "left_anti")

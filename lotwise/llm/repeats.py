@@ -27,6 +27,9 @@ LEAD = 16
 #: Low bits of a lead's hash that are left out when documents with equal leads are found; few unlike leads agree in the rest.
 KEY_SHIFT = np.uint64(20)
 
+#: Anchors that a task holds before it sends them on.
+HELD_ANCHORS = 500_000
+
 #: Suffixes that a task compares at once.
 CHUNK_ROWS = 40_000
 
@@ -155,19 +158,30 @@ def find_repeats(rows: DataFrame, copies: DataFrame, length: int, text_col: str)
     ``copies`` gets the position ``WHOLE`` and isn't searched.
     """
 
+    def by_part(found: list[np.ndarray], ids: list[int]) -> pd.DataFrame:
+        keys, ids = np.concatenate(found) >> KEY_SHIFT, np.repeat(np.array(ids, np.int64), [len(hashes) for hashes in found])
+        order = np.argsort(keys, kind="stable")
+        keys, ids = keys[order], ids[order]
+        once = np.flatnonzero(np.append(True, (np.diff(keys) != 0) | (np.diff(ids) != 0)))
+        keys, ids = keys[once], ids[once]
+        parts = (keys >> np.uint64(32)).astype(np.int32)
+        cuts = np.flatnonzero(np.diff(parts)) + 1
+        return pd.DataFrame({"part": parts[np.append(0, cuts)], "lead": np.split(keys.astype(np.uint32).view(np.int32), cuts), "id": np.split(ids, cuts)})
+
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, ids, size = [], [], 0
         for batch in batches:
-            found = [find_anchors(np.frombuffer((text or "").encode(), np.uint8), length)[1] for text in batch[text_col]]
-            ids = np.repeat(batch["__id"].to_numpy(np.int64), [len(hashes) for hashes in found])
-            keys = np.concatenate([np.zeros(0, np.uint64), *found]) >> KEY_SHIFT
-            order = np.argsort(keys, kind="stable")
-            keys, ids = keys[order], ids[order]
-            once = np.flatnonzero(np.append(True, (np.diff(keys) != 0) | (np.diff(ids) != 0))[:len(keys)])
-            keys, ids = keys[once], ids[once]
-            if len(keys):
-                parts = (keys >> np.uint64(32)).astype(np.int32)
-                cuts = np.flatnonzero(np.diff(parts)) + 1
-                yield pd.DataFrame({"part": parts[np.append(0, cuts)], "lead": np.split(keys.astype(np.uint32).view(np.int32), cuts), "id": np.split(ids, cuts)})
+            for doc_id, text in zip(batch["__id"], batch[text_col]):
+                hashes = find_anchors(np.frombuffer((text or "").encode(), np.uint8), length)[1]
+                if len(hashes):
+                    found.append(hashes)
+                    ids.append(doc_id)
+                    size += len(hashes)
+                if size >= HELD_ANCHORS:
+                    yield by_part(found, ids)
+                    found, ids, size = [], [], 0
+        if found:
+            yield by_part(found, ids)
 
     def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

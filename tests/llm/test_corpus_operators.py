@@ -5,15 +5,17 @@ from __future__ import annotations
 import hashlib
 import random
 import struct
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from lotwise.llm import content_sort, id_files, licences, near_duplicates, neighbour_graph, packing, quality, repeats, transducer, url_filter
 from lotwise.llm.huffman import CHECKPOINT_TOKENS, Codebook, code_lengths
 from lotwise.llm.near_duplicates import near_duplicate_groups
 from lotwise.llm.shingles import signatures, size_bands
+from lotwise.llm.storage import stored
 from tests.llm import expected
 
 #: Extra columns bear names that the operators use themselves.
@@ -240,6 +242,23 @@ def test_quality_is_learned(spark):
     assert sum(r.predicted == r.doc_id % 2 for r in held) >= 0.95 * len(held) > 0
 
 
+def test_good_documents_are_kept_without_reading_texts_again(spark):
+    rows = [(i, f"Word{i} other{i} third{i}." if i % 2 else "!!! $$$ 000 !!! $$$") for i in range(200)]
+    rows += [(1, "!!! $$$ 000 !!! $$$"), (None, "Word1 other1 third1."), (None, "!!! $$$ 000 !!! $$$"), (2, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = quality.keep_good(table, spark.createDataFrame([(i, i % 2) for i in range(3, 200)], "doc_id long, quality int"))
+    assert Counter(map(tuple, kept.collect())) == Counter(row for row in rows if "Word" in (row[1] or ""))
+    assert "EvalPython" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_tables_are_made_in_small_batches(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    sizes = stored(spark.range(0, 5000, 1, 1).mapInPandas(lambda batches: (pd.DataFrame({"n": [len(batch)]}) for batch in batches), "n long"), "sizes")
+    found = [row.n for row in sizes.collect()]
+    assert sum(found) == 5000 and max(found) <= 1000 and spark.conf.get(setting) == before
+
+
 def test_features_of_few_rows_are_held_at_once(monkeypatch):
     held, features = [], quality.QualityModel.features
 
