@@ -63,8 +63,10 @@ class PieceMemo(dict):
 
     def encode_text(self, text: str) -> bytes:
         """Ids of a whole text."""
-        ids = [self[piece] for piece in PIECE.findall(text)]
-        return pack_ids(self.encode(text)) if None in ids else b"".join(ids)
+        try:
+            return b"".join(map(self.__getitem__, PIECE.findall(text)))
+        except TypeError:  # a piece has no ids of its own
+            return pack_ids(self.encode(text))
 
 
 def library_encoder(tokenizer_json: str) -> PieceMemo:

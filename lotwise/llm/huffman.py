@@ -48,9 +48,9 @@ class Codebook:
         self.length_of, self.code_of = np.zeros(size, np.int64), np.zeros(size, np.uint64)
         self.length_of[self.symbols] = widths
         self.code_of[self.symbols] = firsts >> (max_bits - widths)
-        # Any max_bits bits that begin with a code word point at its symbol.
-        self.table_symbol = np.repeat(self.symbols, spans)
-        self.table_length = np.repeat(widths, spans)
+        # Any max_bits bits that begin with a code word point at its symbol. Small tables stay in the processor's cache.
+        self.table_symbol = np.repeat(self.symbols.astype(np.uint32), spans)
+        self.table_length = np.repeat(widths.astype(np.int8), spans)
 
     def pack(self, ids: np.ndarray, n_ids: np.ndarray) -> list[tuple[bytes, np.ndarray]]:
         """For each run of ``n_ids`` its bits in whole bytes, and the bit offset of every ``CHECKPOINT_TOKENS``-th id."""
@@ -78,7 +78,7 @@ class Codebook:
         """The ids that begin at bit ``offsets``, ``counts`` of each (``CHECKPOINT_TOKENS`` at most), one part after another."""
         padded = np.frombuffer(data + bytes(4), np.uint8).astype(np.int64)
         window = padded[:-3] << 24 | padded[1:-2] << 16 | padded[2:-1] << 8 | padded[3:]
-        out = np.zeros((len(offsets), CHECKPOINT_TOKENS), np.int64)
+        out = np.zeros((len(offsets), CHECKPOINT_TOKENS), np.uint32)
         at, mask = offsets.astype(np.int64), (1 << self.max_bits) - 1
         for step in range(int(counts.max(initial=0))):
             at = np.minimum(at, 8 * len(data))  # parts that have ended read on harmlessly

@@ -32,17 +32,32 @@ BLOCK_SCHEMA = ("shard int, block int, doc_ids array<long>, n_tokens array<long>
                 "checkpoints array<long>, bits binary")
 
 
+def narrowed(ids: bytes) -> bytes:
+    """Ids in two bytes each instead of four if all fit."""
+    wide = np.frombuffer(ids, "<u4")
+    return ids if wide.max(initial=0) >> 16 else wide.astype("<u2").tobytes()
+
+
+def _joined(rows: pd.DataFrame) -> np.ndarray:
+    """The ids of some rows, one after another."""
+    return np.concatenate([np.frombuffer(ids, "<u2" if len(ids) == 2 * n else "<u4") for ids, n in zip(rows["ids"], rows["n_tokens"])])
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, ids`` of each row with ``end_id`` at the end; a null text has that id only."""
+    """``doc_id, n_tokens, ids`` of each row with ``end_id`` at the end; a null text has that id only.
+
+    ``ids`` has two bytes for each id, or four if one of them needs more.
+    """
     spec = read_file(tokenizer_path)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end = library_encoder(spec), pack_ids([end_id])
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [encoder.encode_text(text) + end for text in batch["text"]]})
+            ids = [encoder.encode_text(text) + end for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [len(own) // 4 for own in ids], "ids": [narrowed(own) for own in ids]})
 
     chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    return chosen.mapInPandas(run, "doc_id long, ids binary")
+    return chosen.mapInPandas(run, "doc_id long, n_tokens long, ids binary")
 
 
 def count_ids(tokens: DataFrame) -> DataFrame:
@@ -52,13 +67,13 @@ def count_ids(tokens: DataFrame) -> DataFrame:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for at in range(0, len(batch), JOINED_ROWS):
-                own = np.bincount(np.frombuffer(b"".join(batch["ids"][at:at + JOINED_ROWS]), "<u4"), minlength=len(total))
+                own = np.bincount(_joined(batch[at:at + JOINED_ROWS]), minlength=len(total))
                 own[: len(total)] += total
                 total = own
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"id": seen, "n": total[seen]})
 
-    return tokens.select("ids").mapInPandas(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return tokens.select("n_tokens", "ids").mapInPandas(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def load_codebook(spark: SparkSession, folder: str) -> Codebook:
@@ -68,7 +83,7 @@ def load_codebook(spark: SparkSession, folder: str) -> Codebook:
 
 
 def write_id_files(tokens: DataFrame, folder: str) -> None:
-    """Write ``doc_id, ids`` rows in ascending order of ``doc_id``, null first.
+    """Write ``doc_id, n_tokens, ids`` rows in ascending order of ``doc_id``, null first.
 
     ``tokens`` is read twice, so it should be a stored table.
     """
@@ -79,16 +94,7 @@ def write_id_files(tokens: DataFrame, folder: str) -> None:
     symbols, lengths = counts["id"].to_numpy(), counts["n_bits"].to_numpy()
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        code = Codebook(symbols, lengths)
-        for batch in batches:
-            n_tokens, packed = batch["ids"].str.len().to_numpy(np.int64) // 4, []
-            for at in range(0, len(batch), JOINED_ROWS):
-                packed += code.pack(np.frombuffer(b"".join(batch["ids"][at:at + JOINED_ROWS]), "<u4"), n_tokens[at:at + JOINED_ROWS])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": n_tokens,
-                                "bits": [bits for bits, _ in packed], "checkpoints": [offsets for _, offsets in packed]})
-
-    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shard, block, held, size = TaskContext.get().partitionId(), 0, [], 0
+        code, shard, block, held, size = Codebook(symbols, lengths), TaskContext.get().partitionId(), 0, [], 0
 
         def row() -> pd.DataFrame:
             ids, tokens_of, bits, checkpoints = zip(*held)
@@ -97,20 +103,22 @@ def write_id_files(tokens: DataFrame, folder: str) -> None:
                 "n_tokens": [list(tokens_of)], "n_bytes": [[len(b) for b in bits]],
                 "checkpoints": [np.concatenate(checkpoints)], "bits": [b"".join(bits)]})
 
-        for batch in batches:
-            for doc in batch[["doc_id", "n_tokens", "bits", "checkpoints"]].itertuples(index=False, name=None):
-                held.append(doc)
-                size += len(doc[2])
+        for part in (batch.iloc[at:at + JOINED_ROWS] for batch in batches for at in range(0, len(batch), JOINED_ROWS)):
+            n_tokens = part["n_tokens"].to_numpy(np.int64)
+            packed = code.pack(_joined(part), n_tokens)
+            for doc_id, n, (bits, checkpoints) in zip(part["doc_id"], n_tokens, packed):
+                held.append((doc_id, n, bits, checkpoints))
+                size += len(bits)
                 if size >= BLOCK_BYTES:
                     yield row()
                     block, held, size = block + 1, [], 0
         if held:
             yield row()
 
-    packed = tokens.mapInPandas(pack, "doc_id long, n_tokens long, bits binary, checkpoints array<long>")
-    ordered = packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "bits")
+    # Ids are packed after the shuffle: to find the ranges, Spark runs everything before it twice.
+    ordered = tokens.select("doc_id", "n_tokens", "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "ids")
     # The bits are as short as they get, so no second compression.
-    ordered.mapInPandas(gather, BLOCK_SCHEMA).write.option("compression", "none").parquet(f"{folder}/blocks")
+    ordered.mapInPandas(pack, BLOCK_SCHEMA).write.option("compression", "none").parquet(f"{folder}/blocks")
 
 
 def read_id_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +132,8 @@ def read_id_files(spark: SparkSession, folder: str) -> DataFrame:
     before = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
     within = F.sum("size").over(Window.partitionBy("shard").orderBy("block")) - F.col("size")
     starts = sizes.select("shard", "block", within.alias("within")).join(shards.select("shard", before.alias("before")), "shard")
-    placed = blocks.join(starts.select("shard", "block", (F.col("before") + F.col("within")).alias("start")), ["shard", "block"])
+    # A few numbers for each megabyte of bits go to the tasks, so the bits stay where they are read.
+    placed = blocks.join(F.broadcast(starts.select("shard", "block", (F.col("before") + F.col("within")).alias("start"))), ["shard", "block"])
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         code = Codebook(symbols, lengths)

@@ -119,6 +119,20 @@ def test_repeated_passages(docs, texts, odd):
     assert repeats.cut_repeats(odd, 50).count() == 3
 
 
+def test_packed_ids_stay_where_they_are_read(spark, docs, scratch):
+    id_files.tokenize(docs, expected.vocabulary("byte_bpe_50k.json"), end_id=70_000).write.parquet(f"{scratch}/tokens")
+    id_files.write_id_files(spark.read.parquet(f"{scratch}/tokens"), f"{scratch}/ids")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        read = id_files.read_id_files(spark, f"{scratch}/ids")
+        assert all(struct.unpack("<I", row.ids[-4:]) == (70_000,) and len(row.ids) == 4 * row.n_tokens for row in read.collect())
+        plan = read._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert "BroadcastHashJoin [shard" in plan and "SortMergeJoin [shard#" not in plan.split("BroadcastExchange")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_texts_are_shuffled_once_to_cut_repeats(spark, docs):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
