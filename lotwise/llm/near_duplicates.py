@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.graph import connected_components
 from lotwise.llm.shingles import WordHashes, link_sets, shingle_set, signatures, size_bands
-from lotwise.llm.storage import stored
+from lotwise.llm.storage import stored, stored_alone
 
 #: Shingles that one comparing task holds of each side.
 BLOCK_SHINGLES = 2_000_000
@@ -138,6 +138,11 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, block_
     at ASCII white space, and only A-Z are lower-cased. Rows with a null id
     take part; they don't give their id to a component.
     """
+    # Keys and texts take as much space as the documents, so they go as soon as the groups are known.
+    return stored_alone(lambda: _find_groups(docs, n, percent, block_shingles, id_col, text_col), "near-duplicates")
+
+
+def _find_groups(docs: DataFrame, n: int, percent: int, block_shingles: int, id_col: str, text_col: str) -> DataFrame:
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     sets = stored(_sets_and_keys(texts.withColumn("cluster", F.lit(0).cast("long")), n, percent), "shingle-sets")
     rows = sets.select("doc_id", "set_key", "n_shingles")

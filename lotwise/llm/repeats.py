@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -300,16 +301,17 @@ def without_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", t
     common phrases stay.
     """
 
-    @F.pandas_udf("string")
-    def remaining(texts: pd.Series, hashes: pd.Series, repeats: pd.Series) -> pd.Series:
-        out = []
-        for text, text_hash, own in zip(texts, hashes, repeats):
-            if own is not None:
-                data = np.frombuffer(text.encode(), np.uint8)
-                gone = _long_passages(data.tobytes(), text_hash, own, length, over_words) if over_words else _removed(data, text_hash, own, length)
-                text = data[~gone].tobytes().decode("utf-8", "ignore")
-            out.append(text)
-        return pd.Series(out, dtype=object)
-
-    found = _with_repeats(docs, length, id_col, text_col)
-    return found.withColumn(text_col, remaining(text_col, "__text_hash", "__repeats")).select(docs.columns)
+    def remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text, text_hash, own in zip(*(batch.column(name).to_pylist() for name in (text_col, "__text_hash", "__repeats"))):
+                if text is not None and own is not None:
+                    data = np.frombuffer(text.encode(), np.uint8)
+                    gone = _long_passages(data.tobytes(), text_hash, own, length, over_words) if over_words else _removed(data, text_hash, own, length)
+                    text = data[~gone].tobytes().decode("utf-8", "ignore")
+                texts.append(text)
+            yield pa.RecordBatch.from_arrays([pa.array(texts, batch.column(name).type) if name == text_col else batch.column(name) for name in columns], columns)
+
+    columns = docs.columns
+    # Whatever a caller does with the result, this step reads all columns, so it takes the same shuffled rows as those before it.
+    return _with_repeats(docs, length, id_col, text_col).mapInArrow(remaining, docs.schema)

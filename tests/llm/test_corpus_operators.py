@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import struct
+import tempfile
 from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from lotwise.llm import content_sort, id_files, licences, near_duplicates, neighbour_graph, packing, quality, repeats, transducer, url_filter
+from lotwise.llm import content_sort, id_files, licences, near_duplicates, neighbour_graph, packing, quality, repeats, storage, transducer, url_filter
 from lotwise.llm.huffman import CHECKPOINT_TOKENS, Codebook, code_lengths
 from lotwise.llm.near_duplicates import near_duplicate_groups
 from lotwise.llm.shingles import signatures, size_bands
@@ -113,6 +116,13 @@ def test_near_duplicates(docs, texts, block_shingles):
     assert by_id(near_duplicate_groups(docs, 4, 85, block_shingles)) == expected.near_components(texts, 4, 85)
 
 
+def test_near_duplicates_leave_only_their_groups(spark, docs, scratch, monkeypatch):
+    monkeypatch.setattr(storage, "work_dir", lambda _, name: tempfile.mkdtemp(prefix=f"{name}-", dir=scratch))
+    groups = near_duplicate_groups(docs, 4, 85)
+    assert [name.rsplit("-", 1)[0] for name in os.listdir(scratch)] == ["near-duplicates"]
+    assert groups.count() == docs.count()
+
+
 def test_repeated_passages(docs, texts, odd):
     assert by_id(repeats.cut_repeats(docs, 50)) == expected.cut_texts(texts, 50)
     assert repeats.without_repeats(docs, 50).columns == docs.columns
@@ -137,7 +147,8 @@ def test_texts_are_shuffled_once_to_cut_repeats(spark, docs):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        for cut in (repeats.cut_repeats(docs, 50), repeats.without_repeats(docs, 50)):
+        replaced = repeats.without_repeats(docs, 50).withColumn("salt", F.length("text")).filter("trim(text) != ''")
+        for cut in (repeats.cut_repeats(docs, 50), repeats.without_repeats(docs, 50), replaced):
             cut.collect()
             plan = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
             shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning(__id" in line and "REPARTITION_BY_COL" in line]
