@@ -246,7 +246,8 @@ def search(links: DataFrame, units: DataFrame, starts: DataFrame, steps: int, wi
     pool = goals.select("start", F.col("start").alias("node"), F.lit(0.0).cast("float").alias("similarity"), F.lit(False).alias("walked"))
     for _ in range(steps):
         onward = pool.filter("not walked").join(links, F.col("node") == F.col("a")).select("start", F.col("b").alias("node")).distinct()
-        fresh = onward.join(pool, ["start", "node"], "left_anti").join(units, "node").join(goals, "start")
+        # The pool grows with the number of starts, so it is never broadcast, however small its files are.
+        fresh = onward.join(pool.hint("merge"), ["start", "node"], "left_anti").join(units, "node").join(goals, "start")
         reached = fresh.mapInPandas(compare, "start long, node long, similarity float, walked boolean")
         pool = stored(nearest_first(pool.withColumn("walked", F.lit(True)).unionByName(reached), "start", "node", width), "pool")
     return pool.select("start", "node", "similarity")

@@ -249,6 +249,17 @@ def test_neighbours_of_neighbours_meet(spark, monkeypatch):
     assert shares and shares[0][1] > shares[0][0]
 
 
+def test_found_nodes_are_not_broadcast(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(neighbour_graph, "stored", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df, name))
+    units = spark.createDataFrame([(i, np.array([1, i], np.float32).tobytes()) for i in range(4)], "node long, unit binary")
+    links = spark.createDataFrame([(0, 1), (1, 2), (2, 3)], "a long, b long")
+    found = neighbour_graph.search(links, units, spark.createDataFrame([(0,)], "start long"), steps=2, width=9)
+    assert {row.node for row in found.collect()} == {0, 1, 2}
+    joins = [line for plan in plans for line in plan.split("\n") if "LeftAnti" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_nearly_equal_vectors_stay_apart(spark):
     random = np.random.default_rng(5)
     assert found_share(spark, random.normal(size=32) + 0.001 * random.normal(size=(3000, 32))) >= 0.9
